@@ -1,0 +1,84 @@
+"""Feature hashing that agrees with MLlib's ``HashingTF``.
+
+``HashingTF`` maps a term to ``MurmurHash3_x86_32(utf8(term), seed=42)`` taken
+non-negative modulo the feature width.  Spark SQL's own ``hash()`` is a
+different variant (it mixes trailing bytes one at a time), so the standard
+hash is computed here, vectorised with NumPy over Arrow batches.  Callers hash
+each *distinct* token once and join the result, so the Python work grows with
+the vocabulary, not with the number of token occurrences.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+HASHING_SEED = 42
+
+_C1 = np.uint32(0xCC9E2D51)
+_C2 = np.uint32(0x1B873593)
+
+
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
+
+
+def murmur3_32(values: list[bytes], seed: int = HASHING_SEED) -> np.ndarray:
+    """Signed 32-bit MurmurHash3 (x86 variant) of each byte string."""
+    n = len(values)
+    if n == 0:
+        return np.zeros(0, dtype=np.int32)
+    lengths = np.fromiter((len(v) for v in values), dtype=np.int64, count=n)
+    buf = np.frombuffer(b"".join(values) + b"\x00\x00\x00\x00", dtype=np.uint8)
+    starts = np.zeros(n, dtype=np.int64)
+    np.cumsum(lengths[:-1], out=starts[1:])
+    blocks = lengths // 4
+    h = np.full(n, np.uint32(seed & 0xFFFFFFFF), dtype=np.uint32)
+    with np.errstate(over="ignore"):
+        for j in range(int(blocks.max())):
+            rows = np.nonzero(blocks > j)[0]
+            at = starts[rows] + 4 * j
+            k = (
+                buf[at].astype(np.uint32)
+                | (buf[at + 1].astype(np.uint32) << np.uint32(8))
+                | (buf[at + 2].astype(np.uint32) << np.uint32(16))
+                | (buf[at + 3].astype(np.uint32) << np.uint32(24))
+            )
+            k = _rotl(k * _C1, 15) * _C2
+            hj = _rotl(h[rows] ^ k, 13)
+            h[rows] = hj * np.uint32(5) + np.uint32(0xE6546B64)
+        tail = lengths & 3
+        base = starts + blocks * 4
+        k1 = np.zeros(n, dtype=np.uint32)
+        for t in (3, 2, 1):
+            rows = np.nonzero(tail >= t)[0]
+            k1[rows] ^= buf[base[rows] + t - 1].astype(np.uint32) << np.uint32(8 * (t - 1))
+        k1 = _rotl(k1 * _C1, 15) * _C2
+        h ^= k1
+        h ^= lengths.astype(np.uint32)
+        h ^= h >> np.uint32(16)
+        h *= np.uint32(0x85EBCA6B)
+        h ^= h >> np.uint32(13)
+        h *= np.uint32(0xC2B2AE35)
+        h ^= h >> np.uint32(16)
+    return h.view(np.int32)
+
+
+def _murmur3_batch(terms: pd.Series) -> pd.Series:
+    encoded = [t.encode("utf-8") for t in terms.fillna("")]
+    return pd.Series(murmur3_32(encoded), index=terms.index)
+
+
+def term_hash(term: Column) -> Column:
+    """The signed 32-bit hash ``HashingTF`` gives a term (null for a null term)."""
+    udf = pandas_udf(_murmur3_batch, "int")
+    return F.when(term.isNotNull(), udf(term))
+
+
+def bucket_of(hash_value: Column, num_features: int | Column) -> Column:
+    """The feature index of a term hash at the given width."""
+    width = num_features if isinstance(num_features, Column) else F.lit(int(num_features))
+    return F.pmod(hash_value, width).cast("int")
