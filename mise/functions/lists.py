@@ -103,13 +103,26 @@ def is_well_formed_list(text: Column) -> Column:
     return skeleton.rlike(_SKELETON_PATTERN)
 
 
+def _item_body(quoted: Column) -> Column:
+    return F.substring(quoted, F.lit(2), F.length(quoted) - 2)
+
+
 def parse_item_list(text: Column) -> Column:
-    """Parse a list literal into ``struct<tokens: array<string>, malformed: boolean>``."""
+    """Parse a list literal into ``struct<tokens: array<string>, malformed: boolean>``.
+
+    Text without a backslash holds no escapes, so it is lower-cased whole and
+    its items only lose their quotes; decoding item by item is kept for the
+    rare text that needs it (lower-casing first would corrupt escapes such as
+    ``\\U0001F600``).
+    """
     well_formed = is_well_formed_list(text)
-    quoted = F.regexp_extract_all(text, F.lit(ITEM_PATTERN), 0)
-    items = F.transform(
-        quoted, lambda q: F.lower(decode_escapes(F.substring(q, F.lit(2), F.length(q) - 2)))
+    has_escape = text.contains("\\")
+    plain = F.transform(F.regexp_extract_all(F.lower(text), F.lit(ITEM_PATTERN), 0), _item_body)
+    escaped = F.transform(
+        F.regexp_extract_all(text, F.lit(ITEM_PATTERN), 0),
+        lambda q: F.lower(decode_escapes(_item_body(q))),
     )
+    items = F.when(has_escape, escaped).otherwise(plain)
     tokens = F.filter(items, lambda t: F.length(t) > 0)
     empty = F.array().cast("array<string>")
     return F.struct(

@@ -19,26 +19,35 @@ from mise.functions.hashing import bucket_of, term_hash
 from mise.operators.joins import join_checked
 
 
-def term_dictionary(*token_tables: DataFrame, token_col: str = "tokens") -> DataFrame:
-    """``ingredient, hash`` for every distinct token of the given tables."""
-    tokens = None
-    for table in token_tables:
-        t = table.select(F.explode(token_col).alias("ingredient"))
-        tokens = t if tokens is None else tokens.unionByName(t)
-    distinct = tokens.distinct()
+def term_dictionary(primary: DataFrame, *others: DataFrame, token_col: str = "tokens") -> DataFrame:
+    """``ingredient, hash, primary`` for every distinct token of the given tables.
+
+    ``primary`` is true for tokens of the first table, whose distinct count is
+    the default feature width.
+    """
+    tokens = primary.select(F.explode(token_col).alias("ingredient"), F.lit(True).alias("primary"))
+    for table in others:
+        tokens = tokens.unionByName(
+            table.select(F.explode(token_col).alias("ingredient"), F.lit(False).alias("primary"))
+        )
+    distinct = tokens.groupBy("ingredient").agg(F.max("primary").alias("primary"))
     return distinct.withColumn("hash", term_hash(F.col("ingredient")))
 
 
-def token_hashes(docs: DataFrame, dictionary: DataFrame, doc_col: str = "_c0") -> DataFrame:
-    """``doc, hash`` per token occurrence of ``docs`` (repeats kept)."""
-    occurrences = docs.select(doc_col, F.explode("tokens").alias("ingredient"))
-    return join_checked(occurrences, dictionary, "ingredient", "inner").select(doc_col, "hash")
+def token_hashes(docs: DataFrame, dictionary: DataFrame, doc_cols: list[str] | str = "_c0") -> DataFrame:
+    """``doc columns, hash`` per token occurrence of ``docs`` (repeats kept)."""
+    keys = [doc_cols] if isinstance(doc_cols, str) else list(doc_cols)
+    occurrences = docs.select(*keys, F.explode("tokens").alias("ingredient"))
+    return join_checked(occurrences, dictionary.select("ingredient", "hash"), "ingredient", "inner").select(
+        *keys, "hash"
+    )
 
 
-def term_frequencies(hashes: DataFrame, num_features: int, doc_col: str = "_c0") -> DataFrame:
-    """``doc, bucket, tf``: tokens of each doc per bucket, only non-zero buckets."""
-    bucketed = hashes.select(doc_col, bucket_of(F.col("hash"), num_features).alias("bucket"))
-    return bucketed.groupBy(doc_col, "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf"))
+def term_frequencies(hashes: DataFrame, num_features: int) -> DataFrame:
+    """``doc columns, bucket, tf``: tokens of each doc per bucket, only non-zero buckets."""
+    keys = [c for c in hashes.columns if c != "hash"]
+    bucketed = hashes.select(*keys, bucket_of(F.col("hash"), num_features).alias("bucket"))
+    return bucketed.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf"))
 
 
 def document_frequencies(tf: DataFrame) -> DataFrame:
@@ -69,11 +78,17 @@ def idf_table(
     )
 
 
-def tf_idf(tf: DataFrame, idf: DataFrame, doc_col: str = "_c0") -> DataFrame:
-    """``doc, bucket, tf, value`` with ``value = tf * idf``; no length normalisation."""
+def tf_idf(tf: DataFrame, idf: DataFrame, doc_col: str = "_c0", unseen_idf=None) -> DataFrame:
+    """``doc, bucket, tf, value`` with ``value = tf * idf``; no length normalisation.
+
+    A bucket missing from ``idf`` (never seen when the IDF was learned) takes
+    ``unseen_idf``, which is ``ln(N + 1)`` for an IDF learned on N documents.
+    """
     weights = idf.select("bucket", "idf")
-    joined = join_checked(tf, weights, "bucket", "inner")
-    return joined.select(doc_col, "bucket", "tf", (F.col("tf") * F.col("idf")).alias("value"))
+    joined = join_checked(tf, weights, "bucket", "left")
+    weight = F.col("idf") if unseen_idf is None else F.coalesce(F.col("idf"), unseen_idf)
+    keep = [c for c in tf.columns if c not in ("bucket", "tf")]
+    return joined.select(*keep, "bucket", "tf", (F.col("tf") * weight).alias("value"))
 
 
 def scale_to_unit_variance(values: DataFrame, num_documents, doc_col: str = "_c0") -> DataFrame:

@@ -104,3 +104,27 @@ def confusion_wide(counts: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("predicted_index", "n"))).alias("_cells")
     )
     return rows.select("actual_index", "actual", F.transform("_cells", lambda c: c["n"]).alias("cells"))
+
+
+def grouped_f1(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, cls, support, f1`` for every class present among actual labels of each group.
+
+    ``counts`` holds ``keys, actual, predicted, n``; each group is scored on its own.
+    """
+    actual = counts.groupBy(*keys, F.col("actual").alias("cls")).agg(
+        F.sum("n").alias("support"),
+        F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0)).alias("tp"),
+    )
+    predicted = counts.groupBy(*keys, F.col("predicted").alias("cls")).agg(F.sum("n").alias("predicted_n"))
+    joined = actual.join(predicted, [*keys, "cls"], "left")
+    predicted_n = F.coalesce(F.col("predicted_n"), F.lit(0))
+    # 2TP + FP + FN = predicted + support
+    return joined.select(
+        *keys, "cls", "support", (2 * F.col("tp") / (predicted_n + F.col("support"))).alias("f1")
+    )
+
+
+def grouped_weighted_f1(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, weighted_f1``: support-weighted F1 of each group."""
+    f1 = grouped_f1(counts, keys)
+    return f1.groupBy(*keys).agg((F.sum(F.col("support") * F.col("f1")) / F.sum("support")).alias("weighted_f1"))

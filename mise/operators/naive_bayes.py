@@ -19,7 +19,11 @@ likelihood ``ln(s / (T_c + D s))``.  Scoring therefore rewrites::
 with ``X_d = sum_j x_dj``: a document meets only the non-zero model entries
 of its own buckets, through one join, and a document without features is
 decided by the prior.  Nothing of size K x D is collected to the driver; only
-the K-row class table is, like a label dictionary.
+the class table (one row per class) is, like a label dictionary.
+
+The sums do not depend on s, so one scoring pass evaluates several smoothing
+values at once, and a ``group`` column lets one pass score several models
+(for example the five fold models of a cross-validation) side by side.
 """
 
 from __future__ import annotations
@@ -27,35 +31,55 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mise.operators.joins import join_checked
+from mise.session import materialize
 
 # Scores are compared after rounding so that summation order cannot break a tie.
 SCORE_DECIMALS = 9
+GROUP = "group"
 
 
 @dataclass
 class NaiveBayesModel:
-    """A fitted model: class table and non-zero per-(class, bucket) sums."""
+    """A fitted model: its class table and the non-zero per-(class, bucket) sums.
+
+    ``classes``: group, label, cuisine, weight, total (T_c).
+    ``sums``: group, label, bucket, sum.
+    """
 
-    classes: DataFrame  # label, cuisine, weight, prior, log_denominator
-    sums: DataFrame  # label, bucket, sum
+    classes: DataFrame
+    sums: DataFrame
     num_features: int
     smoothing: float
 
     def class_rows(self) -> list:
-        return sorted(self.classes.collect(), key=lambda r: r["label"])
+        return sorted(self.classes.collect(), key=lambda r: (r[GROUP], r["label"]))
+
+    def class_table(self, smoothing: float | None = None) -> DataFrame:
+        """``group, label, cuisine, prior, log_denominator`` at one smoothing value."""
+        s = float(self.smoothing if smoothing is None else smoothing)
+        per_group = Window.partitionBy(GROUP)
+        n = F.sum("weight").over(per_group)
+        k = F.count(F.lit(1)).over(per_group)
+        return self.classes.select(
+            GROUP,
+            "label",
+            "cuisine",
+            (F.log(F.col("weight") + F.lit(s)) - F.log(n + k * F.lit(s))).alias("prior"),
+            F.log(F.col("total") + F.lit(self.num_features * s)).alias("log_denominator"),
+        )
 
     def likelihoods(self) -> DataFrame:
         """``cuisine, label_index, prior, bucket, log_likelihood`` for every class and bucket."""
         s = self.smoothing
-        grid = self.classes.select(
-            "label", "cuisine", "prior", "log_denominator",
+        grid = self.class_table().select(
+            GROUP, "label", "cuisine", "prior", "log_denominator",
             F.explode(F.sequence(F.lit(0), F.lit(self.num_features - 1))).alias("bucket"),
         )
-        joined = grid.join(self.sums, ["label", "bucket"], "left")
+        joined = grid.join(self.sums, [GROUP, "label", "bucket"], "left")
         lik = F.log(F.coalesce(F.col("sum"), F.lit(0.0)) + F.lit(s)) - F.col("log_denominator")
         return joined.select(
             "cuisine",
@@ -66,12 +90,13 @@ class NaiveBayesModel:
         )
 
     def save(self, path: str) -> None:
+        """Write the class table, the sums and the parameters under ``path``."""
         self.classes.write.mode("errorifexists").parquet(f"{path}/classes")
         self.sums.write.mode("errorifexists").parquet(f"{path}/sums")
-        meta = self.classes.sparkSession.createDataFrame(
+        params = self.classes.sparkSession.createDataFrame(
             [(self.num_features, float(self.smoothing))], "num_features int, smoothing double"
         )
-        meta.write.mode("errorifexists").parquet(f"{path}/params")
+        params.write.mode("errorifexists").parquet(f"{path}/params")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "NaiveBayesModel":
@@ -84,6 +109,10 @@ class NaiveBayesModel:
         )
 
 
+def _with_group(df: DataFrame) -> DataFrame:
+    return df if GROUP in df.columns else df.withColumn(GROUP, F.lit(0))
+
+
 def fit(
     labelled_docs: DataFrame,
     features: DataFrame,
@@ -93,34 +122,28 @@ def fit(
     doc_col: str = "_c0",
     weight_col: str | None = None,
 ) -> NaiveBayesModel:
-    """Fit on ``labelled_docs`` (doc, cuisine[, weight]) and ``features`` (doc, bucket, value).
+    """Fit from ``labelled_docs`` (doc, cuisine[, weight][, group]) and ``features`` (doc, bucket, value[, group]).
 
-    ``labels`` is the class dictionary (``cuisine, label``) of the training rows.
+    ``labels`` is the class dictionary (``cuisine, label``).  With a ``group``
+    column, one independent model is fitted per group.
     """
-    s = float(smoothing)
     weight = F.col(weight_col) if weight_col else F.lit(1.0)
-    docs = labelled_docs.select(doc_col, "cuisine", weight.cast("double").alias("_w"))
+    docs = _with_group(labelled_docs).select(GROUP, doc_col, "cuisine", weight.cast("double").alias("_w"))
     docs = join_checked(docs, labels.select("cuisine", "label"), "cuisine", "inner")
-    sizes = docs.groupBy("label", "cuisine").agg(F.sum("_w").alias("weight"))
-    weighted = features.join(docs.select(doc_col, "label", "_w"), doc_col, "inner")
-    sums = weighted.groupBy("label", "bucket").agg(F.sum(F.col("value") * F.col("_w")).alias("sum"))
-    sums = sums.where(F.col("sum") != 0)
-    sums = sums.checkpoint(eager=True)
-    totals = sums.groupBy("label").agg(F.sum("sum").alias("_total"))
-    n_total = sizes.agg(F.sum("weight")).scalar()
-    k_classes = sizes.agg(F.count(F.lit(1))).scalar()
-    classes = sizes.join(totals, "label", "left").select(
-        "label",
-        "cuisine",
-        "weight",
-        (F.log(F.col("weight") + F.lit(s)) - F.log(n_total + k_classes * F.lit(s))).alias("prior"),
-        F.log(F.coalesce(F.col("_total"), F.lit(0.0)) + F.lit(num_features * s)).alias("log_denominator"),
+    sizes = docs.groupBy(GROUP, "label", "cuisine").agg(F.sum("_w").alias("weight"))
+    feats = _with_group(features)
+    weighted = feats.join(docs.select(GROUP, doc_col, "label", "_w"), [GROUP, doc_col], "inner")
+    sums = weighted.groupBy(GROUP, "label", "bucket").agg(F.sum(F.col("value") * F.col("_w")).alias("sum"))
+    sums = materialize(sums.where(F.col("sum") != 0), "naive_bayes_sums")
+    totals = sums.groupBy(GROUP, "label").agg(F.sum("sum").alias("total"))
+    classes = sizes.join(totals, [GROUP, "label"], "left").select(
+        GROUP, "label", "cuisine", "weight", F.coalesce(F.col("total"), F.lit(0.0)).alias("total")
     )
-    # The class table has one row per class; keeping it as a local relation
-    # lets every later use skip recomputing the fit.
+    # One row per class and group: kept as a local relation so later uses do
+    # not recompute the fit.
     spark = labelled_docs.sparkSession
     classes = spark.createDataFrame(classes.collect(), classes.schema)
-    return NaiveBayesModel(classes, sums, num_features, s)
+    return NaiveBayesModel(classes, sums, num_features, float(smoothing))
 
 
 def predict(
@@ -129,44 +152,145 @@ def predict(
     features: DataFrame,
     doc_col: str = "_c0",
 ) -> DataFrame:
-    """``docs`` plus ``label, predicted_cuisine, score`` (the winning class's score)."""
-    s = model.smoothing
-    log_s = math.log(s)
-    deltas = model.sums.select("label", "bucket", (F.log(F.col("sum") + F.lit(s)) - F.lit(log_s)).alias("_delta"))
-    feats = features.select(doc_col, "bucket", "value").repartition(doc_col)
-    matched = join_checked(feats, deltas, "bucket", "inner")
-    per_class = matched.groupBy(doc_col, "label").agg(F.sum(F.col("value") * F.col("_delta")).alias("_corr"))
-    per_doc_corr = per_class.groupBy(doc_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "_corr"))).alias("_corr")
+    """``docs`` plus ``label, predicted_cuisine, score`` at the model's smoothing."""
+    scored = predict_many(model, docs, features, [model.smoothing], doc_col)
+    best = F.col("_predictions")[0]
+    return scored.withColumns(
+        {"label": best["label"], "predicted_cuisine": best["cuisine"], "score": best["score"]}
+    ).drop("_predictions")
+
+
+def predict_many(
+    model: NaiveBayesModel,
+    docs: DataFrame,
+    features: DataFrame,
+    smoothings: list[float],
+    doc_col: str = "_c0",
+) -> DataFrame:
+    """``docs`` plus ``_predictions``: one ``struct(label, cuisine, score)`` per smoothing value.
+
+    Rows of ``docs`` and ``features`` may carry a ``group`` column naming the
+    model group that scores them.
+
+    Plan: features are hash-partitioned by (group, doc) once; the join to the
+    per-bucket model rows is broadcast when the model's checked size allows,
+    so the per-(doc, class) sums, the per-doc feature mass and the per-doc
+    argmax all run on that partitioning without another shuffle, inside
+    whole-stage code generation.
+    """
+    spark = docs.sparkSession
+    had_group = GROUP in docs.columns
+    docs = _with_group(docs)
+    feats = _with_group(features).select(GROUP, doc_col, "bucket", "value").repartition(GROUP, doc_col)
+    params = _class_parameters(model, smoothings)
+    count = len(smoothings)
+
+    # Every class of a group meets every bucket the group's model has seen,
+    # plus a marker bucket -1 that every document with features carries, so
+    # each such document gets one row per class even when none of its
+    # buckets was seen in training.
+    seen = model.sums.select(GROUP, "bucket").distinct().unionByName(
+        params.select(GROUP, F.lit(-1).alias("bucket")).distinct()
+    )
+    class_keys = params.select(GROUP, "label")
+    grid = join_checked(seen, class_keys, GROUP, "inner")
+    dense = grid.join(model.sums, [GROUP, "label", "bucket"], "left")
+    logs = [math.log(v) for v in smoothings]
+    deltas = dense.select(
+        GROUP, "bucket", "label",
+        *[
+            F.coalesce(F.log(F.col("sum") + F.lit(float(v))) - F.lit(lg), F.lit(0.0)).alias(f"_d{i}")
+            for i, (v, lg) in enumerate(zip(smoothings, logs))
+        ],
+    )
+    markers = feats.select(GROUP, doc_col).distinct().select(
+        GROUP, doc_col, F.lit(-1).alias("bucket"), F.lit(0.0).alias("value")
+    )
+    matched = join_checked(feats.unionByName(markers), deltas, [GROUP, "bucket"], "inner")
+    per_class = matched.groupBy(GROUP, doc_col, "label").agg(
+        F.sum("value").alias("_mass"),
+        *[F.sum(F.col("value") * F.col(f"_d{i}")).alias(f"_corr{i}") for i in range(count)],
+    )
+    per_class = join_checked(per_class, params, [GROUP, "label"], "inner")
+    scores = [
+        F.col(f"_prior{i}") + F.col("_mass") * F.col(f"_slope{i}") + F.col(f"_corr{i}") for i in range(count)
+    ]
+    decided = per_class.groupBy(GROUP, doc_col).agg(
+        *[
+            F.max(
+                F.struct(
+                    F.round(score, SCORE_DECIMALS).alias("r"),
+                    (-F.col("label")).alias("neg_label"),
+                    F.col("label").alias("label"),
+                    F.col("cuisine").alias("cuisine"),
+                    score.alias("score"),
+                )
+            ).alias(f"_best{i}")
+            for i, score in enumerate(scores)
+        ]
     )
-    mass = feats.groupBy(doc_col).agg(F.sum("value").alias("_mass"))
-    per_doc = mass.join(per_doc_corr, doc_col, "left")
-    scored = docs.join(per_doc, doc_col, "left")
-    return _argmax(scored, model.class_rows(), log_s)
-
-
-def _argmax(scored: DataFrame, class_rows: list, log_s: float) -> DataFrame:
-    mass = F.coalesce(F.col("_mass"), F.lit(0.0))
-    candidates = []
-    for row in class_rows:
-        label = int(row["label"])
-        corr = F.coalesce(F.try_element_at(F.col("_corr"), F.lit(label)), F.lit(0.0))
-        corr = F.when(F.col("_corr").isNull(), F.lit(0.0)).otherwise(corr)
-        score = F.lit(float(row["prior"])) + mass * F.lit(log_s - float(row["log_denominator"])) + corr
-        candidates.append(
-            F.struct(
-                F.round(score, SCORE_DECIMALS).alias("r"),
-                F.lit(-label).alias("neg_label"),
-                F.lit(row["cuisine"]).alias("cuisine"),
-                F.lit(label).alias("label"),
-                score.alias("score"),
-            )
+    scored = docs.join(decided, [GROUP, doc_col], "left")
+    # A document without features scores the prior of each class: the winner
+    # per group is decided on the driver from the class table.
+    prior_best = _prior_winners(params, count)
+    picks = []
+    for i in range(count):
+        chosen = F.coalesce(F.col(f"_best{i}"), F.try_element_at(prior_best[i], F.col(GROUP)))
+        picks.append(
+            F.struct(chosen["label"].alias("label"), chosen["cuisine"].alias("cuisine"), chosen["score"].alias("score"))
         )
-    best = F.array_max(F.array(*candidates))
-    return scored.withColumns(
-        {
-            "label": best["label"].cast("int"),
-            "predicted_cuisine": best["cuisine"],
-            "score": best["score"],
-        }
-    ).drop("_mass", "_corr")
+    out = scored.withColumn("_predictions", F.array(*picks))
+    out = out.drop(*[f"_best{i}" for i in range(count)])
+    return out if had_group else out.drop(GROUP)
+
+
+def _class_parameters(model: NaiveBayesModel, smoothings: list[float]) -> DataFrame:
+    """Per (group, class): ``_prior{i}`` and ``_slope{i} = ln s_i - ln(T_c + D s_i)``.
+
+    One row per class and group, built on the driver from the class table.
+    """
+    spark = model.classes.sparkSession
+    by_group: dict[int, list] = {}
+    for r in model.class_rows():
+        by_group.setdefault(int(r[GROUP]), []).append(r)
+    rows = []
+    for group, members in sorted(by_group.items()):
+        n = sum(float(r["weight"]) for r in members)
+        k = len(members)
+        for r in members:
+            priors = [math.log(float(r["weight"]) + s) - math.log(n + k * s) for s in smoothings]
+            slopes = [math.log(s) - math.log(float(r["total"]) + model.num_features * s) for s in smoothings]
+            rows.append((group, int(r["label"]), r["cuisine"], *priors, *slopes))
+    count = len(smoothings)
+    schema = ", ".join(
+        ["group int", "label int", "cuisine string"]
+        + [f"_prior{i} double" for i in range(count)]
+        + [f"_slope{i} double" for i in range(count)]
+    )
+    return spark.createDataFrame(rows, schema)
+
+
+def _prior_winners(params: DataFrame, count: int) -> list[Column]:
+    """Per smoothing value, a literal map ``group -> struct(label, cuisine, score)`` of the prior's winner."""
+    rows = params.collect()
+    maps = []
+    for i in range(count):
+        best: dict[int, tuple] = {}
+        for r in rows:
+            key = (round(r[f"_prior{i}"], SCORE_DECIMALS), -r["label"])
+            if r[GROUP] not in best or key > best[r[GROUP]][0]:
+                best[r[GROUP]] = (key, r)
+        entries = []
+        for group, (_, r) in sorted(best.items()):
+            entries.extend([
+                F.lit(group),
+                F.struct(
+                    F.lit(float(round(r[f"_prior{i}"], SCORE_DECIMALS))).alias("r"),
+                    F.lit(-r["label"]).alias("neg_label"),
+                    F.lit(r["label"]).alias("label"),
+                    F.lit(r["cuisine"]).alias("cuisine"),
+                    F.lit(r[f"_prior{i}"]).alias("score"),
+                ),
+            ])
+        maps.append(F.create_map(*entries))
+    return maps

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mise.session import materialize
+
 _ROW_BITS = 33
 
 
@@ -18,11 +20,11 @@ def global_row_number(df: DataFrame, order: list[Column], out_col: str = "rank")
     """Add ``out_col`` = 1-based position of each row in ``order`` (no ties, no gaps).
 
     ``order`` must be a total order over the rows.  The sorted rows are
-    checkpointed to the session's checkpoint folder, so the ids and the
-    partition counts come from one materialised sort.
+    written once to the shared folder, so the ids and the partition counts
+    come from one materialised sort.
     """
     sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_rows = sorted_rows.checkpoint(eager=True)
+    sorted_rows = materialize(sorted_rows, "sorted")
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     counts = sorted_rows.groupBy(part.alias("_part")).count().collect()
     offsets: dict[int, int] = {}
