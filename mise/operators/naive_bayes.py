@@ -203,12 +203,15 @@ def predict_many(
             for i, (v, lg) in enumerate(zip(smoothings, logs))
         ],
     )
-    markers = feats.select(GROUP, doc_col).distinct().select(
-        GROUP, doc_col, F.lit(-1).alias("bucket"), F.lit(0.0).alias("value")
+    # The marker row also carries the document's whole feature mass, unseen
+    # buckets included.
+    markers = feats.groupBy(GROUP, doc_col).agg(F.sum("value").alias("_m")).select(
+        GROUP, doc_col, F.lit(-1).alias("bucket"), F.lit(0.0).alias("value"), "_m"
     )
-    matched = join_checked(feats.unionByName(markers), deltas, [GROUP, "bucket"], "inner")
+    rows = feats.withColumn("_m", F.lit(0.0)).unionByName(markers)
+    matched = join_checked(rows, deltas, [GROUP, "bucket"], "inner")
     per_class = matched.groupBy(GROUP, doc_col, "label").agg(
-        F.sum("value").alias("_mass"),
+        F.sum("_m").alias("_mass"),
         *[F.sum(F.col("value") * F.col(f"_d{i}")).alias(f"_corr{i}") for i in range(count)],
     )
     per_class = join_checked(per_class, params, [GROUP, "label"], "inner")

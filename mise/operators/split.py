@@ -78,7 +78,8 @@ def assign_folds(rows: DataFrame, num_folds: int = NUM_FOLDS, seed: int = SEED,
 
 def split_complement(records: DataFrame, sample: DataFrame, key_col: str = "id") -> DataFrame:
     """Records whose ``key_col`` value appears in no row of ``sample``."""
-    return records.join(sample.select(key_col).distinct(), key_col, "left_anti")
+    kept = records.join(sample.select(key_col).distinct(), key_col, "left_anti")
+    return kept.select(*records.columns)
 
 
 class LeakageError(AssertionError):

@@ -1,0 +1,3 @@
+"""Placeholder so the registry imports; replaced by per-query SQL constants."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -449,3 +449,43 @@ def cuisine_classifier_end_to_end(spark: SparkSession, tables_dir: str) -> DataF
         F.lit(result.best_smoothing).alias("smoothing"),
         "*",
     )
+
+
+# --- held-out evaluation on a given split ------------------------------------------------
+
+
+def cleaned_holdout_training(train_records: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Training rows of a given split: at least one token, conflicts and blocked lists out, one per key."""
+    records = train_records.where(F.col("status").isin("ok", "empty")).withColumn("content_key", F.sort_array("tokens"))
+    return training_rows(records, blocked)
+
+
+def parsed_test_rows(test_records: DataFrame) -> DataFrame:
+    """Held-out records whose text parses (empty lists included)."""
+    return test_records.where(F.col("status").isin("ok", "empty")).select("_c0", "cuisine", "tokens")
+
+
+def naive_bayes_holdout(
+    spark: SparkSession, corpus: Corpus, train_records: DataFrame, test_records: DataFrame, blocked: DataFrame
+) -> DataFrame:
+    """``_c0, actual, predicted_cuisine, score`` of held-out rows, model trained on the other side."""
+    rows = cleaned_holdout_training(train_records, blocked)
+    trained = train(spark, rows, corpus.dictionary, corpus.vocabulary)
+    return classes_and_pairs(trained, parsed_test_rows(test_records), corpus.dictionary)
+
+
+def holdout_metrics(pairs: DataFrame) -> dict[str, DataFrame]:
+    """Every metric table of ``actual, predicted_cuisine`` pairs, keyed by name."""
+    counts = metrics.confusion_counts(pairs, "actual", "predicted_cuisine")
+    summary = metrics.summary_metrics(counts)
+    return {
+        "accuracy": summary.select(F.col("test_rows").alias("pairs"), "correct", "accuracy"),
+        "weighted_precision": summary.select("weighted_precision"),
+        "weighted_recall": summary.select("weighted_recall"),
+        "weighted_f1": summary.select("weighted_f1"),
+        "weighted_fpr": summary.select("weighted_fpr"),
+        "macro_f1": summary.select("classes", "macro_f1"),
+        "per_class_metrics": metrics.per_class_metrics(counts),
+        "confusion_matrix": metrics.confusion_long(counts),
+        "confusion_matrix_wide": metrics.confusion_wide(counts),
+    }

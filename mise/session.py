@@ -33,15 +33,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables."""
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
-        )
-    return configured
+    """The shared folder the cluster names for checkpoints and written tables.
+
+    On a cluster this must be configured (``spark.checkpoint.dir``).  A
+    single-machine ``local`` session without one gets a fresh folder of its
+    own, since there every task sees the same disk.
+    """
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="mise-shared-"))
+    raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
@@ -70,3 +75,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path`` (empty when it does not exist)."""
+    fs, hadoop_path = _filesystem(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]

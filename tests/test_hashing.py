@@ -1,0 +1,24 @@
+"""Feature hashing agrees with MLlib's HashingTF."""
+
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import functions as F
+
+from mise.functions.hashing import bucket_of, murmur3_32, term_hash
+
+TERMS = ["", "a", "ab", "abc", "abcd", "abcde", "salt", "crème fraîche", "a\U0001F600", "olive\xa0oil", "x" * 37,
+         "日本語テキスト", "\tcumin", " sea salt ", "ﬁne"]
+
+
+def test_numpy_hash_matches_hashing_tf(spark):
+    for width in (1, 4, 100, 1000, 6028, 1 << 20):
+        htf = HashingTF(numFeatures=width)
+        hashes = murmur3_32([t.encode("utf-8") for t in TERMS])
+        assert [int(h) % width for h in hashes] == [htf.indexOf(t) for t in TERMS]
+
+
+def test_column_hash_matches_hashing_tf(spark):
+    df = spark.createDataFrame([(t,) for t in TERMS], "t string").repartition(3)
+    width = 3000
+    got = {r.t: r.b for r in df.select("t", bucket_of(term_hash(F.col("t")), width).alias("b")).collect()}
+    htf = HashingTF(numFeatures=width)
+    assert got == {t: htf.indexOf(t) for t in TERMS}
