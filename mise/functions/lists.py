@@ -150,3 +150,53 @@ def letter_words(text: Column) -> Column:
 def content_key(tokens: Column) -> Column:
     """The order-free key of a token list: tokens sorted by code point, repeats kept."""
     return F.sort_array(tokens)
+
+
+# --- the same parse in DuckDB SQL, used as an independent oracle in tests ---------------
+
+_SQL_PIECE_PATTERN = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[\s\S])|[^\\]+"
+_SQL_ESCAPE = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|N\{[^}\r\n]+\}|[^xuUN])"
+_SQL_ITEM_PATTERN = r"'(?:[^'\\\r\n]|" + _SQL_ESCAPE + r")*'|" + r'"(?:[^"\\\r\n]|' + _SQL_ESCAPE + r')*"'
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _sql_decode(body: str) -> str:
+    simple = "\n".join(
+        f"      WHEN p = chr(92) || chr({ord(letter)}) THEN chr({ord(text)})" if text else
+        f"      WHEN p = chr(92) || chr({ord(letter)}) THEN ''"
+        for letter, text in _SIMPLE_ESCAPES.items()
+    )
+    return f"""CASE WHEN contains({body}, chr(92)) THEN array_to_string(list_transform(
+      regexp_extract_all({body}, {_sql_text(_SQL_PIECE_PATTERN)}), lambda p: CASE
+      WHEN p[1] <> chr(92) THEN p
+      WHEN p[2] IN ('x', 'u', 'U') THEN chr(('0x' || p[3:])::INTEGER)
+{simple}
+      ELSE p END), '') ELSE {body} END"""
+
+
+def parsed_table_sql(table: str, columns: str) -> str:
+    """DuckDB SQL for ``columns`` of ``table`` plus ``tokens``, ``malformed`` and ``status``."""
+    item = _sql_text(_SQL_ITEM_PATTERN)
+    well_formed = (
+        f"regexp_full_match(regexp_replace(regexp_replace(ingredients, {item}, 'Q', 'g'), '\\s+', '', 'g'), "
+        f"'\\[(Q(,Q)*,?)?\\]')"
+    )
+    body = "x[2:length(x) - 1]"
+    tokens = (
+        f"list_filter(list_transform(regexp_extract_all(ingredients, {item}), lambda x: lower({_sql_decode(body)})), "
+        "lambda t: length(t) > 0)"
+    )
+    return f"""(
+  SELECT {columns}, tokens, malformed,
+    CASE WHEN ingredients IS NULL THEN 'null' WHEN malformed THEN 'malformed'
+         WHEN len(tokens) = 0 THEN 'empty' ELSE 'ok' END AS status
+  FROM (
+    SELECT {columns},
+      coalesce(NOT well_formed, false) AS malformed,
+      CASE WHEN well_formed THEN {tokens} ELSE []::VARCHAR[] END AS tokens
+    FROM (SELECT *, {well_formed} AS well_formed FROM {table})
+  )
+)"""

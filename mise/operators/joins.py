@@ -5,12 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a side may have and still be broadcast.  The check counts the side
-# first; a larger side is shuffled instead, and adaptive execution may still
-# pick a broadcast at run time from real sizes.
+# A side is broadcast when the optimizer's size estimate for it is at most
+# this many bytes.  Catalyst's estimates are upper bounds for the operators
+# used here (scans of written tables report their file sizes, aggregates and
+# filters never report more than their input), so this needs no job.
+BROADCAST_BYTES = 64 * 1024 * 1024
+# When the estimate is larger (for example an aggregate over a big input with
+# few groups), the side is counted and broadcast if it has at most this many
+# rows; otherwise it is shuffled.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's estimate of the size of ``df``'s result, in bytes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` is proven small enough to broadcast."""
+    if estimated_bytes(df) <= BROADCAST_BYTES:
+        return True
+    return df.limit(row_limit + 1).count() <= row_limit
+
+
 def join_checked(
     big: DataFrame,
     small: DataFrame,
@@ -18,7 +35,7 @@ def join_checked(
     how: str = "inner",
     row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only if it has at most ``row_limit`` rows."""
-    if small.count() <= row_limit:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when its size is proven small."""
+    if fits_broadcast(small, row_limit):
         small = F.broadcast(small)
     return big.join(small, on, how)

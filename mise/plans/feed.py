@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mise.operators import approx, uploads
 from mise.operators.records import labelled_records, with_tokens
+from mise.plans.profiling import PARSED_RECIPES
 from mise.session import new_run_dir
 from mise.sources.recipes import read_recipes, read_uploads
 
@@ -74,3 +75,41 @@ def approx_top_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_list_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of list length per cuisine."""
     return approx.approx_length_quantiles(labelled_records(read_recipes(spark, tables_dir)))
+
+
+# --- DuckDB SQL stating the same results, used by the tests as oracles -----------------
+
+DEDUPE_UPLOAD_REDELIVERIES_SQL = """
+SELECT DISTINCT upload_id, id, cuisine, ingredients, event_time, arrival_time FROM recipe_uploads
+"""
+
+UPSERT_RECIPES_FROM_UPLOADS_SQL = """
+WITH export AS (
+  SELECT id, cuisine, ingredients FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _c0 DESC) AS rn FROM recipes) WHERE rn = 1
+), latest AS (
+  SELECT id, cuisine, ingredients, upload_id, event_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_time DESC, upload_id DESC) AS rn
+    FROM (SELECT DISTINCT * FROM recipe_uploads)) WHERE rn = 1
+)
+SELECT coalesce(l.id, e.id) AS id,
+       CASE WHEN l.id IS NULL THEN e.cuisine ELSE l.cuisine END AS cuisine,
+       CASE WHEN l.id IS NULL THEN e.ingredients ELSE l.ingredients END AS ingredients,
+       CASE WHEN l.id IS NULL THEN 'export' ELSE 'upload' END AS source,
+       l.upload_id, l.event_time
+FROM export e FULL OUTER JOIN latest l ON e.id = l.id
+"""
+
+LATE_UPLOAD_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT upload_id, event_time, arrival_time FROM recipe_uploads),
+w AS (
+  SELECT *, (epoch_us(arrival_time) - epoch_us(event_time)) / 1e6 AS delay,
+         max(event_time) OVER (ORDER BY upload_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM d
+)
+SELECT CAST(arrival_time AS DATE) AS day, count(*) AS uploads, count(*) FILTER (WHERE delay > 3600) AS late,
+       max(delay) AS max_delay_seconds, count(*) FILTER (WHERE event_time < earlier) AS out_of_order
+FROM w GROUP BY 1
+"""
+
+INGEST_RECIPE_EXPORT_SQL = f"SELECT _c0, id, cuisine, tokens, status FROM {PARSED_RECIPES}"

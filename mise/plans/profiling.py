@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.functions.lists import content_key, letter_words
+from mise.functions.lists import content_key, letter_words, parsed_table_sql
 from mise.operators import profile
 from mise.operators.records import explode_tokens, labelled_records, with_tokens
 from mise.sources.recipes import read_recipes, read_unlabelled, read_uploads
@@ -139,3 +139,111 @@ def cuisine_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record with its inverse-frequency weight ``N / (K * n_c)``."""
     records = read_recipes(spark, tables_dir).where(F.col("cuisine").isNotNull())
     return profile.class_weights(records.select("_c0", "cuisine")).select("_c0", "cuisine", "weight")
+
+
+# --- DuckDB SQL stating the same results, used by the tests as oracles -----------------
+
+PARSED_RECIPES = parsed_table_sql("recipes", "_c0, id, cuisine, ingredients")
+_OCCURRENCES = f"""(SELECT _c0, cuisine, CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS position,
+    id, unnest(tokens) AS ingredient FROM {PARSED_RECIPES})"""
+
+SCAN_RECIPES_SQL = "SELECT _c0, id, cuisine, ingredients FROM recipes"
+
+PARSE_INGREDIENT_LISTS_SQL = f"SELECT _c0, tokens, malformed FROM {PARSED_RECIPES}"
+
+MALFORMED_INGREDIENT_LISTS_SQL = f"""
+SELECT 'recipes' AS source, _c0 AS row_key, status AS reason, ingredients
+FROM {PARSED_RECIPES} WHERE status IN ('null', 'malformed')
+UNION ALL
+SELECT 'unlabelled_recipes', _c0, status, ingredients
+FROM {parsed_table_sql("unlabelled_recipes", "_c0, ingredients")} WHERE status IN ('null', 'malformed')
+UNION ALL
+SELECT 'recipe_uploads', upload_id, status, ingredients
+FROM {parsed_table_sql("(SELECT DISTINCT upload_id, ingredients FROM recipe_uploads)", "upload_id, ingredients")}
+WHERE status IN ('null', 'malformed')
+"""
+
+TOKENIZE_WORDS_SQL = r"""
+SELECT _c0, coalesce(regexp_extract_all(lower(ingredients), '\p{L}+'), []::VARCHAR[]) AS words FROM recipes
+"""
+
+EXPLODE_INGREDIENTS_SQL = f"SELECT _c0, position, id, cuisine, ingredient FROM {_OCCURRENCES}"
+
+CANONICAL_INGREDIENT_LISTS_SQL = f"SELECT _c0, list_sort(tokens) AS content_key FROM {PARSED_RECIPES}"
+
+REPEATED_RECIPE_IDS_SQL = """
+SELECT id, count(*) AS rows, count(DISTINCT row(cuisine, ingredients)) AS distinct_versions,
+       list_sort(list_distinct(list(cuisine))) AS cuisines
+FROM recipes GROUP BY id HAVING count(*) > 1
+"""
+
+INGREDIENT_COUNTS_SQL = f"""
+SELECT ingredient, count(*) AS occurrences, count(DISTINCT _c0) AS recipes FROM {_OCCURRENCES} GROUP BY ingredient
+"""
+
+INGREDIENT_RANK_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, ingredient) AS BIGINT) AS rank, ingredient,
+       count(*) AS occurrences, 100.0 * count(*) / sum(count(*)) OVER () AS percent_count
+FROM {_OCCURRENCES} GROUP BY ingredient
+"""
+
+VOCABULARY_SIZE_SQL = f"""
+SELECT (SELECT count(DISTINCT ingredient) FROM {_OCCURRENCES}) AS vocabulary,
+       (SELECT count(*) FROM {_OCCURRENCES}) AS occurrences,
+       (SELECT count(*) FROM recipes) AS recipes
+"""
+
+PROFILE_TOP_INGREDIENTS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, ingredient) AS INTEGER) AS rank, ingredient,
+         count(*) AS occurrences,
+         100.0 * count(*) / (SELECT count(*) FROM {_OCCURRENCES}) AS percent_count,
+         100.0 * count(DISTINCT _c0) / (SELECT count(*) FROM recipes) AS record_percent
+  FROM {_OCCURRENCES} GROUP BY ingredient
+) WHERE rank <= 20
+"""
+
+PROFILE_CUISINES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, cuisine ASC NULLS LAST) AS INTEGER) AS rank, cuisine,
+       count(*) AS recipes, 100.0 * count(*) / sum(count(*)) OVER () AS percent_count
+FROM recipes GROUP BY cuisine
+"""
+
+DISTINCT_CUISINES_SQL = """
+SELECT cuisine, CAST(row_number() OVER (ORDER BY cuisine) - 1 AS INTEGER) AS position,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, cuisine) - 1 AS INTEGER) AS label_index
+FROM recipes WHERE cuisine IS NOT NULL GROUP BY cuisine
+"""
+
+INGREDIENTS_BY_CUISINE_SQL = f"""
+SELECT o.cuisine, ingredient, count(*) AS occurrences, count(DISTINCT _c0) AS recipes,
+       100.0 * count(DISTINCT _c0) / any_value(s.n) AS share_of_cuisine
+FROM {_OCCURRENCES} o
+JOIN (SELECT cuisine, count(*) AS n FROM recipes WHERE cuisine IS NOT NULL GROUP BY cuisine) s ON o.cuisine = s.cuisine
+GROUP BY o.cuisine, ingredient
+"""
+
+TOP_INGREDIENTS_PER_CUISINE_SQL = f"""
+SELECT * FROM (
+  SELECT cuisine, CAST(row_number() OVER (PARTITION BY cuisine ORDER BY count(*) DESC, ingredient) AS INTEGER) AS rank,
+         ingredient, count(*) AS occurrences
+  FROM {_OCCURRENCES} WHERE cuisine IS NOT NULL GROUP BY cuisine, ingredient
+) WHERE rank <= 10
+"""
+
+LIST_LENGTH_PROFILE_SQL = f"""
+SELECT cuisine, count(*) AS recipes, count(*) FILTER (WHERE len(tokens) = 0) AS empty,
+       CAST(min(len(tokens)) AS INTEGER) AS min_items, CAST(max(len(tokens)) AS INTEGER) AS max_items,
+       avg(len(tokens)) AS avg_items, CAST(quantile_disc(len(tokens), 0.5) AS INTEGER) AS median_items
+FROM {PARSED_RECIPES} WHERE cuisine IS NOT NULL GROUP BY cuisine
+"""
+
+CUISINE_SIZE_PER_ROW_SQL = """
+SELECT _c0, id, cuisine, count(*) OVER (PARTITION BY cuisine) AS cuisine_count FROM recipes WHERE cuisine IS NOT NULL
+"""
+
+CUISINE_WEIGHTS_SQL = """
+SELECT _c0, cuisine,
+       count(*) OVER () / ((SELECT count(DISTINCT cuisine) FROM recipes) * count(*) OVER (PARTITION BY cuisine)) AS weight
+FROM recipes WHERE cuisine IS NOT NULL
+"""
