@@ -37,11 +37,35 @@ from pyspark.sql import functions as F
 from mise.operators.joins import join_checked
 from mise.session import materialize
 
-# Scores are compared after rounding so that summation order cannot break a tie.
-SCORE_DECIMALS = 9
+# Scores are compared after rounding to this many decimals, so that summation
+# order cannot break a tie; ties go to the lower label index.
+SCORE_DECIMALS = 8
+LABEL_BITS = 16
 GROUP = "group"
 
 
+def _ranking_key(score: Column, label: Column) -> Column:
+    """One BIGINT ordering (rounded score, lower label first), so the argmax is a plain ``max``.
+
+    A fixed-width key keeps the per-document argmax in hash aggregation.
+    Scores stay far below 2^46 / 10^8 in magnitude for any realistic list.
+    """
+    rounded = F.round(score * F.lit(10.0 ** SCORE_DECIMALS)).cast("bigint")
+    return rounded * F.lit(1 << LABEL_BITS) + (F.lit((1 << LABEL_BITS) - 1) - label.cast("bigint"))
+
+
+def _label_of(key: Column) -> Column:
+    return (F.lit((1 << LABEL_BITS) - 1) - F.pmod(key, F.lit(1 << LABEL_BITS))).cast("int")
+
+
+def _label_names(params: DataFrame) -> Column:
+    """A literal map label -> class name (labels are global across groups)."""
+    names = {int(r["label"]): r["cuisine"] for r in params.select("label", "cuisine").distinct().collect()}
+    if names and max(names) >= (1 << LABEL_BITS):
+        raise ValueError(f"at most {1 << LABEL_BITS} classes are supported")
+    return F.create_map(*[x for k, v in sorted(names.items()) for x in (F.lit(k), F.lit(v))])
+
+
 @dataclass
 class NaiveBayesModel:
     """A fitted model: its class table and the non-zero per-(class, bucket) sums.
@@ -54,6 +78,13 @@ class NaiveBayesModel:
     sums: DataFrame
     num_features: int
     smoothing: float
+    # Width of each group's model when groups differ (cross-validation over widths).
+    group_widths: dict[int, int] | None = None
+
+    def width_of(self, group: int) -> int:
+        if self.group_widths is not None:
+            return self.group_widths[group]
+        return self.num_features
 
     def class_rows(self) -> list:
         return sorted(self.classes.collect(), key=lambda r: (r[GROUP], r["label"]))
@@ -73,19 +104,35 @@ class NaiveBayesModel:
         )
 
     def likelihoods(self) -> DataFrame:
-        """``cuisine, label_index, prior, bucket, log_likelihood`` for every class and bucket."""
+        """``cuisine, label_index, prior, bucket, log_likelihood`` for every class and bucket.
+
+        The K x D grid is generated from a distributed range of buckets, each
+        bucket row expanding into the K classes (a literal array built from
+        the class table), so no task produces more than its share of buckets.
+        """
         s = self.smoothing
-        grid = self.class_table().select(
-            GROUP, "label", "cuisine", "prior", "log_denominator",
-            F.explode(F.sequence(F.lit(0), F.lit(self.num_features - 1))).alias("bucket"),
-        )
+        spark = self.classes.sparkSession
+        classes = [r for r in self.class_table().collect()]
+        entries = F.array(*[
+            F.struct(
+                F.lit(int(r[GROUP])).alias("group"),
+                F.lit(int(r["label"])).alias("label"),
+                F.lit(r["cuisine"]).alias("cuisine"),
+                F.lit(float(r["prior"])).alias("prior"),
+                F.lit(float(r["log_denominator"])).alias("log_denominator"),
+            )
+            for r in classes
+        ])
+        grid = spark.range(self.num_features).select(
+            F.col("id").cast("int").alias("bucket"), F.explode(entries).alias("c")
+        ).select("bucket", "c.*")
         joined = grid.join(self.sums, [GROUP, "label", "bucket"], "left")
         lik = F.log(F.coalesce(F.col("sum"), F.lit(0.0)) + F.lit(s)) - F.col("log_denominator")
         return joined.select(
             "cuisine",
             F.col("label").alias("label_index"),
             "prior",
-            F.col("bucket").cast("int").alias("bucket"),
+            "bucket",
             lik.alias("log_likelihood"),
         )
 
@@ -185,52 +232,55 @@ def predict_many(
     params = _class_parameters(model, smoothings)
     count = len(smoothings)
 
-    # Every class of a group meets every bucket the group's model has seen,
-    # plus a marker bucket -1 that every document with features carries, so
-    # each such document gets one row per class even when none of its
-    # buckets was seen in training.
-    seen = model.sums.select(GROUP, "bucket").distinct().unionByName(
-        params.select(GROUP, F.lit(-1).alias("bucket")).distinct()
-    )
-    class_keys = params.select(GROUP, "label")
-    grid = join_checked(seen, class_keys, GROUP, "inner")
-    dense = grid.join(model.sums, [GROUP, "label", "bucket"], "left")
+    # A document meets the non-zero sums of its own buckets; a class with a
+    # zero sum in a bucket contributes exactly 0 there.  Every document also
+    # carries a marker bucket -1 that meets every class of its group, so each
+    # document gets one row per class even when none of its buckets was seen.
     logs = [math.log(v) for v in smoothings]
-    deltas = dense.select(
+    nonzero = model.sums.select(
         GROUP, "bucket", "label",
         *[
-            F.coalesce(F.log(F.col("sum") + F.lit(float(v))) - F.lit(lg), F.lit(0.0)).alias(f"_d{i}")
+            (F.log(F.col("sum") + F.lit(float(v))) - F.lit(lg)).alias(f"_d{i}")
             for i, (v, lg) in enumerate(zip(smoothings, logs))
         ],
     )
+    marker_classes = params.select(
+        GROUP, F.lit(-1).alias("bucket"), "label", *[F.lit(0.0).alias(f"_d{i}") for i in range(count)]
+    )
+    deltas = nonzero.unionByName(marker_classes)
     # The marker row also carries the document's whole feature mass, unseen
-    # buckets included.
+    # buckets included.  Features are partitioned by document once; every
+    # later join is broadcast and every later aggregate groups by a superset
+    # of the document key, so no further shuffle happens before the argmax.
+    feats = feats.repartition(doc_col)
     markers = feats.groupBy(GROUP, doc_col).agg(F.sum("value").alias("_m")).select(
         GROUP, doc_col, F.lit(-1).alias("bucket"), F.lit(0.0).alias("value"), "_m"
     )
-    rows = feats.withColumn("_m", F.lit(0.0)).unionByName(markers)
+    rows = feats.withColumn("_m", F.lit(0.0)).unionByName(markers).repartition(doc_col)
     matched = join_checked(rows, deltas, [GROUP, "bucket"], "inner")
     per_class = matched.groupBy(GROUP, doc_col, "label").agg(
         F.sum("_m").alias("_mass"),
         *[F.sum(F.col("value") * F.col(f"_d{i}")).alias(f"_corr{i}") for i in range(count)],
     )
     per_class = join_checked(per_class, params, [GROUP, "label"], "inner")
-    scores = [
-        F.col(f"_prior{i}") + F.col("_mass") * F.col(f"_slope{i}") + F.col(f"_corr{i}") for i in range(count)
-    ]
-    decided = per_class.groupBy(GROUP, doc_col).agg(
+    aggregates = []
+    for i in range(count):
+        score = F.col(f"_prior{i}") + F.col("_mass") * F.col(f"_slope{i}") + F.col(f"_corr{i}")
+        key = _ranking_key(score, F.col("label"))
+        aggregates += [F.max(key).alias(f"_key{i}"), F.max_by(score, key).alias(f"_score{i}")]
+    decided = per_class.groupBy(GROUP, doc_col).agg(*aggregates)
+    names = _label_names(params)
+    decided = decided.select(
+        GROUP,
+        doc_col,
         *[
-            F.max(
-                F.struct(
-                    F.round(score, SCORE_DECIMALS).alias("r"),
-                    (-F.col("label")).alias("neg_label"),
-                    F.col("label").alias("label"),
-                    F.col("cuisine").alias("cuisine"),
-                    score.alias("score"),
-                )
+            F.struct(
+                _label_of(F.col(f"_key{i}")).alias("label"),
+                F.element_at(names, _label_of(F.col(f"_key{i}"))).alias("cuisine"),
+                F.col(f"_score{i}").alias("score"),
             ).alias(f"_best{i}")
-            for i, score in enumerate(scores)
-        ]
+            for i in range(count)
+        ],
     )
     scored = docs.join(decided, [GROUP, doc_col], "left")
     # A document without features scores the prior of each class: the winner
@@ -262,7 +312,8 @@ def _class_parameters(model: NaiveBayesModel, smoothings: list[float]) -> DataFr
         k = len(members)
         for r in members:
             priors = [math.log(float(r["weight"]) + s) - math.log(n + k * s) for s in smoothings]
-            slopes = [math.log(s) - math.log(float(r["total"]) + model.num_features * s) for s in smoothings]
+            width = model.width_of(group)
+            slopes = [math.log(s) - math.log(float(r["total"]) + width * s) for s in smoothings]
             rows.append((group, int(r["label"]), r["cuisine"], *priors, *slopes))
     count = len(smoothings)
     schema = ", ".join(
@@ -288,11 +339,9 @@ def _prior_winners(params: DataFrame, count: int) -> list[Column]:
             entries.extend([
                 F.lit(group),
                 F.struct(
-                    F.lit(float(round(r[f"_prior{i}"], SCORE_DECIMALS))).alias("r"),
-                    F.lit(-r["label"]).alias("neg_label"),
-                    F.lit(r["label"]).alias("label"),
+                    F.lit(int(r["label"])).alias("label"),
                     F.lit(r["cuisine"]).alias("cuisine"),
-                    F.lit(r[f"_prior{i}"]).alias("score"),
+                    F.lit(float(r[f"_prior{i}"])).alias("score"),
                 ),
             ])
         maps.append(F.create_map(*entries))

@@ -2,14 +2,17 @@
 
 Refitting the pipeline for every grid point and fold repeats the same work:
 the per-fold statistics of a width D do not depend on the smoothing, and the
-statistics of "every fold but g" are the totals minus fold g's share.  So for
-each width this computes, in one pass over the hashed training rows,
+statistics of "every fold but g" are the sums over the other folds.  So this
+computes, in one pass over the hashed training rows and for all widths at
+once (each token occurrence carries one bucket per width),
 
-* term-frequency sums per (fold, class, bucket) and document frequencies per
-  (fold, bucket),
-* from them, for each held-out fold g, the IDF and class sums of a model
-  trained on the other folds (IDF refitted per fold, as a pipeline refit does),
-* and scores every row of fold g under all smoothing values at once.
+* term-frequency sums per (width, fold, class, bucket) and document
+  frequencies per (width, fold, bucket),
+* from them, for each width and held-out fold g, the IDF and class sums of a
+  model trained on the other folds (IDF refitted per fold, as a pipeline refit
+  does) -- one model group per (width, fold),
+* and scores every row of fold g under every width and all smoothing values
+  in one scoring pass.
 
 Each grid point's score is the mean over folds of the support-weighted F1 of
 the held-out predictions, the same number a ``CrossValidator`` over the
@@ -18,8 +21,6 @@ pipeline reports for the same folds.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,56 +51,74 @@ def cross_validate(
     sizes = docs.groupBy("fold", "label", "cuisine").agg(F.count(F.lit(1)).alias("n"))
     sizes = spark.createDataFrame(sizes.collect(), sizes.schema)
     folds = list(range(num_folds))
-    held_out = F.explode(F.filter(F.array(*[F.lit(g) for g in folds]), lambda g: g != F.col("fold"))).alias(GROUP)
-    class_sizes = sizes.select(held_out, "label", "cuisine", "n").groupBy(GROUP, "label", "cuisine").agg(
-        F.sum("n").cast("double").alias("weight")
+    width_index = {i: w for i, w in enumerate(widths)}
+    # One model per (width, held-out fold): group = width index * folds + fold.
+    group_widths = {wi * num_folds + g: w for wi, w in width_index.items() for g in folds}
+    held_out = F.explode(F.filter(F.array(*[F.lit(g) for g in folds]), lambda g: g != F.col("fold"))).alias("_g")
+    all_widths = F.posexplode(F.array(*[F.lit(w) for w in widths])).alias("_wi", "_width")
+
+    def group_of(width_idx, fold):
+        return (width_idx * F.lit(num_folds) + fold).cast("int")
+
+    class_sizes = (
+        sizes.select(held_out, "label", "cuisine", "n")
+        .groupBy("_g", "label", "cuisine").agg(F.sum("n").cast("double").alias("weight"))
+        .select(all_widths, "_g", "label", "cuisine", "weight")
+        .select(group_of(F.col("_wi"), F.col("_g")).alias(GROUP), "label", "cuisine", "weight")
     )
     train_docs = class_sizes.groupBy(GROUP).agg(F.sum("weight").alias("_n"))
+
     doc_hashes = hashes.join(docs.select("_c0", "fold", "label"), "_c0", "inner")
-    results = []
-    for width in widths:
-        tf = doc_hashes.select("_c0", "fold", "label", bucket_of(F.col("hash"), width).alias("bucket"))
-        tf = tf.groupBy("_c0", "fold", "label", "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf"))
-        tf = materialize(tf, "fold_term_frequencies")
-        per_fold = tf.groupBy("fold", "label", "bucket").agg(F.sum("tf").alias("tf_sum"), F.count(F.lit(1)).alias("df"))
-        trained_on = per_fold.select(held_out, "label", "bucket", "tf_sum", "df")
-        tf_sums = trained_on.groupBy(GROUP, "label", "bucket").agg(F.sum("tf_sum").alias("tf_sum"))
-        doc_freq = trained_on.groupBy(GROUP, "bucket").agg(F.sum("df").alias("df"))
-        idf = join_checked(doc_freq, train_docs, GROUP, "inner").select(
-            GROUP, "bucket", F.log((F.col("_n") + 1.0) / (F.col("df") + 1.0)).alias("idf")
-        )
-        idf = materialize(idf, "fold_idf")
-        sums = tf_sums.join(idf, [GROUP, "bucket"], "inner").select(
-            GROUP, "label", "bucket", (F.col("tf_sum") * F.col("idf")).alias("sum")
-        ).where(F.col("sum") != 0)
-        sums = materialize(sums, "fold_sums")
-        totals = sums.groupBy(GROUP, "label").agg(F.sum("sum").alias("total"))
-        classes = class_sizes.join(totals, [GROUP, "label"], "left").select(
-            GROUP, "label", "cuisine", "weight", F.coalesce(F.col("total"), F.lit(0.0)).alias("total")
-        )
-        classes = spark.createDataFrame(classes.collect(), classes.schema)
-        model = naive_bayes.NaiveBayesModel(classes, sums, width, smoothings[0])
-        held = tf.withColumnRenamed("fold", GROUP)
-        unseen = join_checked(held.select(GROUP, "_c0", "bucket", "tf"), train_docs, GROUP, "inner")
-        values = unseen.join(idf, [GROUP, "bucket"], "left").select(
-            GROUP, "_c0", "bucket",
-            (F.col("tf") * F.coalesce(F.col("idf"), F.log(F.col("_n") + 1.0))).alias("value"),
-        )
-        held_docs = docs.select(F.col("fold").alias(GROUP), "_c0", "cuisine")
-        scored = naive_bayes.predict_many(model, held_docs, values, smoothings)
-        pairs = scored.select(GROUP, "cuisine", F.posexplode("_predictions").alias("i", "p"))
-        counts = pairs.groupBy(GROUP, "i", F.col("cuisine").alias("actual"), F.col("p.cuisine").alias("predicted")).agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        per_fold_f1 = metrics.grouped_weighted_f1(counts, [GROUP, "i"])
-        mean = per_fold_f1.groupBy("i").agg(F.avg("weighted_f1").alias("mean_weighted_f1"))
-        smoothing_of = F.element_at(F.array(*[F.lit(float(s)) for s in smoothings]), F.col("i") + 1)
-        results.append(
-            mean.select(F.lit(width).cast("int").alias("num_features"), smoothing_of.alias("smoothing"), "mean_weighted_f1")
-        )
-    grid = results[0]
-    for r in results[1:]:
-        grid = grid.unionByName(r)
+    bucketed = doc_hashes.select("_c0", "fold", "label", "hash", all_widths).select(
+        "_c0", "fold", "label", "_wi", bucket_of(F.col("hash"), F.col("_width")).alias("bucket")
+    )
+    tf = bucketed.groupBy("_c0", "fold", "label", "_wi", "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf"))
+    tf = materialize(tf, "fold_term_frequencies")
+    per_fold = tf.groupBy("_wi", "fold", "label", "bucket").agg(
+        F.sum("tf").alias("tf_sum"), F.count(F.lit(1)).alias("df")
+    )
+    trained_on = per_fold.select("_wi", held_out, "label", "bucket", "tf_sum", "df").select(
+        group_of(F.col("_wi"), F.col("_g")).alias(GROUP), "label", "bucket", "tf_sum", "df"
+    )
+    tf_sums = trained_on.groupBy(GROUP, "label", "bucket").agg(F.sum("tf_sum").alias("tf_sum"))
+    doc_freq = trained_on.groupBy(GROUP, "bucket").agg(F.sum("df").alias("df"))
+    idf = join_checked(doc_freq, train_docs, GROUP, "inner").select(
+        GROUP, "bucket", F.log((F.col("_n") + 1.0) / (F.col("df") + 1.0)).alias("idf")
+    )
+    idf = materialize(idf, "fold_idf")
+    sums = tf_sums.join(idf, [GROUP, "bucket"], "inner").select(
+        GROUP, "label", "bucket", (F.col("tf_sum") * F.col("idf")).alias("sum")
+    ).where(F.col("sum") != 0)
+    sums = materialize(sums, "fold_sums")
+    totals = sums.groupBy(GROUP, "label").agg(F.sum("sum").alias("total"))
+    classes = class_sizes.join(totals, [GROUP, "label"], "left").select(
+        GROUP, "label", "cuisine", "weight", F.coalesce(F.col("total"), F.lit(0.0)).alias("total")
+    )
+    classes = spark.createDataFrame(classes.collect(), classes.schema)
+    model = naive_bayes.NaiveBayesModel(classes, sums, max(widths), smoothings[0], group_widths)
+
+    held = tf.select(group_of(F.col("_wi"), F.col("fold")).alias(GROUP), "_c0", "bucket", "tf")
+    with_n = join_checked(held, train_docs, GROUP, "inner")
+    values = with_n.join(idf, [GROUP, "bucket"], "left").select(
+        GROUP, "_c0", "bucket",
+        (F.col("tf") * F.coalesce(F.col("idf"), F.log(F.col("_n") + 1.0))).alias("value"),
+    )
+    held_docs = docs.select("_c0", "cuisine", "fold", F.posexplode(F.array(*[F.lit(w) for w in widths])).alias("_wi", "_width"))
+    held_docs = held_docs.select(group_of(F.col("_wi"), F.col("fold")).alias(GROUP), "_c0", "cuisine")
+    scored = naive_bayes.predict_many(model, held_docs, values, smoothings)
+    pairs = scored.select(GROUP, "cuisine", F.posexplode("_predictions").alias("i", "p"))
+    counts = pairs.groupBy(GROUP, "i", F.col("cuisine").alias("actual"), F.col("p.cuisine").alias("predicted")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_fold_f1 = metrics.grouped_weighted_f1(counts, [GROUP, "i"])
+    width_of_group = F.element_at(
+        F.create_map(*[x for g, w in sorted(group_widths.items()) for x in (F.lit(g), F.lit(w))]), F.col(GROUP)
+    )
+    mean = per_fold_f1.groupBy(width_of_group.alias("num_features"), "i").agg(
+        F.avg("weighted_f1").alias("mean_weighted_f1")
+    )
+    smoothing_of = F.element_at(F.array(*[F.lit(float(v)) for v in smoothings]), F.col("i") + 1)
+    grid = mean.select(F.col("num_features").cast("int"), smoothing_of.alias("smoothing"), "mean_weighted_f1")
     grid = spark.createDataFrame(grid.collect(), grid.schema)
     best = Window.orderBy(F.desc("mean_weighted_f1"), F.asc("num_features"), F.asc("smoothing"))
     return grid.withColumn("is_best", F.row_number().over(best) == 1)
