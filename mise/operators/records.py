@@ -14,11 +14,15 @@ from mise.functions.lists import content_key, list_status, parse_item_list
 
 
 def with_tokens(df: DataFrame, text_col: str = "ingredients") -> DataFrame:
-    """Add ``tokens``, ``malformed`` and ``status`` parsed from ``text_col``."""
-    parsed = df.withColumn("_parsed", parse_item_list(F.col(text_col)))
-    parsed = parsed.withColumns(
-        {"tokens": F.col("_parsed.tokens"), "malformed": F.col("_parsed.malformed")}
-    ).drop("_parsed")
+    """Add ``tokens``, ``malformed`` and ``status`` parsed from ``text_col``.
+
+    The parse runs inside a generator (``inline`` of a one-element array).
+    Catalyst substitutes a projected expression into every filter and
+    projection above it that reads its outputs, which would repeat the regular
+    expression work once per use; a generator's output is a fresh attribute,
+    so the parse runs exactly once per row.
+    """
+    parsed = df.select("*", F.inline(F.array(parse_item_list(F.col(text_col)))))
     return parsed.withColumn("status", list_status(F.col(text_col), F.col("tokens"), F.col("malformed")))
 
 

@@ -47,8 +47,9 @@ class Corpus:
 
 
 def build_corpus(spark: SparkSession, tables_dir: str, *others: DataFrame) -> Corpus:
-    """Parse the export and hash every distinct token of it and of ``others``."""
-    parsed = with_tokens(read_recipes(spark, tables_dir))
+    """Parse the export once, store it, and hash every distinct token of it and of ``others``."""
+    parsed = with_tokens(read_recipes(spark, tables_dir)).select("_c0", "id", "cuisine", "tokens", "malformed", "status")
+    parsed = materialize(parsed, "parsed_recipes")
     dictionary = materialize(features.term_dictionary(parsed, *others), "term_dictionary")
     vocabulary = dictionary.where(F.col("primary")).count()
     return Corpus(parsed, dictionary, vocabulary)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     LongType,
@@ -80,12 +81,26 @@ def _same_shape(actual: StructType, declared: StructType) -> bool:
     return True
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one file with one row group is read by a single task,
+    and every per-row step after it (parsing above all) would run on one
+    core.  Large tables span many files and row groups and pass through
+    unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table with ``schema``; fail when the stored columns differ."""
     stored = spark.read.parquet(path).schema
     if not _same_shape(stored, schema):
         raise SchemaMismatch(f"{path}: stored schema {stored.simpleString()} is not {schema.simpleString()}")
-    return spark.read.schema(schema).parquet(path)
+    return spread(spark.read.schema(schema).parquet(path))
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -112,6 +127,11 @@ def read_blocked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "blocked_lists"), BLOCKED_SCHEMA)
 
 
+# What the CSV reader yields for a quoted empty field before it is turned back
+# into an empty string; no real value contains these control characters.
+_QUOTED_EMPTY = "\u0000\u0001empty\u0001\u0000"
+
+
 def read_recipe_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load a labelled CSV export whose first header is empty.
 
@@ -121,7 +141,7 @@ def read_recipe_csv(spark: SparkSession, path: str) -> DataFrame:
     becomes ``_c0``.  Values are kept exactly: no trimming, and backslashes are
     ordinary characters.
     """
-    return (
+    raw = (
         spark.read.schema(RECIPES_SCHEMA)
         .option("header", "true")
         .option("enforceSchema", "true")
@@ -133,9 +153,17 @@ def read_recipe_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _QUOTED_EMPTY)
         .csv(path)
     )
+    # The reader compares every field with the null marker, so a quoted empty
+    # field must come through as a marker of its own to stay an empty string.
+    strings = {
+        f.name: F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name))
+        for f in RECIPES_SCHEMA.fields
+        if isinstance(f.dataType, StringType)
+    }
+    return raw.withColumns(strings)
 
 
 def write_recipe_csv(df: DataFrame, path: str) -> None:
