@@ -10,9 +10,10 @@ Shared conventions:
 * the model is hashed TF-IDF multinomial Naive Bayes (``operators.naive_bayes``)
   with IDF learned on the training rows.
 
-Intermediate tables that later stages reuse (the term dictionary, the hashed
-training occurrences) are checkpointed to the session's checkpoint folder,
-which cuts their lineage and survives the loss of an executor.
+Intermediate tables that later stages reuse (the parsed export, the term
+dictionary, the training rows, IDF and model sums) are written to the shared
+checkpoint folder and read back, which cuts their lineage and survives the
+loss of an executor.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from mise.functions.hashing import bucket_of
 from mise.operators import clean, features, metrics, naive_bayes, split
 from mise.operators.joins import join_checked
 from mise.operators.profile import label_dictionary
-from mise.operators.records import parsed_records, with_tokens
+from mise.operators.records import with_tokens
 from mise.session import materialize, new_run_dir
 from mise.sources.recipes import read_blocked, read_recipes, read_unlabelled, read_uploads
 
