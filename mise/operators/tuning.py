@@ -110,6 +110,8 @@ def cross_validate(
     counts = pairs.groupBy(GROUP, "i", F.col("cuisine").alias("actual"), F.col("p.cuisine").alias("predicted")).agg(
         F.count(F.lit(1)).alias("n")
     )
+    # Small, and read twice by the F1 computation: stored so scoring runs once.
+    counts = materialize(counts, "fold_confusion_counts")
     per_fold_f1 = metrics.grouped_weighted_f1(counts, [GROUP, "i"])
     width_of_group = F.element_at(
         F.create_map(*[x for g, w in sorted(group_widths.items()) for x in (F.lit(g), F.lit(w))]), F.col(GROUP)

@@ -365,7 +365,9 @@ def smoothing_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).select(F.lit(side).alias("side"), "i", F.col("cuisine").alias("actual"), F.col("p.cuisine").alias("predicted"))
         rows.append(exploded)
     pairs = rows[0].unionByName(rows[1])
-    counts = pairs.groupBy("side", "i", "actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    # The confusion counts are tiny and read twice by the F1 computation;
+    # storing them keeps the scoring from running twice.
+    counts = materialize(pairs.groupBy("side", "i", "actual", "predicted").agg(F.count(F.lit(1)).alias("n")), "counts")
     f1 = metrics.grouped_f1(counts, ["side", "i"])
     macro = f1.groupBy("side", "i").agg(F.avg("f1").alias("macro_f1"))
     wide = macro.groupBy("i").pivot("side", ["train", "test"]).agg(F.first("macro_f1"))
