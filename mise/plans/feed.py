@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mise.operators import approx, uploads
@@ -34,6 +34,32 @@ def late_upload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.late_upload_report(read_uploads(spark, tables_dir))
 
 
+def cuisine_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cuisine's share of distinct uploads per event month, next to its share of the export.
+
+    ``month`` is the first day of the UTC event month; shares are percentages of
+    the rows with a non-null cuisine (uploads of the month, or the export).
+    ``drift`` is the upload share minus the export share, in points.  A cuisine
+    absent from the export has export share 0.
+    """
+    distinct = uploads.dedupe_redeliveries(read_uploads(spark, tables_dir)).where(F.col("cuisine").isNotNull())
+    monthly = distinct.groupBy(F.trunc(F.to_date("event_time"), "month").alias("month"), "cuisine").agg(
+        F.count(F.lit(1)).alias("uploads")
+    )
+    in_month = Window.partitionBy("month")
+    monthly = monthly.withColumn("upload_share", F.lit(100.0) * F.col("uploads") / F.sum("uploads").over(in_month))
+    export = read_recipes(spark, tables_dir).where(F.col("cuisine").isNotNull()).groupBy("cuisine").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    export = export.select("cuisine", (F.lit(100.0) * F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("export_share"))
+    joined = monthly.join(F.broadcast(export), "cuisine", "left")
+    share = F.coalesce(F.col("export_share"), F.lit(0.0))
+    return joined.select(
+        "month", "cuisine", "uploads", "upload_share", share.alias("export_share"),
+        (F.col("upload_share") - share).alias("drift"),
+    )
+
+
 def ingest_export(recipes: DataFrame, folder: str) -> DataFrame:
     """Parse the export, write the records and quarantine tables and the status counts.
 
@@ -113,3 +139,18 @@ FROM w GROUP BY 1
 """
 
 INGEST_RECIPE_EXPORT_SQL = f"SELECT _c0, id, cuisine, tokens, status FROM {PARSED_RECIPES}"
+
+CUISINE_DRIFT_BY_MONTH_SQL = """
+WITH monthly AS (
+  SELECT date_trunc('month', CAST(event_time AS DATE)) AS month, cuisine, count(*) AS uploads
+  FROM (SELECT DISTINCT * FROM recipe_uploads) WHERE cuisine IS NOT NULL GROUP BY 1, 2
+), shares AS (
+  SELECT *, 100.0 * uploads / sum(uploads) OVER (PARTITION BY month) AS upload_share FROM monthly
+), export AS (
+  SELECT cuisine, 100.0 * count(*) / sum(count(*)) OVER () AS export_share
+  FROM recipes WHERE cuisine IS NOT NULL GROUP BY cuisine
+)
+SELECT CAST(s.month AS DATE) AS month, s.cuisine, s.uploads, s.upload_share,
+       coalesce(e.export_share, 0.0) AS export_share, s.upload_share - coalesce(e.export_share, 0.0) AS drift
+FROM shares s LEFT JOIN export e ON s.cuisine = e.cuisine
+"""
