@@ -22,7 +22,10 @@ from mise.operators.joins import join_checked
 SEED = 42
 TEST_FRACTION = 0.2
 NUM_FOLDS = 5
-RANGE_BITS = 12
+# Hash-range slices per class: a class of n rows is ranked in windows of about
+# n / 2^20 rows, and the slice histogram has at most min(rows, classes x 2^20)
+# rows (one per non-empty slice).
+RANGE_BITS = 20
 _MAX_LONG = (1 << 63) - 1
 
 
