@@ -10,14 +10,22 @@ the vocabulary, not with the number of token occurrences.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
 HASHING_SEED = 42
 
+# Ship this module's functions with the tasks instead of importing them on the
+# workers, so the hash UDF runs wherever numpy and pandas are installed, even
+# when this package is not.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _C1 = np.uint32(0xCC9E2D51)
 _C2 = np.uint32(0x1B873593)
 
