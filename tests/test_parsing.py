@@ -9,7 +9,7 @@ from mise.functions.lists import content_key, letter_words, parse_item_list
 from mise.sources.recipes import read_recipes, read_unlabelled, read_uploads
 
 
-def reference_parse(text):
+def literal_eval_parse(text):
     """Brute-force parse with the scripting language's own literal evaluator."""
     if text is None:
         return [], False
@@ -54,7 +54,7 @@ def test_fixture_cases(spark):
     for (text, tokens, malformed), (t, m) in zip(CASES, got):
         assert (t, m) == (tokens, malformed), text
         if text is not None:
-            assert (tokens, malformed) == reference_parse(text), text
+            assert (tokens, malformed) == literal_eval_parse(text), text
 
 
 @pytest.mark.parametrize("reader", [read_recipes, read_unlabelled, read_uploads])
@@ -64,7 +64,7 @@ def test_matches_literal_evaluator_on_every_row(spark, small_tables, odd_tables,
         texts = [r.ingredients for r in df.collect()]
         got = _parse(spark, texts)
         for text, result in zip(texts, got):
-            assert result == reference_parse(text), text
+            assert result == literal_eval_parse(text), text
 
 
 def test_case_does_not_matter(spark):
