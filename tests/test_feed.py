@@ -19,6 +19,7 @@ def _feed(spark, rows):
 
 
 def _upload(uid, rid, cuisine, event_hours, delay_hours=0.0):
+    """A made-up upload row for the tests."""
     event = T0 + dt.timedelta(hours=event_hours)
     return (uid, rid, cuisine, f"['{cuisine}']" if cuisine else None, event, event + dt.timedelta(hours=delay_hours))
 

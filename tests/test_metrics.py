@@ -4,6 +4,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from mise.operators import metrics
 
+# Made-up (actual, predicted) pairs for the test.
 PAIRS = [("0", "0"), ("0", "2"), ("1", "1"), ("1", "0"), ("1", "1")]
 
 

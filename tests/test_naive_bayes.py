@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mise.operators import features, naive_bayes
 from mise.operators.profile import label_dictionary
 
+# Made-up recipes and a one-bucket-per-token layout for the test.
 BUCKET = {"basil": 0, "miso": 1, "pasta": 2, "salt": 3}
 TRAIN = [
     (1, "north", ["basil", "pasta"]),

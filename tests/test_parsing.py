@@ -28,6 +28,7 @@ def _parse(spark, texts):
     return [(r.p.tokens, r.p.malformed) for r in rows]
 
 
+# Made-up list texts for the test; several are deliberately malformed.
 CASES = [
     ("['Sea Salt', \"baker's yeast\", '']", ["sea salt", "baker's yeast"], False),
     ("['a, b']", ["a, b"], False),

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from mise.operators import clean, profile
 
+# Made-up recipes for the test.
 PROFILE_ROWS = [
     (1, "north", ["basil", "pasta"]),
     (2, "north", ["basil", "salt"]),

@@ -9,6 +9,7 @@ from mise.operators import split
 
 
 def _records(spark, n_per_class):
+    """Made-up records for the tests: n rows per class, two rows per id."""
     rows = []
     c0 = 0
     for cls, n in n_per_class.items():
