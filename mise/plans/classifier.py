@@ -354,17 +354,16 @@ def smoothing_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = prepared.corpus
     trained = train(spark, prepared.train, corpus.dictionary, corpus.vocabulary)
     values = list(GRID_SMOOTHING)
-    rows = []
-    for side, docs in (("train", prepared.train), ("test", prepared.test)):
-        docs = docs.select("_c0", "cuisine", "tokens")
-        scored = naive_bayes.predict_many(
-            trained.model, docs, trained.featurize(docs, corpus.dictionary), values
-        )
-        exploded = scored.select(
-            "cuisine", F.posexplode("_predictions").alias("i", "p")
-        ).select(F.lit(side).alias("side"), "i", F.col("cuisine").alias("actual"), F.col("p.cuisine").alias("predicted"))
-        rows.append(exploded)
-    pairs = rows[0].unionByName(rows[1])
+    # The two sides are disjoint, so one scoring pass covers both.
+    docs = prepared.train.select("_c0", "cuisine", "tokens", F.lit("train").alias("side")).unionByName(
+        prepared.test.select("_c0", "cuisine", "tokens", F.lit("test").alias("side"))
+    )
+    scored = naive_bayes.predict_many(
+        trained.model, docs.select("_c0", "cuisine", "side"), trained.featurize(docs, corpus.dictionary), values
+    )
+    pairs = scored.select(
+        "side", F.col("cuisine").alias("actual"), F.posexplode("_predictions").alias("i", "p")
+    ).select("side", "i", "actual", F.col("p.cuisine").alias("predicted"))
     # The confusion counts are tiny and read twice by the F1 computation;
     # storing them keeps the scoring from running twice.
     counts = materialize(pairs.groupBy("side", "i", "actual", "predicted").agg(F.count(F.lit(1)).alias("n")), "counts")

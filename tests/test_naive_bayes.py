@@ -111,3 +111,12 @@ def test_agrees_with_mllib_pipeline(spark, small_tables):
     assert agree == len(mine)
     diffs = sorted((abs(mine[k][1] - theirs[k][1]), k, mine[k], theirs[k]) for k in mine)
     assert diffs[-1][0] < 1e-6, diffs[-3:]
+
+
+def test_smoothing_curve_agrees_with_untuned_evaluation(spark, small_tables):
+    from mise.plans import classifier
+
+    curve = {r.smoothing: r for r in classifier.smoothing_curve(spark, small_tables).collect()}
+    assert sorted(curve) == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]
+    untuned = classifier.fit_and_evaluate_untuned(spark, small_tables).first()
+    assert abs(curve[2.0].test_macro_f1 - untuned.macro_f1) < 1e-12
