@@ -109,11 +109,15 @@ def benchmark_matches(
     starts = join_checked(hashed, _anchors(items), "hash").select("doc", "text_key", (F.col("pos") - F.col("at")).alias("start"), "n_words")
     starts = materialize(starts.where("start >= 0").distinct(), "benchmark-windows")
 
-    same = keyed.doc.eqNullSafe(starts.doc) & (keyed.text_key == starts.text_key)
-    cut = keyed.join(starts, same).where(F.size("words") >= F.col("start") + F.col("n_words"))
-    windows = cut.select(
+    # Only the documents with windows are split into words again.
+    texts = docs.select(F.col(f"`{id_col}`").alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    same = texts.doc.eqNullSafe(starts.doc) & (texts.text_key == starts.text_key)
+    cut = texts.join(starts, same).select(
         starts.doc, starts.text_key, "start", "n_words",
-        shingle_hashes(F.slice("words", F.col("start") + 1, F.col("n_words")), SHINGLE_WORDS).alias("shingles"),
+        F.slice(words_of(F.col("text")), F.col("start") + 1, F.col("n_words")).alias("words"),
+    )
+    windows = materialize(cut.distinct(), "window-words").where(F.size("words") == F.col("n_words")).select(
+        "doc", "text_key", "start", "n_words", shingle_hashes(F.col("words"), SHINGLE_WORDS).alias("shingles")
     ).distinct()
     windows = windows.withColumn("print", fingerprint_of(F.col("shingles")))
 
