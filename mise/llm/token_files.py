@@ -15,6 +15,7 @@ import re
 import sys
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ END_ID = 2
 # Sequences in a record batch.
 BATCH = 64
 _CACHED_PIECES = 600_000
+# Characters in a file, about, where there is enough text to keep all cores busy.
+FILE_CHARS = 1 << 26
 _INDEX = "doc bigint, file string, shard int, file_start bigint, n_tokens bigint"
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,13 +40,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class Encoder:
     """Encodes whole texts with a byte-level BPE tokenizer, remembering words it has seen.
 
-    Such a tokenizer splits a text before every space but those inside a longer
-    run of white space, and it splits a word from the punctuation after it.
-    Without such runs, a text's ids are those of its pieces between spaces,
-    most of which recur.  Other texts go to the tokenizer whole.
+    Where white space never comes twice in a row, such a tokenizer splits a text
+    before every space, on both sides of a line break, and between a word and
+    the punctuation after it.  The ids are then those of the pieces, most of
+    which recur.  Texts with longer white space go to the tokenizer whole.
     """
 
-    _LONG_RUN = re.compile(r"\s \s")
+    _LONG_SPACE = re.compile(r"\s\s")
     _PUNCTUATION = ".,;:!?"
 
     def __init__(self, tokenizer: str) -> None:
@@ -59,7 +62,7 @@ class Encoder:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.letters = {b: chr(256 + i) for i, b in enumerate(others)}
-        self.after_space: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
@@ -71,23 +74,24 @@ class Encoder:
         return self.marks[marks]
 
     def _piece(self, piece: str) -> bytes:
-        """The ids of a space and ``piece``."""
-        word = piece.rstrip(self._PUNCTUATION)
+        """The ids of a space and ``piece``, or of ``piece`` alone if it begins with a line break."""
+        line = piece[:1] == "\n"
+        text = piece.rstrip(self._PUNCTUATION)
+        word = text[line:]
         if not word.isalpha():
-            return self._whole(" " + piece)
-        if word != piece:
-            if word not in self.after_space:
-                self.after_space[word] = self._piece(word)
-            return self.after_space[word] + self._marks(piece[len(word) :])
-        written = self.letters[32] + (word if word.isascii() else word.encode().decode("latin-1").translate(self.letters))
-        return np.array([t.id for t in self.tokenizer.model.tokenize(written)], self.dtype).tobytes()
+            return self._whole(piece if line else " " + piece)
+        if text not in self.known:
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            found = self.tokenizer.model.tokenize(written if line else self.letters[32] + written)
+            self.known[text] = self._marks("\n") * line + array(self.dtype.char, [t.id for t in found]).tobytes()
+        return self.known[text] + self._marks(piece[len(text) :]) if text != piece else self.known[text]
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as the bytes of little-endian numbers of ``dtype``."""
-        if self._LONG_RUN.search(text):
+        if self._LONG_SPACE.search(text):
             return self._whole(text)
-        first, *pieces = text.split(" ")
-        known = self.after_space
+        first, *pieces = text.replace("\n", " \n").split(" ")
+        known = self.known
         try:
             return self._whole(first) + b"".join(map(known.__getitem__, pieces))
         except KeyError:
@@ -177,7 +181,8 @@ def write_token_files(docs: DataFrame, id_col: str, text_col: str, tokenizer_fil
             writer.close()
 
     rows = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc"), F.col(f"`{text_col}`").alias("text"))
-    shards = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    shards = max(spark.sparkContext.defaultParallelism, chars // FILE_CHARS)
     order = [F.col("doc"), F.xxhash64("text")]
     sorted_rows = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     sorted_rows.mapInArrow(of_partition, _INDEX).write.parquet(f"{out_dir}/index")
