@@ -27,7 +27,7 @@ DIGITS = 4
 # Phrases count from this level on; they span about 3 ** LEVEL characters.
 LEVEL = 2
 # Code points parsed together.  A longer text is parsed alone.
-_AT_ONCE = 1 << 20
+_AT_ONCE = 1 << 18
 _COIN_TOSSES = 3
 # Bits of a name kept beside the text's number (20 bits) and the place (6 bits).
 _NAME_BITS = 38
