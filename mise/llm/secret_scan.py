@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mise.operators.joins import join_checked
 from mise.session import path_exists
 
 _SPANS = "array<struct<start:int,kind:string,end:int>>"
@@ -123,7 +124,7 @@ def secrets_by_path(versions: DataFrame, path_col: str, text_col: str, ledger_di
     """
     ledger = scan_new_blobs(versions, text_col, ledger_dir).where(F.size("spans") > 0).select("blob", "spans")
     paths = versions.select(F.col(f"`{path_col}`").alias("path"), blob_id(F.col(f"`{text_col}`")).alias("blob"))
-    return paths.join(ledger, "blob", "left").select("path", "blob", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
+    return join_checked(paths, ledger, "blob", "left").select("path", "blob", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
 def _is(kind: str):
