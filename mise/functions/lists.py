@@ -37,13 +37,16 @@ ITEM_PATTERN = (
     + r'|"(?:[^"\\\r\n]++|' + _ESCAPE + r')*+"'
 )
 
-# What is left of a well-formed list once every item is replaced by Q and all
-# white space is removed.
-_SKELETON_PATTERN = r"^\[(?:Q(?:,Q)*,?)?\]$"
-
-# Pieces of an item body: one escape sequence, or a run without backslashes.
+# What is left of a well-formed list once every item is replaced by an empty one
+# and all white space is removed.  An empty item cannot be left over from the
+# text itself, because it would have been an item.
+_SKELETON_PATTERN = r"^\[(?:''(?:,'')*,?)?\]$"
+
+# Pieces of an item body: one escape sequence, two that form one character beyond
+# U+FFFF, or a run without backslashes.
+_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 _PIECE_PATTERN = (
-    r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|N\{[^}]*\}|[0-7]{1,3}|[\s\S])"
+    _PAIR + r"|\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|N\{[^}]*\}|[0-7]{1,3}|[\s\S])"
     r"|[^\\]++"
 )
 
@@ -70,7 +73,11 @@ def _hex4(value: Column) -> Column:
 
 
 def codepoint_to_string(code: Column) -> Column:
-    """The one-character string of a Unicode code point (a BIGINT column)."""
+    """The one-character string of a Unicode code point (a BIGINT column).
+
+    Half of a surrogate pair and numbers above 10FFFF stand for no character and give U+FFFD.
+    """
+    code = F.when(code.between(0xD800, 0xDFFF) | (code > 0x10FFFF), F.lit(0xFFFD)).otherwise(code)
     bmp = F.decode(F.unhex(_hex4(code)), "UTF-16BE")
     offset = code - F.lit(0x10000)
     high = F.lit(0xD800) + F.shiftright(offset, 10)
@@ -83,7 +90,10 @@ def _decode_piece(piece: Column) -> Column:
     kind = F.substring(piece, 2, 1)
     numeric = F.conv(F.substring(piece, 3, 8), 16, 10).cast("bigint")
     octal = F.conv(F.substring(piece, 2, 3), 8, 10).cast("bigint")
+    high, low = (F.conv(F.substring(piece, at, 4), 16, 10).cast("bigint") for at in (3, 9))
+    paired = (high - 0xD800) * 0x400 + (low - 0xDC00) + 0x10000
     decoded = F.when(F.substring(piece, 1, 1) != F.lit("\\"), piece)
+    decoded = decoded.when(F.length(piece) == 12, codepoint_to_string(paired))
     decoded = decoded.when(kind.isin("x", "u", "U"), codepoint_to_string(numeric))
     decoded = decoded.when(kind.rlike("^[0-7]$"), codepoint_to_string(octal))
     for letter, text in _SIMPLE_ESCAPES.items():
@@ -99,7 +109,7 @@ def decode_escapes(body: Column) -> Column:
 
 def is_well_formed_list(text: Column) -> Column:
     """True when ``text`` is a complete list literal of quoted strings; null for null."""
-    skeleton = F.regexp_replace(F.regexp_replace(text, ITEM_PATTERN, "Q"), r"\s+", "")
+    skeleton = F.regexp_replace(F.regexp_replace(text, ITEM_PATTERN, "''"), r"\s+", "")
     return skeleton.rlike(_SKELETON_PATTERN)
 
 
@@ -154,7 +164,7 @@ def content_key(tokens: Column) -> Column:
 
 # --- the same parse in DuckDB SQL, used as an independent oracle in tests ---------------
 
-_SQL_PIECE_PATTERN = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[\s\S])|[^\\]+"
+_SQL_PIECE_PATTERN = _PAIR + r"|\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[\s\S])|[^\\]+"
 _SQL_ESCAPE = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|N\{[^}\r\n]+\}|[^xuUN])"
 _SQL_ITEM_PATTERN = r"'(?:[^'\\\r\n]|" + _SQL_ESCAPE + r")*'|" + r'"(?:[^"\\\r\n]|' + _SQL_ESCAPE + r')*"'
 
@@ -172,7 +182,9 @@ def _sql_decode(body: str) -> str:
     return f"""CASE WHEN contains({body}, chr(92)) THEN array_to_string(list_transform(
       regexp_extract_all({body}, {_sql_text(_SQL_PIECE_PATTERN)}), lambda p: CASE
       WHEN p[1] <> chr(92) THEN p
-      WHEN p[2] IN ('x', 'u', 'U') THEN chr(('0x' || p[3:])::INTEGER)
+      WHEN length(p) = 12 THEN chr((('0x' || p[3:6])::INTEGER - 55296) * 1024 + ('0x' || p[9:12])::INTEGER - 56320 + 65536)
+      WHEN p[2] IN ('x', 'u', 'U') THEN CASE WHEN ('0x' || p[3:])::BIGINT BETWEEN 55296 AND 57343 OR ('0x' || p[3:])::BIGINT > 1114111
+        THEN chr(65533) ELSE chr(('0x' || p[3:])::INTEGER) END
 {simple}
       ELSE p END), '') ELSE {body} END"""
 
@@ -181,8 +193,8 @@ def parsed_table_sql(table: str, columns: str) -> str:
     """DuckDB SQL for ``columns`` of ``table`` plus ``tokens``, ``malformed`` and ``status``."""
     item = _sql_text(_SQL_ITEM_PATTERN)
     well_formed = (
-        f"regexp_full_match(regexp_replace(regexp_replace(ingredients, {item}, 'Q', 'g'), '\\s+', '', 'g'), "
-        f"'\\[(Q(,Q)*,?)?\\]')"
+        f"regexp_full_match(regexp_replace(regexp_replace(ingredients, {item}, '''''', 'g'), '\\s+', '', 'g'), "
+        f"'\\[((,)*,?)?\\]')"
     )
     body = "x[2:length(x) - 1]"
     tokens = (

@@ -89,3 +89,13 @@ def test_content_key_laws(spark):
     assert keys[1] == keys[2] == ["x", "y"]
     assert keys[3] != keys[1]
     assert keys[4] != keys[1]
+
+
+def test_escapes_for_no_character_and_bare_letters(spark):
+    # Made-up list texts: a pair of escapes for one emoji, halves of one, a number beyond Unicode, a bare item.
+    texts = [r"['a\ud83d\ude00']", r"['a\ud83d', 'b\ude00c']", r"['\U00110000']", "['salt', Q]", "[Q]", "['', 'x',]"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    found = frame.select("i", parse_item_list(F.col("text")).alias("p")).orderBy("i").collect()
+    expected = [["a\U0001f600"], ["a\ufffd", "b\ufffdc"], ["\ufffd"], [], [], ["x"]]
+    assert [r.p.tokens for r in found] == expected
+    assert [r.p.malformed for r in found] == [False, False, False, True, True, False]
