@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mise.functions.days import utc_day
 from mise.session import materialize
 
 MERGED_COLUMNS = ["id", "cuisine", "ingredients", "source", "upload_id", "event_time"]
@@ -84,7 +85,7 @@ def late_upload_report(uploads: DataFrame) -> DataFrame:
     with_delay = distinct.withColumn("delay_seconds", delay / F.lit(1_000_000.0))
     prior = earlier_maximum(with_delay, "upload_id", "event_time")
     flagged = prior.withColumn("out_of_order", F.coalesce(F.col("event_time") < F.col("_earlier_max"), F.lit(False)))
-    return flagged.groupBy(F.to_date("arrival_time").alias("day")).agg(
+    return flagged.groupBy(utc_day("arrival_time").alias("day")).agg(
         F.count(F.lit(1)).alias("uploads"),
         F.count_if(F.col("delay_seconds") > LATE_SECONDS).alias("late"),
         F.max("delay_seconds").alias("max_delay_seconds"),

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mise.functions.days import utc_day
 from mise.operators import approx, uploads
 from mise.operators.records import labelled_records, with_tokens
 from mise.plans.profiling import PARSED_RECIPES
@@ -43,7 +44,7 @@ def cuisine_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     absent from the export has export share 0.
     """
     distinct = uploads.dedupe_redeliveries(read_uploads(spark, tables_dir)).where(F.col("cuisine").isNotNull())
-    monthly = distinct.groupBy(F.trunc(F.to_date("event_time"), "month").alias("month"), "cuisine").agg(
+    monthly = distinct.groupBy(F.trunc(utc_day("event_time"), "month").alias("month"), "cuisine").agg(
         F.count(F.lit(1)).alias("uploads")
     )
     in_month = Window.partitionBy("month")

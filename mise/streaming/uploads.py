@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mise.functions.days import utc_day
 from mise.operators import uploads as upload_ops
 from mise.operators.records import explode_tokens, with_tokens
 from mise.session import list_dir, path_exists
@@ -154,7 +155,7 @@ def cuisine_counts_by_day_stream(stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("uploads"),
         F.count_if(delay > LATE_SECONDS * 1_000_000).alias("late"),
     )
-    return counted.select(F.to_date(F.col("w.start")).alias("day"), "cuisine", "uploads", "late")
+    return counted.select(utc_day(F.col("w.start")).alias("day"), "cuisine", "uploads", "late")
 
 
 def start_cuisine_counts_by_day(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from mise.functions.days import utc_day
 from mise.operators import approx, uploads
 from mise.sources.recipes import read_recipes, read_uploads
 
@@ -115,3 +116,13 @@ def test_distinct_and_quantiles_within_bounds(spark, small_tables):
         below = sum(v < r.items for v in values)
         at_most = sum(v <= r.items for v in values)
         assert below - 0.01 * n <= r.q * n <= at_most + 0.01 * n + 1
+
+
+def test_days_are_utc_in_any_session(spark):
+    frame = spark.sql("SELECT timestamp_micros(1767225600000000) AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert str(frame.select(utc_day("t")).first()[0]) == "2026-01-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
