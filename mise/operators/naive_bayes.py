@@ -40,29 +40,27 @@ from mise.session import materialize
 # Scores are compared after rounding to this many decimals, so that summation
 # order cannot break a tie; ties go to the lower label index.
 SCORE_DECIMALS = 8
-LABEL_BITS = 16
+LABELS = 1 << 31
 GROUP = "group"
 
 
 def _ranking_key(score: Column, label: Column) -> Column:
-    """One BIGINT ordering (rounded score, lower label first), so the argmax is a plain ``max``.
+    """One decimal ordering (rounded score, lower label first), so the argmax is a plain ``max``.
 
-    A fixed-width key keeps the per-document argmax in hash aggregation.
-    Scores stay far below 2^46 / 10^8 in magnitude for any realistic list.
+    A decimal is held in place by hash aggregation, and its 38 digits have room
+    for any BIGINT-sized score and every label.
     """
-    rounded = F.round(score * F.lit(10.0 ** SCORE_DECIMALS)).cast("bigint")
-    return rounded * F.lit(1 << LABEL_BITS) + (F.lit((1 << LABEL_BITS) - 1) - label.cast("bigint"))
+    rounded = F.round(score * F.lit(10.0**SCORE_DECIMALS)).cast("decimal(28,0)")
+    return (rounded * F.lit(LABELS).cast("decimal(10,0)") + (F.lit(LABELS - 1) - label.cast("bigint"))).cast("decimal(38,0)")
 
 
 def _label_of(key: Column) -> Column:
-    return (F.lit((1 << LABEL_BITS) - 1) - F.pmod(key, F.lit(1 << LABEL_BITS))).cast("int")
+    return (F.lit(LABELS - 1) - F.pmod(key, F.lit(LABELS).cast("decimal(10,0)")).cast("bigint")).cast("int")
 
 
 def _label_names(params: DataFrame) -> Column:
     """A literal map label -> class name (labels are global across groups)."""
     names = {int(r["label"]): r["cuisine"] for r in params.select("label", "cuisine").distinct().collect()}
-    if names and max(names) >= (1 << LABEL_BITS):
-        raise ValueError(f"at most {1 << LABEL_BITS} classes are supported")
     return F.create_map(*[x for k, v in sorted(names.items()) for x in (F.lit(k), F.lit(v))])
 
 

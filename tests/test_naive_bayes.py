@@ -8,6 +8,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, StringIndexer
 from pyspark.sql import functions as F
 
+from mise.operators.naive_bayes import _label_of, _ranking_key
 from mise.operators import features, naive_bayes
 from mise.operators.profile import label_dictionary
 
@@ -120,3 +121,9 @@ def test_smoothing_curve_agrees_with_untuned_evaluation(spark, small_tables):
     assert sorted(curve) == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]
     untuned = classifier.fit_and_evaluate_untuned(spark, small_tables).first()
     assert abs(curve[2.0].test_macro_f1 - untuned.macro_f1) < 1e-12
+
+
+def test_ranking_orders_any_score_and_prefers_the_lower_label(spark):
+    rows = [(3e6, 5), (3e6, 2), (-9e12, 0), (2.5, 70_000)]
+    frame = spark.createDataFrame(rows, "score double, label int").select(_ranking_key(F.col("score"), F.col("label")).alias("key"))
+    assert frame.agg(_label_of(F.max("key")), _label_of(F.min("key"))).first()[:] == (2, 0)
