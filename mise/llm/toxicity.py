@@ -85,9 +85,10 @@ def fit_grades(documents: list[set[str]], grades: np.ndarray) -> SeverityModel:
     seen = Counter(f for words in documents for f in {f for w in words for f in features_of(w)})
     names = sorted(f for f, n in seen.items() if n >= MIN_DOCUMENTS)
     index = {f: i for i, f in enumerate(names)}
-    cells = [[index[f] for w in words for f in features_of(w) if f in index] for words in documents]
+    cells = [np.array([index[f] for w in words for f in features_of(w) if f in index], np.int32) for words in documents]
     row = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
-    column = np.fromiter((c for some in cells for c in some), np.int64, len(row))
+    column = np.concatenate(cells).astype(np.int64)
+    del seen, cells
     top, n = int(grades.max()), len(documents)
     at_most = np.array([(grades <= k).mean() for k in range(top)]).clip(1e-3, 1 - 1e-3)
     cuts = np.log(at_most / (1 - at_most))
@@ -145,9 +146,12 @@ def learn_severity(docs: DataFrame, id_col: str, text_col: str, labels: DataFram
     sample = known.where(draw < F.element_at(share, F.col("toxic")))
     texts = docs.select(F.col(f"`{id_col}`").alias("doc"), F.col(f"`{text_col}`").alias("text")).where("text is not null")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    rows = texts.join(sample, "doc").select("toxic", words.alias("words")).collect()
-    documents, toxic = [set(r["words"]) for r in rows], np.array([r["toxic"] for r in rows])
-    return fit_grades(documents, grade_by_wording(documents, toxic))
+    # The sample is bounded, so it can be broadcast.  Equal words are kept once, to spare the driver's memory.
+    documents, toxic = [], []
+    for r in texts.join(F.broadcast(sample), "doc").select("toxic", words.alias("words")).toLocalIterator():
+        documents.append(set(map(sys.intern, r["words"])))
+        toxic.append(r["toxic"])
+    return fit_grades(documents, grade_by_wording(documents, np.array(toxic)))
 
 
 def score_severity(docs: DataFrame, id_col: str, text_col: str, model: SeverityModel) -> DataFrame:
