@@ -1,53 +1,33 @@
 """Hashed term frequencies, IDF and TF-IDF in long form ``(doc, bucket, value)``.
 
-A token's bucket is ``MurmurHash3(token, 42) mod D``, the index MLlib's
-``HashingTF`` gives it.  The hash does not depend on D, so each distinct token
-is hashed once into a term dictionary and every width reuses it.  The
-dictionary has one row per distinct token; it is broadcast when its checked
-size allows and shuffled otherwise.
-
-Long form keeps features sparse at any width: a recipe contributes one row per
-non-empty bucket, never a dense vector of D values.
+MLlib's ``HashingTF`` gives each token its bucket.  Its sparse vectors are spread
+into rows, so a recipe contributes one row per non-empty bucket at any width,
+never a dense vector, and any table of tokens can be hashed without a dictionary.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.functions.hashing import bucket_of, term_hash
 from mise.operators.joins import join_checked
 
 
-def term_dictionary(primary: DataFrame, *others: DataFrame, token_col: str = "tokens") -> DataFrame:
-    """``ingredient, hash, primary`` for every distinct token of the given tables.
-
-    ``primary`` is true for tokens of the first table, whose distinct count is
-    the default feature width.
-    """
-    tokens = primary.select(F.explode(token_col).alias("ingredient"), F.lit(True).alias("primary"))
-    for table in others:
-        tokens = tokens.unionByName(
-            table.select(F.explode(token_col).alias("ingredient"), F.lit(False).alias("primary"))
-        )
-    distinct = tokens.groupBy("ingredient").agg(F.max("primary").alias("primary"))
-    return distinct.withColumn("hash", term_hash(F.col("ingredient")))
-
-
-def token_hashes(docs: DataFrame, dictionary: DataFrame, doc_cols: list[str] | str = "_c0") -> DataFrame:
-    """``doc columns, hash`` per token occurrence of ``docs`` (repeats kept)."""
-    keys = [doc_cols] if isinstance(doc_cols, str) else list(doc_cols)
-    occurrences = docs.select(*keys, F.explode("tokens").alias("ingredient"))
-    return join_checked(occurrences, dictionary.select("ingredient", "hash"), "ingredient", "inner").select(
-        *keys, "hash"
+def term_frequencies_by_width(docs: DataFrame, widths: list[int], doc_cols: list[str]) -> DataFrame:
+    """``doc columns, width_index, bucket, tf``: tokens of each doc per non-empty bucket, for every width."""
+    hashed = docs.select(*doc_cols, F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
+    for i, width in enumerate(widths):
+        hashed = HashingTF(inputCol="tokens", outputCol=f"_tf{i}", numFeatures=width).transform(hashed)
+    vectors = F.array(*[F.unwrap_udt(f"_tf{i}") for i in range(len(widths))])
+    return hashed.select(*doc_cols, F.posexplode(vectors).alias("width_index", "_tf")).select(
+        *doc_cols, "width_index", F.inline(F.arrays_zip("_tf.indices", "_tf.values")).alias("bucket", "tf")
     )
 
 
-def term_frequencies(hashes: DataFrame, num_features: int) -> DataFrame:
-    """``doc columns, bucket, tf``: tokens of each doc per bucket, only non-zero buckets."""
-    keys = [c for c in hashes.columns if c != "hash"]
-    bucketed = hashes.select(*keys, bucket_of(F.col("hash"), num_features).alias("bucket"))
-    return bucketed.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf"))
+def term_frequencies(docs: DataFrame, num_features: int, doc_col: str = "_c0") -> DataFrame:
+    """``doc, bucket, tf``: tokens of each doc per bucket, only non-zero buckets."""
+    return term_frequencies_by_width(docs, [num_features], [doc_col]).drop("width_index")
 
 
 def document_frequencies(tf: DataFrame) -> DataFrame:

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast when the optimizer's size estimate for it is at most
-# this many bytes.  Catalyst's estimates are upper bounds for the operators
-# used here (scans of written tables report their file sizes, aggregates and
-# filters never report more than their input), so this needs no job.
-BROADCAST_BYTES = 64 * 1024 * 1024
+# A side is broadcast when the optimizer's estimate of its size is at most this
+# many bytes.  Scans of written tables report their (compressed) file sizes.
+ESTIMATED_BYTES = 32 * 1024 * 1024
 # When the estimate is larger (for example an aggregate over a big input with
-# few groups), the side is counted and broadcast if it has at most this many
-# rows; otherwise it is shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+# few groups), the side is measured, and broadcast up to this size as text.
+MEASURED_BYTES = 128 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -21,21 +18,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is proven small enough to broadcast."""
-    if estimated_bytes(df) <= BROADCAST_BYTES:
+    if estimated_bytes(df) <= ESTIMATED_BYTES:
         return True
-    return df.limit(row_limit + 1).count() <= row_limit
+    measured = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0]
+    return (measured or 0) <= MEASURED_BYTES
 
 
-def join_checked(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def join_checked(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when its size is proven small."""
-    if fits_broadcast(small, row_limit):
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    return big.join(F.broadcast(small) if fits_broadcast(small) else small, on, how)

@@ -10,16 +10,18 @@ and the prediction is the highest score, ties to the lower label index (the
 more frequent class).  These are the formulas of MLlib's multinomial
 ``NaiveBayes``; with row weights, n_c, N and S_cj become weighted sums.
 
-Fitting is two aggregations: class sizes and per-(class, bucket) sums.  The
-model keeps only the non-zero sums; every other bucket of a class has the same
+Fitting is two aggregations: class sizes and per-(class, bucket) sums.  The model
+keeps only the non-zero sums; every other bucket of a class has the same
 likelihood ``ln(s / (T_c + D s))``.  Scoring therefore rewrites::
 
     score(d,c) = prior(c) + X_d (ln s - ln(T_c + D s)) + sum_{j: S_cj > 0} x_dj (ln(S_cj + s) - ln s)
 
-with ``X_d = sum_j x_dj``: a document meets only the non-zero model entries
-of its own buckets, through one join, and a document without features is
-decided by the prior.  Nothing of size K x D is collected to the driver; only
-the class table (one row per class) is, like a label dictionary.
+with ``X_d = sum_j x_dj``.  For scoring, the sums of a bucket are one row with an
+array over the classes, so each feature of a document meets one row, and a
+document ends as one row with the score of every class, whose first maximum
+wins.  A document without features is decided by the prior.  Nothing of size
+K x D is collected to the driver; only the class table (one row per class) is,
+like a label dictionary.
 
 The sums do not depend on s, so one scoring pass evaluates several smoothing
 values at once, and a ``group`` column lets one pass score several models
@@ -31,7 +33,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mise.operators.joins import join_checked
@@ -40,28 +42,12 @@ from mise.session import materialize
 # Scores are compared after rounding to this many decimals, so that summation
 # order cannot break a tie; ties go to the lower label index.
 SCORE_DECIMALS = 8
-LABELS = 1 << 31
 GROUP = "group"
 
 
-def _ranking_key(score: Column, label: Column) -> Column:
-    """One decimal ordering (rounded score, lower label first), so the argmax is a plain ``max``.
-
-    A decimal is held in place by hash aggregation, and its 38 digits have room
-    for any BIGINT-sized score and every label.
-    """
-    rounded = F.round(score * F.lit(10.0**SCORE_DECIMALS)).cast("decimal(28,0)")
-    return (rounded * F.lit(LABELS).cast("decimal(10,0)") + (F.lit(LABELS - 1) - label.cast("bigint"))).cast("decimal(38,0)")
-
-
-def _label_of(key: Column) -> Column:
-    return (F.lit(LABELS - 1) - F.pmod(key, F.lit(LABELS).cast("decimal(10,0)")).cast("bigint")).cast("int")
-
-
-def _label_names(params: DataFrame) -> Column:
-    """A literal map label -> class name (labels are global across groups)."""
-    names = {int(r["label"]): r["cuisine"] for r in params.select("label", "cuisine").distinct().collect()}
-    return F.create_map(*[x for k, v in sorted(names.items()) for x in (F.lit(k), F.lit(v))])
+def comparable(score: Column) -> Column:
+    """``score`` as it is compared, in units of the last decimal that counts."""
+    return F.rint(score * F.lit(10.0**SCORE_DECIMALS))
 
 
 @dataclass
@@ -101,6 +87,16 @@ class NaiveBayesModel:
             F.log(F.col("total") + F.lit(self.num_features * s)).alias("log_denominator"),
         )
 
+    def label_names(self) -> list[str | None]:
+        """Class names by label; labels are shared by all groups."""
+        names = {int(r["label"]): r["cuisine"] for r in self.class_rows()}
+        return [names.get(label) for label in range(max(names, default=-1) + 1)]
+
+    def sums_by_bucket(self) -> DataFrame:
+        """``group, bucket, sums``: a bucket's sum for every label, null where the class has none."""
+        of_label = [F.sum(F.when(F.col("label") == c, F.col("sum"))) for c in range(len(self.label_names()))]
+        return self.sums.groupBy(GROUP, "bucket").agg(F.array(*of_label).alias("sums"))
+
     def likelihoods(self) -> DataFrame:
         """``cuisine, label_index, prior, bucket, log_likelihood`` for every class and bucket.
 
@@ -216,131 +212,77 @@ def predict_many(
 
     Rows of ``docs`` and ``features`` may carry a ``group`` column naming the
     model group that scores them.
+    """
+    scored = class_scores(model, docs, features, smoothings, doc_col)
+    names = F.array(*[F.lit(name).cast("string") for name in model.label_names()])
+    scores = [F.get("_scores", F.lit(i)) for i in range(len(smoothings))]
+    rounded = {f"_r{i}": F.transform(x, comparable) for i, x in enumerate(scores)}
+    best = {f"_b{i}": F.array_position(r, F.array_max(r)).cast("int") - 1 for i, r in enumerate(map(F.col, rounded))}
+    picks = [
+        F.struct(F.col(b).alias("label"), F.get(names, F.col(b)).alias("cuisine"), F.get(x, F.col(b)).alias("score"))
+        for b, x in zip(best, scores)
+    ]
+    out = scored.withColumns(rounded).withColumns(best).withColumn("_predictions", F.array(*picks))
+    return out.drop("_scores", *rounded, *best)
+
+
+def class_scores(
+    model: NaiveBayesModel,
+    docs: DataFrame,
+    features: DataFrame,
+    smoothings: list[float],
+    doc_col: str = "_c0",
+) -> DataFrame:
+    """``docs`` plus ``_scores``: per smoothing value an array of the scores of all labels.
+
+    A label that the row's model group has no class for scores null.
 
-    Plan: features are hash-partitioned by (group, doc) once; the join to the
-    per-bucket model rows is broadcast when the model's checked size allows,
-    so the per-(doc, class) sums, the per-doc feature mass and the per-doc
-    argmax all run on that partitioning without another shuffle, inside
-    whole-stage code generation.
+    Plan: features are partitioned by document before they meet the bucket
+    rows.  Where those are small enough to broadcast, the sums of a document
+    need no further shuffle.
     """
-    spark = docs.sparkSession
     had_group = GROUP in docs.columns
-    docs = _with_group(docs)
-    feats = _with_group(features).select(GROUP, doc_col, "bucket", "value").repartition(GROUP, doc_col)
-    params = _class_parameters(model, smoothings)
-    count = len(smoothings)
-
-    # A document meets the non-zero sums of its own buckets; a class with a
-    # zero sum in a bucket contributes exactly 0 there.  Every document also
-    # carries a marker bucket -1 that meets every class of its group, so each
-    # document gets one row per class even when none of its buckets was seen.
-    logs = [math.log(v) for v in smoothings]
-    nonzero = model.sums.select(
-        GROUP, "bucket", "label",
-        *[
-            (F.log(F.col("sum") + F.lit(float(v))) - F.lit(lg)).alias(f"_d{i}")
-            for i, (v, lg) in enumerate(zip(smoothings, logs))
-        ],
-    )
-    marker_classes = params.select(
-        GROUP, F.lit(-1).alias("bucket"), "label", *[F.lit(0.0).alias(f"_d{i}") for i in range(count)]
-    )
-    deltas = nonzero.unionByName(marker_classes)
-    # The marker row also carries the document's whole feature mass, unseen
-    # buckets included.  Features are partitioned by document once; every
-    # later join is broadcast and every later aggregate groups by a superset
-    # of the document key, so no further shuffle happens before the argmax.
-    feats = feats.repartition(doc_col)
-    markers = feats.groupBy(GROUP, doc_col).agg(F.sum("value").alias("_m")).select(
-        GROUP, doc_col, F.lit(-1).alias("bucket"), F.lit(0.0).alias("value"), "_m"
-    )
-    rows = feats.withColumn("_m", F.lit(0.0)).unionByName(markers).repartition(doc_col)
-    matched = join_checked(rows, deltas, [GROUP, "bucket"], "inner")
-    per_class = matched.groupBy(GROUP, doc_col, "label").agg(
-        F.sum("_m").alias("_mass"),
-        *[F.sum(F.col("value") * F.col(f"_d{i}")).alias(f"_corr{i}") for i in range(count)],
-    )
-    per_class = join_checked(per_class, params, [GROUP, "label"], "inner")
-    aggregates = []
-    for i in range(count):
-        score = F.col(f"_prior{i}") + F.col("_mass") * F.col(f"_slope{i}") + F.col(f"_corr{i}")
-        key = _ranking_key(score, F.col("label"))
-        aggregates += [F.max(key).alias(f"_key{i}"), F.max_by(score, key).alias(f"_score{i}")]
-    decided = per_class.groupBy(GROUP, doc_col).agg(*aggregates)
-    names = _label_names(params)
-    decided = decided.select(
-        GROUP,
-        doc_col,
-        *[
-            F.struct(
-                _label_of(F.col(f"_key{i}")).alias("label"),
-                F.element_at(names, _label_of(F.col(f"_key{i}"))).alias("cuisine"),
-                F.col(f"_score{i}").alias("score"),
-            ).alias(f"_best{i}")
-            for i in range(count)
-        ],
-    )
-    scored = docs.join(decided, [GROUP, doc_col], "left")
-    # A document without features scores the prior of each class: the winner
-    # per group is decided on the driver from the class table.
-    prior_best = _prior_winners(params, count)
-    picks = []
-    for i in range(count):
-        chosen = F.coalesce(F.col(f"_best{i}"), F.try_element_at(prior_best[i], F.col(GROUP)))
-        picks.append(
-            F.struct(chosen["label"].alias("label"), chosen["cuisine"].alias("cuisine"), chosen["score"].alias("score"))
-        )
-    out = scored.withColumn("_predictions", F.array(*picks))
-    out = out.drop(*[f"_best{i}" for i in range(count)])
+    labels = range(len(model.label_names()))
+    feats = _with_group(features).select(GROUP, doc_col, "bucket", "value").repartition(doc_col)
+    met = join_checked(feats, model.sums_by_bucket(), [GROUP, "bucket"], "left")
+
+    def gain(smoothing: float, label: int) -> Column:
+        likelihood = F.log(F.get("sums", F.lit(label)) + F.lit(float(smoothing))) - F.lit(math.log(smoothing))
+        return F.coalesce(F.sum(F.col("value") * likelihood), F.lit(0.0))
+
+    gains = [F.array(*[gain(s, c) for c in labels]).alias(f"_gain{i}") for i, s in enumerate(smoothings)]
+    sums = met.groupBy(GROUP, doc_col).agg(F.sum("value").alias("_mass"), *gains)
+    out = _with_group(docs).join(sums, [GROUP, doc_col], "left")
+    out = join_checked(out, _class_parameters(model, smoothings), GROUP, "left")
+    mass = F.coalesce("_mass", F.lit(0.0))
+    scores = [
+        F.array(*[
+            F.get(f"_prior{i}", F.lit(c)) + mass * F.get(f"_slope{i}", F.lit(c)) + F.coalesce(F.get(f"_gain{i}", F.lit(c)), F.lit(0.0))
+            for c in labels
+        ])
+        for i in range(len(smoothings))
+    ]
+    used = [f"_{name}{i}" for i in range(len(smoothings)) for name in ("prior", "slope", "gain")]
+    out = out.withColumn("_scores", F.array(*scores)).drop("_mass", *used)
     return out if had_group else out.drop(GROUP)
 
 
 def _class_parameters(model: NaiveBayesModel, smoothings: list[float]) -> DataFrame:
-    """Per (group, class): ``_prior{i}`` and ``_slope{i} = ln s_i - ln(T_c + D s_i)``.
+    """Per group, arrays over the labels: ``_prior{i}`` and ``_slope{i} = ln s_i - ln(T_c + D s_i)``.
 
-    One row per class and group, built on the driver from the class table.
+    One row per group, built on the driver from the class table.
     """
-    spark = model.classes.sparkSession
-    by_group: dict[int, list] = {}
+    by_group: dict[int, dict[int, Row]] = {}
     for r in model.class_rows():
-        by_group.setdefault(int(r[GROUP]), []).append(r)
+        by_group.setdefault(int(r[GROUP]), {})[int(r["label"])] = r
+    labels = range(len(model.label_names()))
     rows = []
     for group, members in sorted(by_group.items()):
-        n = sum(float(r["weight"]) for r in members)
-        k = len(members)
-        for r in members:
-            priors = [math.log(float(r["weight"]) + s) - math.log(n + k * s) for s in smoothings]
-            width = model.width_of(group)
-            slopes = [math.log(s) - math.log(float(r["total"]) + width * s) for s in smoothings]
-            rows.append((group, int(r["label"]), r["cuisine"], *priors, *slopes))
-    count = len(smoothings)
-    schema = ", ".join(
-        ["group int", "label int", "cuisine string"]
-        + [f"_prior{i} double" for i in range(count)]
-        + [f"_slope{i} double" for i in range(count)]
-    )
-    return spark.createDataFrame(rows, schema)
-
-
-def _prior_winners(params: DataFrame, count: int) -> list[Column]:
-    """Per smoothing value, a literal map ``group -> struct(label, cuisine, score)`` of the prior's winner."""
-    rows = params.collect()
-    maps = []
-    for i in range(count):
-        best: dict[int, tuple] = {}
-        for r in rows:
-            key = (round(r[f"_prior{i}"], SCORE_DECIMALS), -r["label"])
-            if r[GROUP] not in best or key > best[r[GROUP]][0]:
-                best[r[GROUP]] = (key, r)
-        entries = []
-        for group, (_, r) in sorted(best.items()):
-            entries.extend([
-                F.lit(group),
-                F.struct(
-                    F.lit(int(r["label"])).alias("label"),
-                    F.lit(r["cuisine"]).alias("cuisine"),
-                    F.lit(float(r[f"_prior{i}"])).alias("score"),
-                ),
-            ])
-        maps.append(F.create_map(*entries))
-    return maps
+        n, k, width = sum(r["weight"] for r in members.values()), len(members), model.width_of(group)
+        row = [group]
+        for s in smoothings:
+            row.append([math.log(members[c]["weight"] + s) - math.log(n + k * s) if c in members else None for c in labels])
+            row.append([math.log(s) - math.log(members[c]["total"] + width * s) if c in members else None for c in labels])
+        rows.append(row)
+    arrays = [f"_prior{i} array<double>, _slope{i} array<double>" for i in range(len(smoothings))]
+    return model.classes.sparkSession.createDataFrame(rows, ", ".join(["group int", *arrays]))

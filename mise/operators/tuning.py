@@ -4,7 +4,7 @@ Refitting the pipeline for every grid point and fold repeats the same work:
 the per-fold statistics of a width D do not depend on the smoothing, and the
 statistics of "every fold but g" are the sums over the other folds.  So this
 computes, in one pass over the hashed training rows and for all widths at
-once (each token occurrence carries one bucket per width),
+once,
 
 * term-frequency sums per (width, fold, class, bucket) and document
   frequencies per (width, fold, bucket),
@@ -24,8 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mise.functions.hashing import bucket_of
-from mise.operators import metrics, naive_bayes
+from mise.operators import features, metrics, naive_bayes
 from mise.operators.joins import join_checked
 from mise.session import materialize
 
@@ -35,7 +34,6 @@ GROUP = naive_bayes.GROUP
 def cross_validate(
     spark: SparkSession,
     rows: DataFrame,
-    hashes: DataFrame,
     labels: DataFrame,
     widths: list[int],
     smoothings: list[float],
@@ -43,11 +41,10 @@ def cross_validate(
 ) -> DataFrame:
     """``num_features, smoothing, mean_weighted_f1`` for every grid point.
 
-    ``rows``: ``_c0, cuisine, fold`` of the training rows.  ``hashes``:
-    ``_c0, hash`` per token occurrence.  ``labels``: ``cuisine, label`` over all
-    training rows (the label order breaks ties between classes).
+    ``rows``: ``_c0, cuisine, tokens, fold`` of the training rows.  ``labels``:
+    ``cuisine, label`` over all of them (the label order breaks ties between classes).
     """
-    docs = join_checked(rows.select("_c0", "cuisine", "fold"), labels.select("cuisine", "label"), "cuisine", "inner")
+    docs = join_checked(rows.select("_c0", "cuisine", "tokens", "fold"), labels.select("cuisine", "label"), "cuisine", "inner")
     sizes = docs.groupBy("fold", "label", "cuisine").agg(F.count(F.lit(1)).alias("n"))
     sizes = spark.createDataFrame(sizes.collect(), sizes.schema)
     folds = list(range(num_folds))
@@ -68,11 +65,7 @@ def cross_validate(
     )
     train_docs = class_sizes.groupBy(GROUP).agg(F.sum("weight").alias("_n"))
 
-    doc_hashes = hashes.join(docs.select("_c0", "fold", "label"), "_c0", "inner")
-    bucketed = doc_hashes.select("_c0", "fold", "label", "hash", all_widths).select(
-        "_c0", "fold", "label", "_wi", bucket_of(F.col("hash"), F.col("_width")).alias("bucket")
-    )
-    tf = bucketed.groupBy("_c0", "fold", "label", "_wi", "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf"))
+    tf = features.term_frequencies_by_width(docs, widths, ["_c0", "fold", "label"]).withColumnRenamed("width_index", "_wi")
     tf = materialize(tf, "fold_term_frequencies")
     per_fold = tf.groupBy("_wi", "fold", "label", "bucket").agg(
         F.sum("tf").alias("tf_sum"), F.count(F.lit(1)).alias("df")

@@ -10,8 +10,8 @@ Shared conventions:
 * the model is hashed TF-IDF multinomial Naive Bayes (``operators.naive_bayes``)
   with IDF learned on the training rows.
 
-Intermediate tables that later stages reuse (the parsed export, the term
-dictionary, the training rows, IDF and model sums) are written to the shared
+Intermediate tables that later stages reuse (the parsed export, the training
+rows, IDF and model sums) are written to the shared
 checkpoint folder and read back, which cuts their lineage and survives the
 loss of an executor.
 """
@@ -21,13 +21,13 @@ from __future__ import annotations
 import math
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.functions.hashing import bucket_of
+from mise.functions.days import utc_day
 from mise.operators import clean, features, metrics, naive_bayes, split
-from mise.operators.joins import join_checked
 from mise.operators.profile import label_dictionary
 from mise.operators.records import with_tokens
 from mise.session import materialize, new_run_dir
@@ -40,20 +40,17 @@ GRID_SMOOTHING = (1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0)
 
 @dataclass
 class Corpus:
-    """Parsed export plus a term dictionary covering every token the job will score."""
+    """The parsed export and its vocabulary."""
 
     parsed: DataFrame  # every export row with tokens, malformed, status
-    dictionary: DataFrame  # ingredient, hash, primary
     vocabulary: int  # distinct tokens over all export rows
 
 
-def build_corpus(spark: SparkSession, tables_dir: str, *others: DataFrame) -> Corpus:
-    """Parse the export once, store it, and hash every distinct token of it and of ``others``."""
+def build_corpus(spark: SparkSession, tables_dir: str) -> Corpus:
+    """Parse the export once, store it, and count its distinct tokens."""
     parsed = with_tokens(read_recipes(spark, tables_dir)).select("_c0", "id", "cuisine", "tokens", "malformed", "status")
     parsed = materialize(parsed, "parsed_recipes")
-    dictionary = materialize(features.term_dictionary(parsed, *others), "term_dictionary")
-    vocabulary = dictionary.where(F.col("primary")).count()
-    return Corpus(parsed, dictionary, vocabulary)
+    return Corpus(parsed, parsed.select(F.explode("tokens")).distinct().count())
 
 
 def training_rows(records: DataFrame, blocked: DataFrame) -> DataFrame:
@@ -68,13 +65,23 @@ class TrainedModel:
     unseen_idf: float  # ln(N + 1)
     labels: DataFrame  # cuisine, rows, label
 
-    def featurize(self, docs: DataFrame, dictionary: DataFrame, doc_col: str = "_c0") -> DataFrame:
-        hashes = features.token_hashes(docs, dictionary, doc_col)
-        tf = features.term_frequencies(hashes, self.model.num_features)
+    def featurize(self, docs: DataFrame, doc_col: str = "_c0") -> DataFrame:
+        tf = features.term_frequencies(docs, self.model.num_features, doc_col)
         return features.tf_idf(tf, self.idf, doc_col, F.lit(self.unseen_idf))
 
-    def predict(self, docs: DataFrame, dictionary: DataFrame, doc_col: str = "_c0") -> DataFrame:
-        return naive_bayes.predict(self.model, docs, self.featurize(docs, dictionary, doc_col), doc_col)
+    def predict(self, docs: DataFrame) -> DataFrame:
+        """``docs`` plus ``label, predicted_cuisine, score`` from its ``tokens``; rows may repeat or lack a key."""
+        return naive_bayes.predict(self.model, *self._numbered(docs), "_row").drop("_row")
+
+    def class_scores(self, docs: DataFrame) -> DataFrame:
+        """``docs`` plus ``label_scores``: the score of every class, by label."""
+        scored = naive_bayes.class_scores(self.model, *self._numbered(docs), [self.model.smoothing], "_row")
+        return scored.withColumn("label_scores", F.get("_scores", F.lit(0))).drop("_row", "_scores")
+
+    def _numbered(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``docs`` stored with a number for each row, and the features of each number."""
+        rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows_to_score")
+        return rows, self.featurize(rows, "_row")
 
     def save(self, path: str) -> None:
         self.model.save(os.path.join(path, "naive_bayes"))
@@ -92,7 +99,6 @@ class TrainedModel:
 def train(
     spark: SparkSession,
     rows: DataFrame,
-    dictionary: DataFrame,
     num_features: int,
     smoothing: float = SMOOTHING,
     weight_col: str | None = None,
@@ -103,8 +109,7 @@ def train(
     n = rows.count()
     labels = label_dictionary(rows)
     labels = spark.createDataFrame(labels.collect(), labels.schema)
-    hashes = features.token_hashes(rows, dictionary)
-    tf = features.term_frequencies(hashes, num_features)
+    tf = features.term_frequencies(rows, num_features)
     idf = materialize(features.idf_table(spark, tf, n, num_features, dense=False), "idf")
     values = features.tf_idf(tf, idf)
     model = naive_bayes.fit(rows, values, labels, num_features, smoothing, weight_col=weight_col)
@@ -121,17 +126,13 @@ def _documents(corpus: Corpus) -> DataFrame:
 def hashed_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``_c0, bucket, tf`` for every export row, D = vocabulary size."""
     corpus = build_corpus(spark, tables_dir)
-    hashes = features.token_hashes(corpus.parsed.select("_c0", "tokens"), corpus.dictionary)
-    return features.term_frequencies(hashes, corpus.vocabulary).select(
-        "_c0", F.col("bucket").cast("int"), "tf"
-    )
+    return features.term_frequencies(corpus.parsed, corpus.vocabulary)
 
 
 def _corpus_tf_idf(spark: SparkSession, corpus: Corpus) -> tuple[DataFrame, DataFrame, int]:
     docs = _documents(corpus)
     n = docs.count()
-    hashes = features.token_hashes(docs, corpus.dictionary)
-    tf = features.term_frequencies(hashes, corpus.vocabulary)
+    tf = features.term_frequencies(docs, corpus.vocabulary)
     idf = features.idf_table(spark, tf, n, corpus.vocabulary, dense=True)
     return tf, idf, n
 
@@ -162,11 +163,10 @@ def hash_bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per candidate width: buckets used, tokens sharing a bucket, fullest bucket."""
     corpus = build_corpus(spark, tables_dir)
     widths = sorted(set(GRID_WIDTHS) | {corpus.vocabulary})
-    terms = corpus.dictionary.where(F.col("primary")).select("hash")
-    per_width = terms.select(F.explode(F.array(*[F.lit(w) for w in widths])).alias("num_features"), "hash")
-    buckets = per_width.groupBy("num_features", bucket_of(F.col("hash"), F.col("num_features")).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("tokens")
-    )
+    terms = corpus.parsed.select(F.explode("tokens").alias("token")).distinct().select(F.array("token").alias("tokens"))
+    buckets = features.term_frequencies_by_width(terms, widths, []).groupBy(
+        F.get(F.array(*map(F.lit, widths)), "width_index").alias("num_features"), "bucket"
+    ).agg(F.count(F.lit(1)).alias("tokens"))
     return buckets.groupBy("num_features").agg(
         F.count(F.lit(1)).alias("used_buckets"),
         F.sum(F.when(F.col("tokens") > 1, F.col("tokens")).otherwise(0)).cast("bigint").alias("shared_tokens"),
@@ -183,10 +183,15 @@ def _cleaned(spark: SparkSession, tables_dir: str, corpus: Corpus) -> DataFrame:
     return training_rows(records, read_blocked(spark, tables_dir))
 
 
+def train_on_export(spark: SparkSession, tables_dir: str) -> TrainedModel:
+    """The production model: all cleaned records of the export, D = V, smoothing 2."""
+    corpus = build_corpus(spark, tables_dir)
+    return train(spark, _cleaned(spark, tables_dir, corpus), corpus.vocabulary)
+
+
 def naive_bayes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priors and log-likelihoods of every (cuisine, bucket), D = V, smoothing 2; the model is saved."""
-    corpus = build_corpus(spark, tables_dir)
-    trained = train(spark, _cleaned(spark, tables_dir, corpus), corpus.dictionary, corpus.vocabulary)
+    trained = train_on_export(spark, tables_dir)
     trained.save(new_run_dir(spark, "naive_bayes_model"))
     return trained.model.likelihoods()
 
@@ -197,49 +202,82 @@ def naive_bayes_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     corpus = build_corpus(spark, tables_dir)
     rows = class_weights(_cleaned(spark, tables_dir, corpus))
-    trained = train(spark, rows, corpus.dictionary, corpus.vocabulary, weight_col="weight")
+    trained = train(spark, rows, corpus.vocabulary, weight_col="weight")
     return trained.model.likelihoods()
 
 
-def _score_table(trained: TrainedModel, docs: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
-    """Predictions for every row of ``docs``; rows whose text is null or malformed get nulls."""
-    valid = docs.where(F.col("status").isin("ok", "empty"))
-    scored = trained.predict(valid.select("_c0", "tokens").withColumnRenamed("_c0", "_doc"), dictionary, "_doc")
-    scored = scored.select(F.col("_doc").alias(key), "predicted_cuisine", "score")
-    return docs.join(scored, key, "left")
+def score_table(trained: TrainedModel, docs: DataFrame) -> DataFrame:
+    """Parsed ``docs`` plus ``predicted_cuisine, score``, null where the text is null or malformed."""
+    readable = F.col("status").isin("ok", "empty")
+    scored = trained.predict(docs).drop("label")
+    return scored.withColumns({c: F.when(readable, F.col(c)) for c in ("predicted_cuisine", "score")})
 
 
 def classify_unlabelled_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict a cuisine for every unlabelled recipe with the model of all cleaned records."""
-    unlabelled = with_tokens(read_unlabelled(spark, tables_dir))
-    corpus = build_corpus(spark, tables_dir, unlabelled)
-    trained = train(spark, _cleaned(spark, tables_dir, corpus), corpus.dictionary, corpus.vocabulary)
+    trained = train_on_export(spark, tables_dir)
     run = new_run_dir(spark, "classify_unlabelled_recipes")
     trained.save(os.path.join(run, "model"))
-    predictions = _score_table(trained, unlabelled, corpus.dictionary, "_c0").select(
+    predictions = score_table(trained, with_tokens(read_unlabelled(spark, tables_dir))).select(
         "_c0", "id", "predicted_cuisine", "score"
     )
     predictions.write.parquet(os.path.join(run, "predictions"))
     return spark.read.parquet(os.path.join(run, "predictions"))
 
 
-def score_upload_table(trained: TrainedModel, uploads: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``upload_id, id, predicted_cuisine, score, agrees`` for parsed uploads."""
-    docs = uploads.select(F.col("upload_id").alias("_c0"), "id", "cuisine", "tokens", "status")
-    scored = _score_table(trained, docs, dictionary, "_c0")
-    agrees = F.when(
-        F.col("cuisine").isNotNull() & F.col("predicted_cuisine").isNotNull(),
-        F.col("cuisine") == F.col("predicted_cuisine"),
-    )
-    return scored.select(F.col("_c0").alias("upload_id"), "id", "predicted_cuisine", "score", agrees.alias("agrees"))
+def score_upload_table(trained: TrainedModel, uploads: DataFrame) -> DataFrame:
+    """Parsed ``uploads`` plus ``predicted_cuisine, score, agrees``."""
+    return score_table(trained, uploads).withColumn("agrees", F.col("cuisine") == F.col("predicted_cuisine"))
 
 
 def score_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggest a cuisine for every distinct upload with the model of all cleaned records."""
     uploads = with_tokens(read_uploads(spark, tables_dir).dropDuplicates(["upload_id"]))
-    corpus = build_corpus(spark, tables_dir, uploads)
-    trained = train(spark, _cleaned(spark, tables_dir, corpus), corpus.dictionary, corpus.vocabulary)
-    return score_upload_table(trained, uploads, corpus.dictionary)
+    scored = score_upload_table(train_on_export(spark, tables_dir), uploads)
+    return scored.select("upload_id", "id", "predicted_cuisine", "score", "agrees")
+
+
+def model_drift_on_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the submitted cuisine and the model's suggestion agree, per week and submitted cuisine.
+
+    Weeks begin on Monday in UTC.  The rate is null where no upload of the week could be scored.
+    """
+    uploads = read_uploads(spark, tables_dir).dropDuplicates(["upload_id"]).where(F.col("cuisine").isNotNull())
+    scored = score_upload_table(train_on_export(spark, tables_dir), with_tokens(uploads))
+    weekly = scored.groupBy(F.trunc(utc_day("event_time"), "week").alias("week"), "cuisine").agg(
+        F.count(F.lit(1)).alias("uploads"),
+        F.count("predicted_cuisine").alias("scored"),
+        F.count_if("agrees").alias("agreed"),
+    )
+    return weekly.withColumn("agreement_rate", F.try_divide("agreed", "scored"))
+
+
+def audit_recipe_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled recipes whose cuisine differs from that of a model that never saw their id.
+
+    Ids are dealt to five folds; each fold is scored by a model of the other four.
+    ``label_score`` is the score of the recipe's own cuisine, null if the model has no such class.
+    """
+    corpus = build_corpus(spark, tables_dir)
+    records = corpus.parsed.where(F.col("cuisine").isNotNull() & (F.size("tokens") > 0))
+    records = records.withColumn("content_key", F.sort_array("tokens"))
+    blocked = read_blocked(spark, tables_dir)
+    fold = F.coalesce(F.pmod("id", F.lit(split.NUM_FOLDS)), F.lit(0))
+    found = []
+    for i in range(split.NUM_FOLDS):
+        trained = train(spark, training_rows(records.where(fold != i), blocked), corpus.vocabulary)
+        scored = trained.class_scores(records.where(fold == i).select("_c0", "id", "cuisine", "tokens"))
+        names = F.array(*[F.lit(name) for name in trained.model.label_names()])
+        rounded = F.transform("label_scores", naive_bayes.comparable)
+        scored = scored.withColumn("_best", F.array_position(rounded, F.array_max(rounded)).cast("int") - 1)
+        own = F.array_position(names, F.col("cuisine")).cast("int") - 1
+        found.append(scored.select(
+            "_c0", "id", "cuisine",
+            F.get(names, "_best").alias("predicted_cuisine"),
+            F.get("label_scores", "_best").alias("predicted_score"),
+            F.get("label_scores", own).alias("label_score"),
+        ).where("cuisine != predicted_cuisine"))
+    return reduce(DataFrame.unionByName, found)
 
 
 # --- prepared split ---------------------------------------------------------------------
@@ -325,16 +363,14 @@ def cv_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- evaluation -------------------------------------------------------------------------
 
 
-def _evaluate(trained: TrainedModel, test: DataFrame, dictionary: DataFrame, folder: str | None) -> DataFrame:
-    scored = trained.predict(test.select("_c0", "cuisine", "tokens"), dictionary)
+def _evaluate(trained: TrainedModel, test: DataFrame, folder: str) -> DataFrame:
+    scored = trained.predict(test.select("_c0", "cuisine", "tokens"))
     pairs = scored.select("_c0", F.col("cuisine").alias("actual"), F.col("predicted_cuisine").alias("predicted"), "score")
-    if folder:
-        pairs.write.parquet(os.path.join(folder, "predictions"))
-        pairs = pairs.sparkSession.read.parquet(os.path.join(folder, "predictions"))
-    counts = metrics.confusion_counts(pairs)
-    if folder:
-        metrics.per_class_metrics(counts).write.parquet(os.path.join(folder, "per_class_metrics"))
-        metrics.confusion_long(counts).write.parquet(os.path.join(folder, "confusion_matrix"))
+    pairs.write.parquet(os.path.join(folder, "predictions"))
+    pairs = pairs.sparkSession.read.parquet(os.path.join(folder, "predictions"))
+    counts = materialize(metrics.confusion_counts(pairs), "confusion_counts")
+    metrics.per_class_metrics(counts).write.parquet(os.path.join(folder, "per_class_metrics"))
+    metrics.confusion_long(counts).write.parquet(os.path.join(folder, "confusion_matrix"))
     return metrics.summary_metrics(counts).select(
         "test_rows", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "weighted_fpr", "macro_f1"
     )
@@ -344,22 +380,22 @@ def fit_and_evaluate_untuned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Width V, smoothing 2, no tuning: metrics on the held-out rows."""
     prepared = prepare(spark, tables_dir)
     corpus = prepared.corpus
-    trained = train(spark, prepared.train, corpus.dictionary, corpus.vocabulary)
-    return _evaluate(trained, prepared.test, corpus.dictionary, os.path.join(prepared.folder, "untuned"))
+    trained = train(spark, prepared.train, corpus.vocabulary)
+    return _evaluate(trained, prepared.test, os.path.join(prepared.folder, "untuned"))
 
 
 def smoothing_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and test macro F1 for smoothing 1..7 at width V, from one set of sums."""
     prepared = prepare(spark, tables_dir)
     corpus = prepared.corpus
-    trained = train(spark, prepared.train, corpus.dictionary, corpus.vocabulary)
+    trained = train(spark, prepared.train, corpus.vocabulary)
     values = list(GRID_SMOOTHING)
     # The two sides are disjoint, so one scoring pass covers both.
     docs = prepared.train.select("_c0", "cuisine", "tokens", F.lit("train").alias("side")).unionByName(
         prepared.test.select("_c0", "cuisine", "tokens", F.lit("test").alias("side"))
     )
     scored = naive_bayes.predict_many(
-        trained.model, docs.select("_c0", "cuisine", "side"), trained.featurize(docs, corpus.dictionary), values
+        trained.model, docs.select("_c0", "cuisine", "side"), trained.featurize(docs), values
     )
     pairs = scored.select(
         "side", F.col("cuisine").alias("actual"), F.posexplode("_predictions").alias("i", "p")
@@ -376,9 +412,9 @@ def smoothing_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def classes_and_pairs(trained: TrainedModel, test: DataFrame, dictionary: DataFrame) -> DataFrame:
+def classes_and_pairs(trained: TrainedModel, test: DataFrame) -> DataFrame:
     """``_c0, actual, predicted_cuisine, score`` for held-out rows."""
-    scored = trained.predict(test.select("_c0", "cuisine", "tokens"), dictionary)
+    scored = trained.predict(test.select("_c0", "cuisine", "tokens"))
     return scored.select("_c0", F.col("cuisine").alias("actual"), "predicted_cuisine", "score")
 
 
@@ -403,12 +439,11 @@ def tune(spark: SparkSession, tables_dir: str, num_folds: int = split.NUM_FOLDS)
     rows = materialize(split.assign_folds(prepared.train.select("_c0", "cuisine", "tokens"), num_folds), "folds")
     labels = label_dictionary(rows)
     labels = spark.createDataFrame(labels.collect(), labels.schema)
-    hashes = materialize(features.token_hashes(rows, corpus.dictionary), "fold_hashes")
     widths = sorted(set(GRID_WIDTHS) | {corpus.vocabulary})
-    grid = tuning.cross_validate(spark, rows, hashes, labels, widths, list(GRID_SMOOTHING), num_folds)
+    grid = tuning.cross_validate(spark, rows, labels, widths, list(GRID_SMOOTHING), num_folds)
     best = grid.where(F.col("is_best")).first()
     width, smoothing = int(best["num_features"]), float(best["smoothing"])
-    model = train(spark, prepared.train, corpus.dictionary, width, smoothing)
+    model = train(spark, prepared.train, width, smoothing)
     model.save(os.path.join(prepared.folder, "tuned_model"))
     grid.write.parquet(os.path.join(prepared.folder, "grid"))
     return TuningResult(grid, width, smoothing, model, prepared)
@@ -428,7 +463,7 @@ def evaluate_tuned_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
     """Overall metrics of the tuned model on the held-out rows; writes the detail tables."""
     result = tune(spark, tables_dir)
     prepared = result.prepared
-    return _evaluate(result.model, prepared.test, prepared.corpus.dictionary, os.path.join(prepared.folder, "tuned"))
+    return _evaluate(result.model, prepared.test, os.path.join(prepared.folder, "tuned"))
 
 
 def cuisine_classifier_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,7 +481,7 @@ def cuisine_classifier_end_to_end(spark: SparkSession, tables_dir: str) -> DataF
     parsed = prepared.corpus.parsed
     profile.top_tokens(parsed).write.parquet(os.path.join(folder, "profile_top_ingredients"))
     profile.class_profile(parsed.select("cuisine")).write.parquet(os.path.join(folder, "profile_cuisines"))
-    summary = _evaluate(result.model, prepared.test, prepared.corpus.dictionary, os.path.join(folder, "tuned"))
+    summary = _evaluate(result.model, prepared.test, os.path.join(folder, "tuned"))
     return summary.select(
         F.lit(result.best_width).cast("int").alias("num_features"),
         F.lit(result.best_smoothing).alias("smoothing"),
@@ -473,13 +508,14 @@ def naive_bayes_holdout(
 ) -> DataFrame:
     """``_c0, actual, predicted_cuisine, score`` of held-out rows, model trained on the other side."""
     rows = cleaned_holdout_training(train_records, blocked)
-    trained = train(spark, rows, corpus.dictionary, corpus.vocabulary)
-    return classes_and_pairs(trained, parsed_test_rows(test_records), corpus.dictionary)
+    trained = train(spark, rows, corpus.vocabulary)
+    return classes_and_pairs(trained, parsed_test_rows(test_records))
 
 
 def holdout_metrics(pairs: DataFrame) -> dict[str, DataFrame]:
     """Every metric table of ``actual, predicted_cuisine`` pairs, keyed by name."""
-    counts = metrics.confusion_counts(pairs, "actual", "predicted_cuisine")
+    # Tiny and read many times below: stored so that the pairs are scored once.
+    counts = materialize(metrics.confusion_counts(pairs, "actual", "predicted_cuisine"), "confusion_counts")
     summary = metrics.summary_metrics(counts)
     return {
         "accuracy": summary.select(F.col("test_rows").alias("pairs"), "correct", "accuracy"),

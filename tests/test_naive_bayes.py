@@ -8,7 +8,6 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, StringIndexer
 from pyspark.sql import functions as F
 
-from mise.operators.naive_bayes import _label_of, _ranking_key
 from mise.operators import features, naive_bayes
 from mise.operators.profile import label_dictionary
 
@@ -75,12 +74,11 @@ def test_scores(spark, tokens, north, east, winner):
 def test_absent_class_is_never_predicted(spark):
     rows = [(1, "a", ["x"]), (2, "a", ["x", "y"]), (3, "c", ["z"]), (4, "c", ["z", "y"])]
     docs = spark.createDataFrame(rows, "_c0 long, cuisine string, tokens array<string>")
-    dictionary = features.term_dictionary(docs)
-    tf = features.term_frequencies(features.token_hashes(docs, dictionary), 16)
+    tf = features.term_frequencies(docs, 16)
     idf = features.idf_table(spark, tf, 4, 16, dense=False)
     model = naive_bayes.fit(docs, features.tf_idf(tf, idf), label_dictionary(docs), 16, 1.0)
     test = spark.createDataFrame([(9, ["z"]), (10, ["x"])], "_c0 long, tokens array<string>")
-    test_tf = features.term_frequencies(features.token_hashes(test, dictionary), 16)
+    test_tf = features.term_frequencies(test, 16)
     scored = naive_bayes.predict(model, test, features.tf_idf(test_tf, idf, unseen_idf=F.lit(math.log(5.0))))
     assert {r._c0: r.predicted_cuisine for r in scored.collect()} == {9: "c", 10: "a"}
 
@@ -93,8 +91,8 @@ def test_agrees_with_mllib_pipeline(spark, small_tables):
     train = records.where(F.col("_c0") % 4 != 0).select("_c0", "cuisine", "tokens")
     test = records.where(F.col("_c0") % 4 == 0).select("_c0", "cuisine", "tokens")
     width = 500
-    trained = classifier.train(spark, train, corpus.dictionary, width, 2.0)
-    mine = {r._c0: (r.predicted_cuisine, r.score) for r in trained.predict(test, corpus.dictionary).collect()}
+    trained = classifier.train(spark, train, width, 2.0)
+    mine = {r._c0: (r.predicted_cuisine, r.score) for r in trained.predict(test).collect()}
     indexer = StringIndexer(inputCol="cuisine", outputCol="label", stringOrderType="frequencyDesc")
     pipeline = Pipeline(stages=[
         indexer,
@@ -123,7 +121,13 @@ def test_smoothing_curve_agrees_with_untuned_evaluation(spark, small_tables):
     assert abs(curve[2.0].test_macro_f1 - untuned.macro_f1) < 1e-12
 
 
-def test_ranking_orders_any_score_and_prefers_the_lower_label(spark):
-    rows = [(3e6, 5), (3e6, 2), (-9e12, 0), (2.5, 70_000)]
-    frame = spark.createDataFrame(rows, "score double, label int").select(_ranking_key(F.col("score"), F.col("label")).alias("key"))
-    assert frame.agg(_label_of(F.max("key")), _label_of(F.min("key"))).first()[:] == (2, 0)
+def test_scores_of_any_size_rank_and_ties_go_to_the_lower_label(spark):
+    model, idf = _fit(spark)
+    values = spark.createDataFrame([(1, 1, 3e6), (2, 0, 9e12)], "_c0 long, bucket int, value double")
+    docs = spark.createDataFrame([(1,), (2,), (3,)], "_c0 long")
+    found = {r._c0: r for r in naive_bayes.predict(model, docs, values).collect()}
+    assert [found[i].predicted_cuisine for i in (1, 2, 3)] == ["east", "north", "north"] and found[1].score < -3e6
+    even = spark.createDataFrame([(1, "b", ["x"]), (2, "a", ["x"])], "_c0 long, cuisine string, tokens array<string>")
+    tf = features.term_frequencies(even, 8).withColumnRenamed("tf", "value")
+    tied = naive_bayes.predict(naive_bayes.fit(even, tf, label_dictionary(even), 8, 1.0), even, tf)
+    assert {(r.label, r.predicted_cuisine) for r in tied.collect()} == {(0, "a")}
