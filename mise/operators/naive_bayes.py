@@ -31,8 +31,11 @@ values at once, and a ``group`` column lets one pass score several models
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,9 +96,12 @@ class NaiveBayesModel:
         return [names.get(label) for label in range(max(names, default=-1) + 1)]
 
     def sums_by_bucket(self) -> DataFrame:
-        """``group, bucket, sums``: a bucket's sum for every label, null where the class has none."""
-        of_label = [F.sum(F.when(F.col("label") == c, F.col("sum"))) for c in range(len(self.label_names()))]
-        return self.sums.groupBy(GROUP, "bucket").agg(F.array(*of_label).alias("sums"))
+        """``group, bucket, sums``: a bucket's sum for every label, 0 where the class has none."""
+        by_label = F.map_from_entries(F.collect_list(F.struct("label", "sum")))
+        labels = F.sequence(F.lit(0), F.lit(len(self.label_names()) - 1))
+        rows = self.sums.groupBy(GROUP, "bucket").agg(by_label.alias("_by_label"))
+        sums = F.transform(labels, lambda c: F.coalesce(F.try_element_at("_by_label", c), F.lit(0.0)))
+        return rows.select(GROUP, "bucket", sums.alias("sums"))
 
     def likelihoods(self) -> DataFrame:
         """``cuisine, label_index, prior, bucket, log_likelihood`` for every class and bucket.
@@ -242,31 +248,45 @@ def class_scores(
     need no further shuffle.
     """
     had_group = GROUP in docs.columns
-    labels = range(len(model.label_names()))
     feats = _with_group(features).select(GROUP, doc_col, "bucket", "value").repartition(doc_col)
     met = join_checked(feats, model.sums_by_bucket(), [GROUP, "bucket"], "left")
-
-    def gain(smoothing: float, label: int) -> Column:
-        likelihood = F.log(F.get("sums", F.lit(label)) + F.lit(float(smoothing))) - F.lit(math.log(smoothing))
-        return F.coalesce(F.sum(F.col("value") * likelihood), F.lit(0.0))
-
-    gains = [F.array(*[gain(s, c) for c in labels]).alias(f"_gain{i}") for i, s in enumerate(smoothings)]
-    sums = met.groupBy(GROUP, doc_col).agg(F.sum("value").alias("_mass"), *gains)
-    out = _with_group(docs).join(sums, [GROUP, doc_col], "left")
+    seen = F.when(F.col("sums").isNotNull(), F.struct("value", "sums"))
+    met = met.groupBy(GROUP, doc_col).agg(F.sum("value").alias("_mass"), F.collect_list(seen).alias("_seen"))
+    out = _with_group(docs).join(met, [GROUP, doc_col], "left")
     out = join_checked(out, _class_parameters(model, smoothings), GROUP, "left")
+
     mass = F.coalesce("_mass", F.lit(0.0))
-    scores = [
-        F.array(*[
-            F.get(f"_prior{i}", F.lit(c)) + mass * F.get(f"_slope{i}", F.lit(c)) + F.coalesce(F.get(f"_gain{i}", F.lit(c)), F.lit(0.0))
-            for c in labels
-        ])
-        for i in range(len(smoothings))
-    ]
-    used = [f"_{name}{i}" for i in range(len(smoothings)) for name in ("prior", "slope", "gain")]
-    out = out.withColumn("_scores", F.array(*scores)).drop("_mass", *used)
+    unseen = [F.zip_with(f"_prior{i}", f"_slope{i}", lambda p, slope: p + mass * slope) for i in range(len(smoothings))]
+    seen = F.coalesce("_seen", F.array().cast(out.schema["_seen"].dataType))
+    scores = F.arrow_udf(_adder(smoothings), "array<double>")(seen, F.concat(*unseen))
+    count = len(model.label_names())
+    used = [f"_{name}{i}" for i in range(len(smoothings)) for name in ("prior", "slope")]
+    out = out.withColumn("_all", scores).drop("_mass", "_seen", *used)
+    parts = [F.slice("_all", i * count + 1, count) for i in range(len(smoothings))]
+    out = out.withColumn("_scores", F.array(*parts)).drop("_all")
     return out if had_group else out.drop(GROUP)
 
 
+def _adder(smoothings: list[float]) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """A function that adds what the seen features of each document say to its scores, one smoothing after the other."""
+
+    def add(seen: pa.Array, unseen: pa.Array) -> pa.Array:
+        sizes = seen.value_lengths().to_numpy(zero_copy_only=False)
+        scores = unseen.flatten().to_numpy(zero_copy_only=False).reshape(len(sizes), len(smoothings), -1).copy()
+        features = seen.flatten()
+        if len(features):
+            value = features.field("value").to_numpy()[:, None]
+            sums = features.field("sums").flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+            starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+            for i, smoothing in enumerate(smoothings):
+                scores[sizes > 0, i] += np.add.reduceat(value * np.log1p(sums / smoothing), starts)
+        flat = pa.array(scores.ravel(), from_pandas=True)
+        width = scores.shape[1] * scores.shape[2]
+        return pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype="int32") * width, flat)
+
+    return add
+
+
 def _class_parameters(model: NaiveBayesModel, smoothings: list[float]) -> DataFrame:
     """Per group, arrays over the labels: ``_prior{i}`` and ``_slope{i} = ln s_i - ln(T_c + D s_i)``.
 
