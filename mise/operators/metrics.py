@@ -129,10 +129,3 @@ def grouped_weighted_f1(counts: DataFrame, keys: list[str]) -> DataFrame:
     f1 = grouped_f1(counts, keys)
     return f1.groupBy(*keys).agg((F.sum(F.col("support") * F.col("f1")) / F.sum("support")).alias("weighted_f1"))
 
-
-def spread_cells(wide: DataFrame, width: int, prefix: str = "_") -> DataFrame:
-    """Spread the ``cells`` array into numbered columns ``_1 .. _width`` in one projection."""
-    return wide.select(
-        *[c for c in wide.columns if c != "cells"],
-        *[F.get(F.col("cells"), i).alias(f"{prefix}{i + 1}") for i in range(width)],
-    )

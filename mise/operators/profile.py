@@ -167,3 +167,20 @@ def class_weights(records: DataFrame, class_col: str = "cuisine") -> DataFrame:
         (F.sum("rows").over(whole) / (F.count(F.lit(1)).over(whole) * F.col("rows"))).alias("weight"),
     )
     return records.join(F.broadcast(sizes), class_col)
+
+
+def pairs_in_lists(parsed: DataFrame, min_rows: int) -> DataFrame:
+    """``a, b, recipes``: pairs of different tokens, a before b, that at least ``min_rows`` lists hold.
+
+    A list makes its own pairs, and pairs are counted inside each task before
+    the shuffle, so a token that most lists hold does not gather its rows anywhere.
+    """
+    items = parsed.select(F.sort_array(F.array_distinct("tokens")).alias("items"))
+    firsts = items.select("items", F.posexplode("items").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("recipes")).where(F.col("recipes") >= min_rows)
+
+
+def array_to_columns(df: DataFrame, array_col: str, width: int) -> DataFrame:
+    """Replace an array by columns ``_1`` to ``_width``; elements that an array lacks are null."""
+    return df.select("*", *[F.get(array_col, F.lit(i)).alias(f"_{i + 1}") for i in range(width)]).drop(array_col)

@@ -30,6 +30,7 @@ from mise.functions.days import utc_day
 from mise.operators import clean, features, metrics, naive_bayes, split
 from mise.operators.profile import label_dictionary
 from mise.operators.records import with_tokens
+from mise.plans import feed
 from mise.session import materialize, new_run_dir
 from mise.sources.recipes import read_blocked, read_recipes, read_unlabelled, read_uploads
 
@@ -418,6 +419,33 @@ def classes_and_pairs(trained: TrainedModel, test: DataFrame) -> DataFrame:
     return scored.select("_c0", F.col("cuisine").alias("actual"), "predicted_cuisine", "score")
 
 
+def retrain_on_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the export's model with one of the table that the uploads have updated; save the better.
+
+    Ids divisible by five are held out of both models, and their updated rows test
+    both.  The higher weighted F1 is chosen, the current model on a tie.
+    """
+    folder = new_run_dir(spark, "retrain_on_uploads")
+    corpus = build_corpus(spark, tables_dir)
+    updated = with_tokens(feed.upsert_recipes_from_uploads(spark, tables_dir)).withColumn("_c0", F.col("id"))
+    updated = materialize(updated.select("_c0", "id", "cuisine", "tokens", "status"), "updated_recipes")
+    held_out = F.coalesce(F.col("id") % 5 == 0, F.lit(False))
+    test = parsed_test_rows(updated.where(held_out & F.col("cuisine").isNotNull()))
+    models, rows = {}, []
+    for name, table in (("current", corpus.parsed), ("retrained", updated)):
+        records = table.where(~held_out & F.col("cuisine").isNotNull())
+        training = cleaned_holdout_training(records, read_blocked(spark, tables_dir))
+        models[name] = train(spark, training, corpus.vocabulary)
+        found = _evaluate(models[name], test, os.path.join(folder, name)).first()
+        rows.append((name, models[name].labels.agg(F.sum("rows")).first()[0], found))
+    chosen, _, _ = max(rows, key=lambda row: row[2]["weighted_f1"] or 0.0)
+    models[chosen].save(os.path.join(folder, "model"))
+    return spark.createDataFrame(
+        [(name, n, m["test_rows"], m["accuracy"], m["weighted_f1"], m["macro_f1"], name == chosen) for name, n, m in rows],
+        "model string, training_rows bigint, test_rows bigint, accuracy double, weighted_f1 double, macro_f1 double, chosen boolean",
+    )
+
+
 # --- tuning -----------------------------------------------------------------------------
 
 

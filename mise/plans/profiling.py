@@ -15,6 +15,8 @@ from mise.operators import profile
 from mise.operators.records import explode_tokens, labelled_records, with_tokens
 from mise.sources.recipes import read_recipes, read_unlabelled, read_uploads
 
+COMMON_PAIR_RECIPES = 10
+
 
 def scan_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled export as stored, read with its declared schema."""
@@ -58,6 +60,11 @@ def explode_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exploded.select("_c0", F.col("position").cast("int"), "id", "cuisine", "ingredient")
 
 
+def ingredient_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingredient pairs that appear together in at least ten recipes."""
+    return profile.pairs_in_lists(with_tokens(read_recipes(spark, tables_dir)), COMMON_PAIR_RECIPES)
+
+
 def canonical_ingredient_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``_c0, content_key``: sorted tokens, repeats kept."""
     parsed = with_tokens(read_recipes(spark, tables_dir))
@@ -171,6 +178,13 @@ EXPLODE_INGREDIENTS_SQL = f"SELECT _c0, position, id, cuisine, ingredient FROM {
 
 CANONICAL_INGREDIENT_LISTS_SQL = f"SELECT _c0, list_sort(tokens) AS content_key FROM {PARSED_RECIPES}"
 
+INGREDIENT_COOCCURRENCE_SQL = f"""
+SELECT a, b, count(*) AS recipes FROM (
+  SELECT a, unnest(items) AS b FROM (
+    SELECT items, unnest(items) AS a FROM (SELECT list_distinct(tokens) AS items FROM {PARSED_RECIPES})))
+WHERE a < b GROUP BY a, b HAVING count(*) >= {COMMON_PAIR_RECIPES}
+"""
+
 REPEATED_RECIPE_IDS_SQL = """
 SELECT id, count(*) AS rows, count(DISTINCT row(cuisine, ingredients)) AS distinct_versions,
        list_sort(list_distinct(list(cuisine))) AS cuisines
