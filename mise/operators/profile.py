@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mise.operators.joins import join_checked
 from mise.operators.ordering import global_row_number
 from mise.operators.records import explode_tokens
 
@@ -115,7 +116,7 @@ def tokens_by_class(records: DataFrame, class_col: str = "cuisine") -> DataFrame
         F.count(F.lit(1)).alias("occurrences"), F.count_if(F.col("first")).alias("recipes")
     )
     sizes = class_counts(records, class_col).withColumnRenamed("rows", "_class_rows")
-    return counts.join(F.broadcast(sizes), class_col).select(
+    return join_checked(counts, sizes, class_col).select(
         F.col(class_col).alias("cuisine"),
         "ingredient",
         "occurrences",
@@ -155,7 +156,7 @@ def class_size_per_row(records: DataFrame, class_col: str = "cuisine") -> DataFr
     windowing over each class, which would put a whole class in one task.
     """
     sizes = class_counts(records, class_col).withColumnRenamed("rows", "cuisine_count")
-    return records.join(F.broadcast(sizes), class_col)
+    return join_checked(records, sizes, class_col)
 
 
 def class_weights(records: DataFrame, class_col: str = "cuisine") -> DataFrame:
@@ -166,7 +167,7 @@ def class_weights(records: DataFrame, class_col: str = "cuisine") -> DataFrame:
         class_col,
         (F.sum("rows").over(whole) / (F.count(F.lit(1)).over(whole) * F.col("rows"))).alias("weight"),
     )
-    return records.join(F.broadcast(sizes), class_col)
+    return join_checked(records, sizes, class_col)
 
 
 def pairs_in_lists(parsed: DataFrame, min_rows: int) -> DataFrame:
