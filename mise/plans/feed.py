@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mise.functions.days import utc_day
 from mise.operators import approx, uploads
+from mise.operators.joins import join_checked
 from mise.operators.records import labelled_records, with_tokens
 from mise.plans.profiling import PARSED_RECIPES
 from mise.session import new_run_dir
@@ -53,7 +54,7 @@ def cuisine_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("_n")
     )
     export = export.select("cuisine", (F.lit(100.0) * F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("export_share"))
-    joined = monthly.join(F.broadcast(export), "cuisine", "left")
+    joined = join_checked(monthly, export, "cuisine", "left")
     share = F.coalesce(F.col("export_share"), F.lit(0.0))
     return joined.select(
         "month", "cuisine", "uploads", "upload_share", share.alias("export_share"),
