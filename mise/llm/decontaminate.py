@@ -93,7 +93,8 @@ def benchmark_matches(
     joining back where ids repeat or are null.
 
     Windows are cut only where a document shares one of the shingles that a
-    similar window cannot lack, so no similar window goes missing there.  Each
+    similar window cannot lack, so no similar window goes missing there.  A window
+    stays inside its document, and a document shorter than the item is one window.  Each
     gets a SimHash fingerprint, and blocks of its bits are looked up among the
     values near the items' own blocks.  That finds all items of the same length
     within 17 bits, which the exact similarity then confirms.
@@ -105,9 +106,14 @@ def benchmark_matches(
     items = materialize(_items(benchmark, item_id_col, item_text_col), "benchmark-items")
     text = F.col(f"`{text_col}`")
     keyed = docs.select(F.col(f"`{id_col}`").alias("doc"), F.xxhash64(text).alias("text_key"), words_of(text).alias("words"))
-    hashed = keyed.select("doc", "text_key", F.posexplode(shingle_hashes(F.col("words"), SHINGLE_WORDS)).alias("pos", "hash"))
-    starts = join_checked(hashed, _anchors(items), "hash").select("doc", "text_key", (F.col("pos") - F.col("at")).alias("start"), "n_words")
-    starts = materialize(starts.where("start >= 0").distinct(), "benchmark-windows")
+    hashed = keyed.select(
+        "doc", "text_key", F.size("words").alias("length"), F.posexplode(shingle_hashes(F.col("words"), SHINGLE_WORDS)).alias("pos", "hash")
+    )
+    # A document may begin or end inside an item: the window then moves to the document's edge.
+    last = F.greatest(F.col("length") - F.col("n_words"), F.lit(0))
+    start = F.least(F.greatest(F.col("pos") - F.col("at"), F.lit(0)), last)
+    starts = join_checked(hashed, _anchors(items), "hash").select("doc", "text_key", start.alias("start"), "n_words")
+    starts = materialize(starts.distinct(), "benchmark-windows")
 
     # Only the documents with windows are split into words again.
     texts = docs.select(F.col(f"`{id_col}`").alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
@@ -116,7 +122,7 @@ def benchmark_matches(
         starts.doc, starts.text_key, "start", "n_words",
         F.slice(words_of(F.col("text")), F.col("start") + 1, F.col("n_words")).alias("words"),
     )
-    windows = materialize(cut.distinct(), "window-words").where(F.size("words") == F.col("n_words")).select(
+    windows = materialize(cut.distinct(), "window-words").select(
         "doc", "text_key", "start", "n_words", shingle_hashes(F.col("words"), SHINGLE_WORDS).alias("shingles")
     ).distinct()
     windows = windows.withColumn("print", fingerprint_of(F.col("shingles")))

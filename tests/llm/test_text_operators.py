@@ -171,3 +171,12 @@ def test_benchmark_items_are_found_inside_documents(spark):
     assert {(r.doc, r.item_id) for r in found.collect()} == {(0, 1), (1, 2), (6, 1), (None, 1)}
     kept = decontaminate.without_benchmark(frame, "doc_id", "text", found)
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
+
+
+def test_benchmark_items_cut_by_the_edge_of_a_document_are_found(spark):
+    item = prose(70, 40).split()
+    texts = [item[1:] + prose(71, 60).split(), prose(72, 60).split() + item[:-1], item[1:-1], item[:25]]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    found = decontaminate.benchmark_matches(frame, "doc_id", "text", benchmark, "item_id", "text").collect()
+    assert {(r.doc, r.start_word) for r in found} == {(0, 0), (1, 59), (2, 0)}
