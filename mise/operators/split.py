@@ -5,11 +5,10 @@ Spark's 64-bit xxHash, so it does not change with partitioning, row order or
 reruns.
 
 The stratified split gives each class exactly ``n - round((1 - f) * n)`` test
-rows.  Ranking a whole class in one window would put a class holding a third
-of the data into one task, so rows are ranked inside (class, hash range)
-slices instead: a small histogram of rows per slice gives each slice's
-starting rank, and a row's rank in its class is that start plus its position
-in the slice.
+rows: those behind a cut in the class's hash order.  The cut is found by
+counting rows per hash range, ten bits at a time, and keeping only the range
+that holds it.  So no class is sorted as a whole, and the rows themselves are
+only compared with their class's cut.
 """
 
 from __future__ import annotations
@@ -18,14 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mise.operators.joins import join_checked
+from mise.session import materialize
 
 SEED = 42
 TEST_FRACTION = 0.2
 NUM_FOLDS = 5
-# Hash-range slices per class: a class of n rows is ranked in windows of about
-# n / 2^20 rows, and the slice histogram has at most min(rows, classes x 2^20)
-# rows (one per non-empty slice).
-RANGE_BITS = 20
+# The hash has 63 bits; its ranges are searched so many bits at a time, so often.
+HASH_BITS = 63
+STEP_BITS = 10
+STEPS = 2
 _MAX_LONG = (1 << 63) - 1
 
 
@@ -39,6 +39,30 @@ def unit_interval(seed: int, salt: str, key: Column) -> Column:
     return row_hash(seed, salt, key) / F.lit(float(1 << 63))
 
 
+def _class_cuts(keyed: DataFrame, train_fraction: float) -> DataFrame:
+    """The last training row of each class in hash order: ``_class, _cut_h, _cut_key``.
+
+    ``keyed`` has ``_class, _h, _key``.  A class without training rows has no cut.
+    """
+    left = keyed
+    share = F.lit(str(train_fraction)).cast("decimal(20,10)")
+    for step in range(STEPS):
+        part = F.shiftright("_h", HASH_BITS - STEP_BITS * (step + 1))
+        sums = left.groupBy("_class", *([] if step == 0 else ["_rest"]), part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+        if step == 0:
+            whole = F.sum("_n").over(Window.partitionBy("_class"))
+            sums = sums.withColumn("_rest", F.round(share * whole).cast("bigint"))
+        before = F.sum("_n").over(Window.partitionBy("_class").orderBy("_part")) - F.col("_n")
+        holds = sums.withColumn("_before", before).where("_before < _rest and _before + _n >= _rest")
+        chosen = holds.select("_class", F.col("_part").alias("_at"), (F.col("_rest") - F.col("_before")).alias("_rest"))
+        rows = left.select("_class", "_h", "_key").withColumn("_at", part)
+        left = materialize(join_checked(rows, chosen, ["_class", "_at"]).drop("_at"), "split_cut")
+    place = F.row_number().over(Window.partitionBy("_class").orderBy("_h", "_key"))
+    return left.withColumn("_place", place).where("_place = _rest").select(
+        "_class", F.col("_h").alias("_cut_h"), F.col("_key").alias("_cut_key")
+    )
+
+
 def split_stratified(
     records: DataFrame,
     test_fraction: float = TEST_FRACTION,
@@ -46,24 +70,18 @@ def split_stratified(
     class_col: str = "cuisine",
     key_col: str = "_c0",
 ) -> DataFrame:
-    """Add ``split`` = 'train' / 'test' with exact per-class test counts."""
-    keyed = records.withColumn("_h", row_hash(seed, "split", F.col(key_col)))
-    keyed = keyed.withColumn("_range", F.shiftright(F.col("_h"), 63 - RANGE_BITS))
-    histogram = keyed.groupBy(class_col, "_range").agg(F.count(F.lit(1)).alias("_slice_rows"))
-    in_class = Window.partitionBy(class_col)
-    before = Window.partitionBy(class_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    train_share = F.lit(str(1 - test_fraction)).cast("decimal(20,10)")
-    histogram = histogram.select(
-        class_col,
-        "_range",
-        F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)).alias("_start"),
-        F.round(train_share * F.sum("_slice_rows").over(in_class)).cast("bigint").alias("_train_rows"),
-    )
-    sliced = join_checked(keyed, histogram, [class_col, "_range"], "inner")
-    in_slice = Window.partitionBy(class_col, "_range").orderBy("_h", key_col)
-    rank = F.col("_start") + F.row_number().over(in_slice)
-    split = F.when(rank <= F.col("_train_rows"), F.lit("train")).otherwise(F.lit("test"))
-    return sliced.withColumn("split", split).drop("_h", "_range", "_start", "_train_rows")
+    """Add ``split`` = 'train' / 'test' with exact per-class test counts.
+
+    Rows that share a key get the same side, so where keys repeat a class can be
+    off by the repeats of one key.  Rows without a class are 'test'.
+    """
+    h = row_hash(seed, "split", F.col(key_col))
+    slim = records.select(F.col(class_col).alias("_class"), h.alias("_h"), F.col(key_col).alias("_key"))
+    cuts = _class_cuts(materialize(slim.where("_class is not null"), "split_keys"), 1 - test_fraction)
+    joined = join_checked(records, cuts.withColumnRenamed("_class", class_col), class_col, "left")
+    in_train = (h < F.col("_cut_h")) | ((h == F.col("_cut_h")) & (F.col(key_col) <= F.col("_cut_key")))
+    split = F.when(in_train, F.lit("train")).otherwise(F.lit("test"))
+    return joined.withColumn("split", split).drop("_cut_h", "_cut_key")
 
 
 def split_random(
