@@ -3,12 +3,12 @@
 A ``row_number()`` over an unpartitioned window pulls every row into one
 task.  ``global_row_number`` instead range-partitions and sorts the rows,
 counts each sorted partition, and adds each partition's offset to the row's
-position inside it; only one count per partition reaches the driver.
+position inside it.  The table of offsets has one row per partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mise.session import materialize
@@ -26,15 +26,9 @@ def global_row_number(df: DataFrame, order: list[Column], out_col: str = "rank")
     sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     sorted_rows = materialize(sorted_rows, "sorted")
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
-    counts = sorted_rows.groupBy(part.alias("_part")).count().collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets[row["_part"]] = running
-        running += row["count"]
-    offset_col = F.lit(0).cast("bigint")
-    if offsets:
-        offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
-        offset_col = F.element_at(offset_map, part)
+    counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")
+    offsets = F.broadcast(counts.select("_part", before.alias("_before")))
     position = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return sorted_rows.withColumn(out_col, offset_col + position + 1).drop("_mid")
+    numbered = sorted_rows.withColumn("_part", part).join(offsets, "_part")
+    return numbered.withColumn(out_col, F.col("_before") + position + 1).drop("_part", "_before", "_mid")

@@ -12,7 +12,7 @@ its raw rows onto one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mise.functions.days import utc_day
@@ -76,7 +76,7 @@ def late_upload_report(uploads: DataFrame) -> DataFrame:
     An upload is out of order when some upload with a smaller id has a later
     event time.  The running maximum of event time over upload ids is computed
     without a global window: rows are range-partitioned by upload id, each
-    partition's maximum reaches the driver (one value per partition), and a
+    partition's maximum goes to a table with one row per partition, and a
     row's running maximum is the maximum of the earlier partitions combined
     with a window inside its own partition.
     """
@@ -95,22 +95,14 @@ def late_upload_report(uploads: DataFrame) -> DataFrame:
 
 def earlier_maximum(df: DataFrame, order_col: str, value_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``_earlier_max``: the maximum of ``value_col`` over rows with a smaller ``order_col``."""
-    from pyspark.sql import Window
-
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
     ranged = materialize(ranged, "range_partitioned")
-    maxima = sorted(ranged.groupBy("_part").agg(F.max(value_col).alias("m")).collect(), key=lambda r: r["_part"])
-    running = None
-    entries = []
-    for row in maxima:
-        if running is not None:
-            entries.extend([F.lit(row["_part"]), F.lit(running)])
-        running = row["m"] if running is None else max(running, row["m"])
-    before_part = F.try_element_at(F.create_map(*entries), F.col("_part")) if entries else F.lit(None)
+    maxima = ranged.groupBy("_part").agg(F.max(value_col).alias("_max"))
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.broadcast(maxima.select("_part", F.max("_max").over(earlier_parts).alias("_before")))
     inside = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     within = F.max(value_col).over(inside)
-    return ranged.withColumn("_earlier_max", F.greatest(before_part.cast(df.schema[value_col].dataType), within)).drop(
-        "_part"
-    )
+    joined = ranged.join(before, "_part")
+    return joined.withColumn("_earlier_max", F.greatest("_before", within)).drop("_part", "_before")
