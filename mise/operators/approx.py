@@ -26,20 +26,15 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_tokens(parsed: DataFrame, class_col: str = "cuisine") -> DataFrame:
-    """Estimated distinct tokens per class, plus one row (class null) over all rows."""
-    exploded = explode_tokens(parsed.select(class_col, "tokens"))
-    per_class = exploded.where(F.col(class_col).isNotNull()).groupBy(class_col).agg(
-        F.approx_count_distinct("ingredient", DISTINCT_RSD).alias("distinct_ingredients")
-    )
-    classes_without_tokens = parsed.where(F.col(class_col).isNotNull()).select(class_col).distinct()
-    per_class = classes_without_tokens.join(per_class, class_col, "left").select(
-        F.col(class_col).alias("cuisine"), F.coalesce("distinct_ingredients", F.lit(0)).alias("distinct_ingredients")
-    )
-    overall = exploded.agg(
-        F.lit(None).cast("string").alias("cuisine"),
-        F.approx_count_distinct("ingredient", DISTINCT_RSD).alias("distinct_ingredients"),
+    """Estimated distinct tokens per class, plus one row (class null) over all rows; no rows for an empty table.
+
+    One pass feeds both kinds of sketch.  Classes without any token count 0.
+    """
+    items = parsed.select(F.col(class_col).alias("cuisine"), F.explode_outer("tokens").alias("ingredient"))
+    counts = items.rollup("cuisine").agg(
+        F.grouping("cuisine").alias("overall"), F.approx_count_distinct("ingredient", DISTINCT_RSD).alias("distinct_ingredients")
     )
-    return per_class.unionByName(overall)
+    return counts.where("overall = 1 or cuisine is not null").select("cuisine", "distinct_ingredients")
 
 
 def heavy_hitters(parsed: DataFrame, k: int = 200) -> DataFrame:

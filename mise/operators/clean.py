@@ -104,25 +104,34 @@ def cleaned_training_rows(records: DataFrame, blocked: DataFrame | None, class_c
 def cleaning_row_counts(labelled: DataFrame, blocked: DataFrame, class_col: str = "cuisine") -> DataFrame:
     """Rows left after each cleaning step, from one pass over the parsed table.
 
-    ``labelled`` is every input row with ``status`` and ``content_key``.
+    ``labelled`` is every input row with ``status`` and ``content_key``.  Rows are
+    counted by key and class, then by key, and each key says how many of its rows
+    every step keeps, so no row is joined back to its key.
     """
     is_record = F.col(class_col).isNotNull()
     is_parsed = is_record & F.col("status").isin("ok", "empty")
-    records = labelled.where(is_parsed)
-    stats = key_statistics(records, blocked, class_col)
-    joined = labelled.join(stats, KEY, "left")
-    no_conflict = is_parsed & ~F.coalesce(F.col("conflict"), F.lit(False))
-    not_blocked = no_conflict & ~F.coalesce(F.col("blocked"), F.lit(False))
-    first = not_blocked & (F.col("_c0") == F.col("key_min_c0"))
-    totals = joined.agg(
-        F.count(F.lit(1)).alias("input"),
-        F.count_if(is_record).alias("records"),
-        F.count_if(is_parsed).alias("parsed"),
-        F.count_if(no_conflict).alias("no_conflicts"),
-        F.count_if(not_blocked).alias("not_blocked"),
-        F.count_if(first).alias("deduplicated"),
+    per_class = labelled.groupBy(KEY, class_col).agg(
+        F.count(F.lit(1)).alias("input"), F.count_if(is_record).alias("records"), F.count_if(is_parsed).alias("parsed")
+    )
+    per_key = per_class.groupBy(KEY).agg(
+        F.sum("input").alias("input"),
+        F.sum("records").alias("records"),
+        F.sum("parsed").alias("parsed"),
+        F.count_if(F.col("parsed") > 0).alias("classes"),
     )
-    stages = ["input", "records", "parsed", "no_conflicts", "not_blocked", "deduplicated"]
+    lists = blocked.select(F.col("ingredients").alias(KEY), F.lit(True).alias("blocked")).distinct()
+    marked = join_checked(per_key, lists, KEY, "left")
+    one_class = F.col("classes") == 1
+    kept = one_class & F.col("blocked").isNull()
+    stages = {
+        "input": F.sum("input"),
+        "records": F.sum("records"),
+        "parsed": F.sum("parsed"),
+        "no_conflicts": F.sum(F.when(one_class, F.col("parsed"))),
+        "not_blocked": F.sum(F.when(kept, F.col("parsed"))),
+        "deduplicated": F.count_if(kept),
+    }
+    totals = marked.agg(*[F.coalesce(n, F.lit(0)).alias(stage) for stage, n in stages.items()])
     pairs = ", ".join(f"{i + 1}, '{s}', {s}" for i, s in enumerate(stages))
     return totals.selectExpr(f"stack({len(stages)}, {pairs}) as (step, stage, rows)").select(
         F.col("step").cast("int"), "stage", F.col("rows").cast("bigint")

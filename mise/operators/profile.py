@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mise.operators.joins import join_checked
 from mise.operators.ordering import global_row_number
 from mise.operators.records import explode_tokens
+from mise.session import materialize
 
 TOP_K = 20
 
@@ -28,6 +29,22 @@ def token_counts(parsed: DataFrame, token_col: str = "tokens") -> DataFrame:
     )
 
 
+def _counts_and_rows(parsed: DataFrame) -> DataFrame:
+    """``ingredient, occurrences, recipes, starts``: token counts that also account for every row.
+
+    ``starts`` counts the rows that begin with the token, and rows without tokens
+    under a null ingredient with no occurrences.  So it adds up to the rows of
+    ``parsed``, and totals need no second parse.
+    """
+    items = parsed.select("tokens", F.posexplode_outer("tokens").alias("position", "ingredient"))
+    first = F.array_position("tokens", F.col("ingredient")) == F.col("position") + 1
+    return items.groupBy("ingredient").agg(
+        F.count("position").alias("occurrences"),
+        F.count_if(first).alias("recipes"),
+        F.count_if(F.coalesce(F.col("position"), F.lit(0)) == 0).alias("starts"),
+    )
+
+
 def token_rank(parsed: DataFrame) -> DataFrame:
     """Every token ranked by occurrences (desc), ties by token, with its share in percent."""
     counts = token_counts(parsed).select("ingredient", "occurrences")
@@ -43,10 +60,10 @@ def token_rank(parsed: DataFrame) -> DataFrame:
 
 def top_tokens(parsed: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` most frequent tokens with their share of occurrences and of rows."""
-    counts = token_counts(parsed)
-    top = counts.orderBy(F.desc("occurrences"), F.asc("ingredient")).limit(k)
-    all_occurrences = parsed.agg(F.sum(F.size("tokens"))).scalar()
-    all_rows = parsed.agg(F.count(F.lit(1))).scalar()
+    counts = materialize(_counts_and_rows(parsed), "token_counts")
+    top = counts.where("occurrences > 0").orderBy(F.desc("occurrences"), F.asc("ingredient")).limit(k)
+    all_occurrences = counts.agg(F.sum("occurrences")).scalar()
+    all_rows = counts.agg(F.sum("starts")).scalar()
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("occurrences"), F.asc("ingredient")))
     )
@@ -61,12 +78,10 @@ def top_tokens(parsed: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def vocabulary_size(parsed: DataFrame) -> DataFrame:
     """``vocabulary, occurrences, recipes``: distinct tokens, all tokens, all rows."""
-    counts = token_counts(parsed)
-    rows = parsed.agg(F.count(F.lit(1))).scalar()
-    return counts.agg(
-        F.count(F.lit(1)).alias("vocabulary"),
+    return _counts_and_rows(parsed).agg(
+        F.count_if(F.col("occurrences") > 0).alias("vocabulary"),
         F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("occurrences"),
-        rows.alias("recipes"),
+        F.coalesce(F.sum("starts"), F.lit(0)).cast("bigint").alias("recipes"),
     )
 
 
