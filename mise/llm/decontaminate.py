@@ -106,9 +106,9 @@ def benchmark_matches(
     items = materialize(_items(benchmark, item_id_col, item_text_col), "benchmark-items")
     text = F.col(f"`{text_col}`")
     keyed = docs.select(F.col(f"`{id_col}`").alias("doc"), F.xxhash64(text).alias("text_key"), words_of(text).alias("words"))
-    hashed = keyed.select(
-        "doc", "text_key", F.size("words").alias("length"), F.posexplode(shingle_hashes(F.col("words"), SHINGLE_WORDS)).alias("pos", "hash")
-    )
+    # The length is taken before the words are spread, or every shingle's row would carry all words.
+    sized = keyed.withColumn("length", F.size("words"))
+    hashed = sized.select("doc", "text_key", "length", F.posexplode(shingle_hashes(F.col("words"), SHINGLE_WORDS)).alias("pos", "hash"))
     # A document may begin or end inside an item: the window then moves to the document's edge.
     last = F.greatest(F.col("length") - F.col("n_words"), F.lit(0))
     start = F.least(F.greatest(F.col("pos") - F.col("at"), F.lit(0)), last)
