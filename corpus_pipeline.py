@@ -22,17 +22,20 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no text or no letter in it.
+    """Give documents without a language label the language recognised in their text.
 
-    Learns from the language labels of the documents themselves.  If none has
-    one, nothing can be recognised and nothing but such documents is dropped.
+    Documents without a recognisable language, that is without text or a letter
+    in it, are dropped.  Learns from the labels of the documents themselves.  If
+    none has one, nothing can be recognised and the others stay without a label.
     """
-    rows = _numbered(docs)
-    if rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty():
-        return rows.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
-    model = language.learn_languages(rows, "row", "text", "lang")
-    unknown = language.identify(rows, "row", "text", model).where(F.col("lang_pred") == language.UNKNOWN)
-    return rows.join(unknown.select("row"), "row", "left_anti").select(*COLUMNS)
+    has_letter = F.col("text").rlike(r"\p{L}")
+    if docs.where(F.col("lang").isNotNull() & has_letter).isEmpty():
+        return docs.where(has_letter).select(*COLUMNS)
+    model = language.learn_languages(docs.withColumn("row", F.monotonically_increasing_id()), "row", "text", "lang")
+    # Each document goes along whole in place of an id, so nothing has to be joined back.
+    whole = docs.select(F.struct(*COLUMNS).alias("doc"), "text")
+    found = language.identify(whole, "doc", "text", model).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.select("doc.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

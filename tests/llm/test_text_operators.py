@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mise.llm import chat, components, decontaminate, html_text, language, mixing, phrases, secret_scan, simhash, token_files, toxicity
 
 WORDS = "river stone garden window letter summer market bridge forest silver candle harbor meadow button ladder pencil".split()
@@ -75,6 +76,20 @@ def test_languages_are_told_apart_on_held_out_text(spark):
     assert np.mean([found[i].lang_pred == lang for i, _, lang in test[:60]]) > 0.95
 
 
+def test_documents_without_a_label_get_their_recognised_language(spark):
+    rng = np.random.default_rng(1)
+    syllables = {"aa": ["ka", "ri", "to", "nu"], "bb": ["sch", "ung", "eit", "ver"]}
+    make = lambda lang: "".join(rng.choice(syllables[lang]) + (" " if rng.random() < 0.3 else "") for _ in range(60))
+    known = [(i, make(lang), lang, "src1", i) for i, lang in enumerate(["aa", "bb"] * 150)]
+    # Repeated and missing ids, and a label that the text does not bear out.
+    others = [(1, make("bb"), None, "src1", 1), (None, make("aa"), None, None, None), (1, make("aa"), "bb", "src2", 2)]
+    dropped = [(2, None, "aa", "src1", 0), (3, "12 %", None, "src1", 4)]
+    frame = spark.createDataFrame(known + others + dropped, "doc_id int, text string, lang string, source string, n_chars int")
+    found = corpus_pipeline.keep_known_languages(spark, frame, "")
+    wanted = known + [(*others[0][:2], "bb", *others[0][3:]), (*others[1][:2], "aa", *others[1][3:]), others[2]]
+    assert found.columns == frame.columns and sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, wanted))
+
+
 def test_budgets_go_to_siblings_before_other_branches():
     tokens = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
     given = mixing.leaf_budgets(tokens, {}, 400, 2)
