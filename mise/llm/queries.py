@@ -25,7 +25,8 @@ MIX_WEIGHTS = {
     ("web",): 4.0,
     **{(domain, "en"): 3.0 for domain in ("reference", "forum", "web")},
 }
-MIX_SHARE = 0.6
+# As many tokens as there are: the weights shift them between branches and take none away.
+MIX_SHARE = 1.0
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

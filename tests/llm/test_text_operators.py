@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from mise.llm import chat, components, decontaminate, html_text, language, mixing, phrases, secret_scan, simhash, token_files, toxicity
+from mise.llm import chat, components, decontaminate, html_text, language, mixing, phrases, queries, secret_scan, simhash, token_files, toxicity
 
 WORDS = "river stone garden window letter summer market bridge forest silver candle harbor meadow button ladder pencil".split()
 
@@ -107,6 +107,14 @@ def test_mix_meets_each_leaf_budget(spark):
     assert len({(r.id, r.mix_epoch) for r in found}) == len(found)
 
 
+def test_mixed_documents_have_as_many_tokens_as_the_table(spark, tmp_path):
+    rows = [(i, prose(i, 20 + i % 30), "en" if i % 4 else "de", f"src{i % 10}") for i in range(600)]
+    spark.createDataFrame(rows, "doc_id int, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.mixed_documents(spark, str(tmp_path)).collect()
+    # Each of the 20 branches may exceed its budget by less than one document.
+    assert 0 <= sum(r.mix_tokens for r in found) - sum(len(r[1].split()) for r in rows) < 20 * 50
+
+
 def test_token_files_read_back_as_encoded(spark, docs, tmp_path):
     import os
 
