@@ -4,7 +4,9 @@ The standard library's parser streams a page's tags and text.  Each block of
 text becomes a line with its ratio of characters to tags.  Smoothed over
 neighbouring lines, the ratio is high in the content and low in menus and lists
 of links.  The lines above the threshold point to the element that holds the
-content, and all its blocks are the result, short ones included.
+content, and all its blocks are the result, short ones included.  Without an
+article element, that is the smallest one with no heading, paragraph or dense
+text outside it.
 """
 
 from __future__ import annotations
@@ -44,22 +46,26 @@ SKIPPED_NAMES = re.compile(
 )
 # Elements that can hold the content as a whole.
 HOLDERS = frozenset("article main section div td body html".split())
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 # An open element of these kinds ends when another of the same kind begins.
 _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SIGMA = 1.0
 # Part of the selected text that the content's element must hold.
 _MOST = 0.8
+# Characters to a tag from which text is dense on any page: about a sentence, more than a menu's entry.
+_DENSE = 80
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass
 class Line:
-    """A block of text, the tags that stand in it, and the numbers of the elements around it."""
+    """A block of text, the tags that stand in it, the numbers of the elements around it, and whether it is a heading or paragraph."""
 
     text: str
     tags: int
     holders: tuple[int, ...]
+    prose: bool
 
 
 class _Blocks(HTMLParser):
@@ -71,6 +77,7 @@ class _Blocks(HTMLParser):
         self.kinds: list[str] = ["html"]
         self.open: list[tuple[str, int, bool]] = []
         self.skipped = 0
+        self.prose = 0
         self.holders: tuple[int, ...] = (0,)
         self.pieces: list[str] = []
         self.tags = 0
@@ -82,7 +89,7 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.lines.append(Line(text, self.tags, self.holders))
+            self.lines.append(Line(text, self.tags, self.holders, self.prose > 0))
             self.tags = 0
         self.pieces = []
 
@@ -91,6 +98,7 @@ class _Blocks(HTMLParser):
         if holder:
             self.holders = self.holders[:-1]
         self.skipped -= skipped
+        self.prose -= tag in PROSE
         return tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -117,6 +125,7 @@ class _Blocks(HTMLParser):
             self.holders = (*self.holders, holder)
         self.open.append((tag, holder, skip))
         self.skipped += skip
+        self.prose += tag in PROSE
 
     def handle_endtag(self, tag: str) -> None:
         if not self.skipped:
@@ -172,7 +181,8 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    ratio = smooth([len(x.text) / max(1, x.tags) for x in lines])
+    own = [len(x.text) / max(1, x.tags) for x in lines]
+    ratio = smooth(own)
     threshold = min(two_clusters(ratio), max(ratio))
     held: dict[int, int] = defaultdict(int)
     for line, value in zip(lines, ratio):
@@ -180,12 +190,15 @@ def main_text(html: str | None) -> str:
             for holder in line.holders:
                 held[holder] += len(line.text)
     total = held[0]
-    # The innermost element that holds most of the selected text; an article is not split further.
+    content = [x.holders for x, value in zip(lines, own) if x.prose or value >= min(threshold, _DENSE)]
+    # From the outermost element inwards: an article is taken whole, others only if they leave no content of the last one outside.
     best = 0
     for holder in sorted(h for h, size in held.items() if size >= _MOST * total):
-        best = holder
         if parser.kinds[holder] in ("article", "main"):
+            best = holder
             break
+        if all(holder in around for around in content if best in around):
+            best = holder
     return "\n".join(x.text for x in lines if best in x.holders)
 
 

@@ -145,6 +145,16 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p>") == ""
 
 
+def test_main_text_without_an_article_keeps_title_and_lead():
+    body = "".join(f"<p>{prose(i, 60)}</p>" for i in range(4))
+    menu = "<div><a href=/>Home</a> <a href=/n>News</a></div>"
+    wanted = "\n".join(["Title", "Lead", *[prose(i, 60) for i in range(4)]])
+    assert html_text.main_text(f"<body>{menu}<div><h1>Title</h1><p>Lead</p><div>{body}</div></div></body>") == wanted
+    assert html_text.main_text(f"<body><div><h1>Title</h1><p>Lead</p><div>{prose(0, 200)}</div></div>") == f"Title\nLead\n{prose(0, 200)}"
+    # Text that stands in no paragraph counts by its density.
+    assert html_text.main_text(f"<div>{prose(1, 40)}<div>{prose(0, 300)}</div></div>") == f"{prose(1, 40)}\n{prose(0, 300)}"
+
+
 def test_severity_rises_with_insults_and_leaves_clean_text_alone():
     # Made-up insults stand in for real ones.
     documents = [toxicity.words_in(prose(i, 60) + (" grobbel wuzzick" * (i % 5 == 0)) + (" snarfle plonkit" * (i % 10 == 0))) for i in range(400)]
