@@ -37,16 +37,25 @@ SKIPPED = frozenset(
     "canvas dialog menu".split()
 )
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
-# Words in a class or id that mark menus, notices, adverts and reader comments.
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side-?bar|footer|"
-    r"header|masthead|cookies?|consent|notice|gdpr|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|comments?|"
-    r"comment-?list|disqus|replies|respond|related|recommended|share|sharing|social|toolbar|widget|pagination|pager)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Classes that clearly mark adverts, notices and reader comments, inside an article too.
+INSERTS = frozenset(
+    "ad ads advert advertisement advertising ad-slot ad-banner ad-container sponsored newsletter newsletter-signup subscribe "
+    "comments comment-list comments-area disqus cookie-notice cookie-banner share-buttons social-share breadcrumb breadcrumbs pagination".split()
 )
+# Whole classes and ids that mark the page around an article.  Each part of the name has to be a word
+# for that, so names made from a section's heading, such as related-work, do not match.
+_AROUND = (
+    r"(?:ads?|adverts?|advertisements?|advertising|sponsor|sponsors|sponsored|promo|promos|banner|nav|navbar|navigation|menu|breadcrumbs?|"
+    r"sidebar|side-bar|footer|header|masthead|cookies?|consent|notice|gdpr|popup|modal|overlay|newsletter|subscribe|signup|login|"
+    r"comments?|disqus|replies|respond|related|recommended|share|sharing|social|toolbar|widget|pagination|pager)"
+)
+_PLACE = r"(?:site|top|bottom|left|right|global|bar|box|slot|area|list|links|buttons?|icons|container|wrapper|wrap|thread|form|posts|articles)"
+SKIPPED_NAMES = re.compile(rf"(?:{_PLACE}[_-])*{_AROUND}(?:[_-](?:{_AROUND}|{_PLACE}))*", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that can hold the content as a whole.
 HOLDERS = frozenset("article main section div td body html".split())
-PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+ARTICLES = frozenset(("article", "main"))
+PROSE = HEADINGS | {"p"}
 # An open element of these kinds ends when another of the same kind begins.
 _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SIGMA = 1.0
@@ -58,6 +67,13 @@ _DENSE = 80
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _named_as_skipped(tag: str, names: str, ident: str, in_article: bool) -> bool:
+    """Whether an element's class, or outside an article its id, says that it is not content."""
+    if in_article:
+        return not INSERTS.isdisjoint(names.lower().split())
+    return tag not in HEADINGS and any(map(SKIPPED_NAMES.fullmatch, [*names.split(), ident.strip()]))
+
+
 @dataclass
 class Line:
     """A block of text, the tags that stand in it, the numbers of the elements around it, and whether it is a heading or paragraph."""
@@ -78,6 +94,7 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []
         self.skipped = 0
         self.prose = 0
+        self.articles = 0
         self.holders: tuple[int, ...] = (0,)
         self.pieces: list[str] = []
         self.tags = 0
@@ -99,6 +116,7 @@ class _Blocks(HTMLParser):
             self.holders = self.holders[:-1]
         self.skipped -= skipped
         self.prose -= tag in PROSE
+        self.articles -= tag in ARTICLES
         return tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -116,8 +134,8 @@ class _Blocks(HTMLParser):
         skip = tag in SKIPPED
         if attrs and not skip and tag not in ("html", "body", "article", "main"):
             named = dict(attrs)
-            marks = f"{named.get('class') or ''} {named.get('id') or ''}"
-            skip = (named.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in named or bool(SKIPPED_NAMES.search(marks))
+            skip = (named.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in named
+            skip = skip or _named_as_skipped(tag, named.get("class") or "", named.get("id") or "", self.articles > 0)
         holder = 0
         if tag in HOLDERS:
             holder = len(self.kinds)
@@ -126,6 +144,7 @@ class _Blocks(HTMLParser):
         self.open.append((tag, holder, skip))
         self.skipped += skip
         self.prose += tag in PROSE
+        self.articles += tag in ARTICLES
 
     def handle_endtag(self, tag: str) -> None:
         if not self.skipped:
@@ -194,7 +213,7 @@ def main_text(html: str | None) -> str:
     # From the outermost element inwards: an article is taken whole, others only if they leave no content of the last one outside.
     best = 0
     for holder in sorted(h for h, size in held.items() if size >= _MOST * total):
-        if parser.kinds[holder] in ("article", "main"):
+        if parser.kinds[holder] in ARTICLES:
             best = holder
             break
         if all(holder in around for around in content if best in around):

@@ -155,6 +155,16 @@ def test_main_text_without_an_article_keeps_title_and_lead():
     assert html_text.main_text(f"<div>{prose(1, 40)}<div>{prose(0, 300)}</div></div>") == f"{prose(1, 40)}\n{prose(0, 300)}"
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_keeps_sections_whose_names_resemble_boilerplate(element):
+    text = [prose(i, 50) for i in range(5)]
+    page = f"""<body><div class="site-footer menu"><p>Imprint</p></div><{element}><h1>Title</h1><p>{text[0]}</p>
+    <section id="related-work"><h2 class="section-header">Related work</h2><p>{text[1]}</p></section>
+    <section id="social-structure"><p>{text[2]}</p></section><div class="promotion"><p>{text[3]}</p></div>
+    <div class="wide ad"><p>Buy now</p></div><div class="comments"><p>Nice.</p></div><p>{text[4]}</p></{element}></body>"""
+    assert html_text.main_text(page) == "\n".join(["Title", text[0], "Related work", *text[1:]])
+
+
 def test_severity_rises_with_insults_and_leaves_clean_text_alone():
     # Made-up insults stand in for real ones.
     documents = [toxicity.words_in(prose(i, 60) + (" grobbel wuzzick" * (i % 5 == 0)) + (" snarfle plonkit" * (i % 10 == 0))) for i in range(400)]
