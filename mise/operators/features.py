@@ -14,14 +14,21 @@ from pyspark.sql import functions as F
 from mise.operators.joins import join_checked
 
 
-def term_frequencies_by_width(docs: DataFrame, widths: list[int], doc_cols: list[str]) -> DataFrame:
-    """``doc columns, width_index, bucket, tf``: tokens of each doc per non-empty bucket, for every width."""
-    hashed = docs.select(*doc_cols, F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
+def term_vectors_by_width(docs: DataFrame, widths: list[int], doc_cols: list[str]) -> DataFrame:
+    """``doc columns, width_index, terms``: each doc once per width, ``terms`` being ``struct(indices, values)`` of its tokens."""
+    hashed = docs.select(*doc_cols, F.coalesce("tokens", F.array().cast("array<string>")).alias("_tokens"))
     for i, width in enumerate(widths):
-        hashed = HashingTF(inputCol="tokens", outputCol=f"_tf{i}", numFeatures=width).transform(hashed)
+        hashed = HashingTF(inputCol="_tokens", outputCol=f"_tf{i}", numFeatures=width).transform(hashed)
     vectors = F.array(*[F.unwrap_udt(f"_tf{i}") for i in range(len(widths))])
     return hashed.select(*doc_cols, F.posexplode(vectors).alias("width_index", "_tf")).select(
-        *doc_cols, "width_index", F.inline(F.arrays_zip("_tf.indices", "_tf.values")).alias("bucket", "tf")
+        *doc_cols, "width_index", F.struct("_tf.indices", "_tf.values").alias("terms")
+    )
+
+
+def term_frequencies_by_width(docs: DataFrame, widths: list[int], doc_cols: list[str]) -> DataFrame:
+    """``doc columns, width_index, bucket, tf``: tokens of each doc per non-empty bucket, for every width."""
+    return term_vectors_by_width(docs, widths, doc_cols).select(
+        *doc_cols, "width_index", F.inline(F.arrays_zip("terms.indices", "terms.values")).alias("bucket", "tf")
     )
 
 

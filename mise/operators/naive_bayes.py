@@ -16,12 +16,13 @@ likelihood ``ln(s / (T_c + D s))``.  Scoring therefore rewrites::
 
     score(d,c) = prior(c) + X_d (ln s - ln(T_c + D s)) + sum_{j: S_cj > 0} x_dj (ln(S_cj + s) - ln s)
 
-with ``X_d = sum_j x_dj``.  For scoring, the sums of a bucket are one row with an
-array over the classes, so each feature of a document meets one row, and a
-document ends as one row with the score of every class, whose first maximum
-wins.  A document without features is decided by the prior.  Nothing of size
-K x D is collected to the driver; only the class table (one row per class) is,
-like a label dictionary.
+with ``X_d = sum_j x_dj``.  A document without features is decided by the prior.
+
+There are two ways to score.  ``predict_terms`` takes documents with their term
+vectors.  While the sums of all classes and buckets fit ``MAX_TABLE_BYTES``, they
+are sent to the executors once and documents are scored where they are, without a
+shuffle.  Beyond that size, and for features that come as rows, ``predict_many``
+joins features to sums by bucket and adds up one row per document and class.
 
 The sums do not depend on s, so one scoring pass evaluates several smoothing
 values at once, and a ``group`` column lets one pass score several models
@@ -31,7 +32,6 @@ values at once, and a ``group`` column lets one pass score several models
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +46,10 @@ from mise.session import materialize
 # order cannot break a tie; ties go to the lower label index.
 SCORE_DECIMALS = 8
 GROUP = "group"
+# The largest table of sums, one number per bucket and class of every group, that is sent to each executor.
+MAX_TABLE_BYTES = 256 * 1024 * 1024
+# Documents scored at a time, which bounds the memory of a task.
+SLICE_ROWS = 1024
 
 
 def comparable(score: Column) -> Column:
@@ -95,13 +99,10 @@ class NaiveBayesModel:
         names = {int(r["label"]): r["cuisine"] for r in self.class_rows()}
         return [names.get(label) for label in range(max(names, default=-1) + 1)]
 
-    def sums_by_bucket(self) -> DataFrame:
-        """``group, bucket, sums``: a bucket's sum for every label, 0 where the class has none."""
-        by_label = F.map_from_entries(F.collect_list(F.struct("label", "sum")))
-        labels = F.sequence(F.lit(0), F.lit(len(self.label_names()) - 1))
-        rows = self.sums.groupBy(GROUP, "bucket").agg(by_label.alias("_by_label"))
-        sums = F.transform(labels, lambda c: F.coalesce(F.try_element_at("_by_label", c), F.lit(0.0)))
-        return rows.select(GROUP, "bucket", sums.alias("sums"))
+    def table_bytes(self) -> int:
+        """Size of the sums of every bucket and class as a dense table over all groups."""
+        groups = {int(r[GROUP]) for r in self.class_rows()}
+        return 8 * len(self.label_names()) * sum(self.width_of(g) for g in groups)
 
     def likelihoods(self) -> DataFrame:
         """``cuisine, label_index, prior, bucket, log_likelihood`` for every class and bucket.
@@ -243,55 +244,34 @@ def class_scores(
 
     A label that the row's model group has no class for scores null.
 
-    Plan: features are partitioned by document before they meet the bucket
-    rows.  Where those are small enough to broadcast, the sums of a document
-    need no further shuffle.
+    What the seen buckets say is added up per document and class, before and
+    after one shuffle, so a task never holds more than one number per class of a document.
     """
     had_group = GROUP in docs.columns
-    feats = _with_group(features).select(GROUP, doc_col, "bucket", "value").repartition(doc_col)
-    met = join_checked(feats, model.sums_by_bucket(), [GROUP, "bucket"], "left")
-    seen = F.when(F.col("sums").isNotNull(), F.struct("value", "sums"))
-    met = met.groupBy(GROUP, doc_col).agg(F.sum("value").alias("_mass"), F.collect_list(seen).alias("_seen"))
-    out = _with_group(docs).join(met, [GROUP, doc_col], "left")
+    count = range(len(smoothings))
+    feats = _with_group(features).select(GROUP, doc_col, "bucket", "value")
+    seen = join_checked(feats, model.sums.select(GROUP, "bucket", "label", "sum"), [GROUP, "bucket"], "inner")
+    parts = seen.select(GROUP, doc_col, "label", *[(F.col("value") * F.log1p(F.col("sum") / s)).alias(f"_p{i}") for i, s in enumerate(smoothings)])
+    # A document's total travels along under a label of its own.
+    totals = feats.select(GROUP, doc_col, F.lit(-1).alias("label"), *[F.col("value").alias(f"_p{i}") for i in count])
+    added = parts.unionByName(totals).groupBy(GROUP, doc_col, "label").agg(*[F.sum(f"_p{i}").alias(f"_p{i}") for i in count])
+    by_label = F.map_from_entries(F.collect_list(F.struct("label", F.array(*[f"_p{i}" for i in count]))))
+    out = _with_group(docs).join(added.groupBy(GROUP, doc_col).agg(by_label.alias("_parts")), [GROUP, doc_col], "left")
     out = join_checked(out, _class_parameters(model, smoothings), GROUP, "left")
 
-    mass = F.coalesce("_mass", F.lit(0.0))
-    unseen = [F.zip_with(f"_prior{i}", f"_slope{i}", lambda p, slope: p + mass * slope) for i in range(len(smoothings))]
-    seen = F.coalesce("_seen", F.array().cast(out.schema["_seen"].dataType))
-    scores = F.arrow_udf(_adder(smoothings), "array<double>")(seen, F.concat(*unseen))
-    count = len(model.label_names())
-    used = [f"_{name}{i}" for i in range(len(smoothings)) for name in ("prior", "slope")]
-    out = out.withColumn("_all", scores).drop("_mass", "_seen", *used)
-    parts = [F.slice("_all", i * count + 1, count) for i in range(len(smoothings))]
-    out = out.withColumn("_scores", F.array(*parts)).drop("_all")
-    return out if had_group else out.drop(GROUP)
-
-
-def _adder(smoothings: list[float]) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    """A function that adds what the seen features of each document say to its scores, one smoothing after the other."""
-
-    def add(seen: pa.Array, unseen: pa.Array) -> pa.Array:
-        sizes = seen.value_lengths().to_numpy(zero_copy_only=False)
-        scores = unseen.flatten().to_numpy(zero_copy_only=False).reshape(len(sizes), len(smoothings), -1).copy()
-        features = seen.flatten()
-        if len(features):
-            value = features.field("value").to_numpy()[:, None]
-            sums = features.field("sums").flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
-            starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-            for i, smoothing in enumerate(smoothings):
-                scores[sizes > 0, i] += np.add.reduceat(value * np.log1p(sums / smoothing), starts)
-        flat = pa.array(scores.ravel(), from_pandas=True)
-        width = scores.shape[1] * scores.shape[2]
-        return pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype="int32") * width, flat)
+    def part(label: Column, i: int) -> Column:
+        return F.coalesce(F.get(F.try_element_at("_parts", label), F.lit(i)), F.lit(0.0))
 
-    return add
+    labels = F.sequence(F.lit(0), F.lit(len(model.label_names()) - 1)) if model.label_names() else F.array().cast("array<int>")
+    def scores(i: int) -> Column:
+        return F.transform(labels, lambda c: F.get(f"_prior{i}", c) + part(F.lit(-1), i) * F.get(f"_slope{i}", c) + part(c, i))
 
+    out = out.withColumn("_scores", F.array(*map(scores, count))).drop("_parts", *[f"_{name}{i}" for i in count for name in ("prior", "slope")])
+    return out if had_group else out.drop(GROUP)
 
-def _class_parameters(model: NaiveBayesModel, smoothings: list[float]) -> DataFrame:
-    """Per group, arrays over the labels: ``_prior{i}`` and ``_slope{i} = ln s_i - ln(T_c + D s_i)``.
 
-    One row per group, built on the driver from the class table.
-    """
+def _parameter_rows(model: NaiveBayesModel, smoothings: list[float]) -> list[list]:
+    """Per group: its number, then for every smoothing the priors and slopes ``ln s - ln(T_c + D s)`` by label."""
     by_group: dict[int, dict[int, Row]] = {}
     for r in model.class_rows():
         by_group.setdefault(int(r[GROUP]), {})[int(r["label"])] = r
@@ -304,5 +284,141 @@ def _class_parameters(model: NaiveBayesModel, smoothings: list[float]) -> DataFr
             row.append([math.log(members[c]["weight"] + s) - math.log(n + k * s) if c in members else None for c in labels])
             row.append([math.log(s) - math.log(members[c]["total"] + width * s) if c in members else None for c in labels])
         rows.append(row)
+    return rows
+
+
+def _class_parameters(model: NaiveBayesModel, smoothings: list[float]) -> DataFrame:
+    """``_parameter_rows`` as a table, one row per group."""
     arrays = [f"_prior{i} array<double>, _slope{i} array<double>" for i in range(len(smoothings))]
-    return model.classes.sparkSession.createDataFrame(rows, ", ".join(["group int", *arrays]))
+    return model.classes.sparkSession.createDataFrame(_parameter_rows(model, smoothings), ", ".join(["group int", *arrays]))
+
+
+# --- scoring term vectors in place -------------------------------------------------------
+
+
+@dataclass
+class ScoringTable:
+    """What scoring needs of all model groups, as arrays.
+
+    ``row_of_group`` is a group's first row in ``idf`` and ``sums``, which have a
+    row per bucket; ``priors`` and ``slopes`` are by group, smoothing and label.
+    """
+
+    row_of_group: np.ndarray
+    idf: np.ndarray
+    sums: np.ndarray
+    smoothings: list[float]
+    priors: np.ndarray
+    slopes: np.ndarray
+
+    def scores(self, group: np.ndarray, sizes: np.ndarray, bucket: np.ndarray, tf: np.ndarray) -> np.ndarray:
+        """Scores by document, smoothing and label; document i owns the next ``sizes[i]`` of the terms."""
+        row = np.repeat(self.row_of_group[group], sizes) + bucket
+        value = tf * self.idf[row]
+        starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+        mass = np.zeros(len(sizes))
+        if len(row):
+            mass[sizes > 0] = np.add.reduceat(value, starts)
+        scores = self.priors[group] + mass[:, None, None] * self.slopes[group]
+        if len(row):
+            used, at = np.unique(row, return_inverse=True)
+            for i, s in enumerate(self.smoothings):
+                seen = np.log1p(self.sums[used] / s)
+                scores[sizes > 0, i] += np.add.reduceat(value[:, None] * seen[at], starts)
+        return scores
+
+
+def scoring_table(model: NaiveBayesModel, idf: DataFrame, unseen_idf: dict[int, float], smoothings: list[float]) -> ScoringTable:
+    """The model with its IDF (``[group, ]bucket, idf``); buckets without one take their group's ``unseen_idf``."""
+    rows = _parameter_rows(model, smoothings)
+    groups = [row[0] for row in rows]
+    widths = np.array([model.width_of(g) for g in groups])
+    row_of_group = np.zeros(max(groups) + 1, np.int64)
+    row_of_group[groups] = np.cumsum(widths) - widths
+    weights = np.repeat([unseen_idf[g] for g in groups], widths)
+    known = _with_group(idf).select(GROUP, "bucket", "idf").toArrow()
+    weights[row_of_group[known[GROUP].to_numpy()] + known["bucket"].to_numpy()] = known["idf"].to_numpy()
+    sums = np.zeros((int(widths.sum()), len(model.label_names())))
+    found = model.sums.select(GROUP, "bucket", "label", "sum").toArrow()
+    sums[row_of_group[found[GROUP].to_numpy()] + found["bucket"].to_numpy(), found["label"].to_numpy()] = found["sum"].to_numpy()
+    parameters = np.full((2, max(groups) + 1, len(smoothings), sums.shape[1]), np.nan)
+    for group, *arrays in rows:
+        for i, array in enumerate(arrays):
+            parameters[i % 2, group, i // 2] = np.array(array, float)
+    return ScoringTable(row_of_group, weights, sums, smoothings, parameters[0], parameters[1])
+
+
+def predict_terms(
+    model: NaiveBayesModel,
+    idf: DataFrame,
+    unseen_idf: dict[int, float],
+    docs: DataFrame,
+    smoothings: list[float],
+    all_classes: bool = False,
+) -> DataFrame:
+    """Score documents from ``terms``, their ``struct(indices, values)`` of term frequencies.
+
+    Gives ``docs`` without ``terms``, plus ``_predictions`` as ``predict_many`` does or,
+    with ``all_classes``, ``_scores`` as ``class_scores`` does.  A ``group`` column names
+    the model group that scores a row.
+    """
+    if not 0 < model.table_bytes() <= MAX_TABLE_BYTES:
+        return _predict_terms_by_join(model, idf, unseen_idf, docs, smoothings, all_classes)
+    table = docs.sparkSession.sparkContext.broadcast(scoring_table(model, idf, unseen_idf, smoothings))
+
+    def score(group: pa.Array, indices: pa.Array, values: pa.Array) -> pa.Array:
+        found = []
+        for at in range(0, len(group), SLICE_ROWS):
+            some = [x.slice(at, SLICE_ROWS) for x in (group, indices, values)]
+            sizes = some[1].value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            terms = [x.flatten().to_numpy(zero_copy_only=False) for x in some[1:]]
+            scores = table.value.scores(some[0].to_numpy(zero_copy_only=False), sizes, *terms)
+            found.append(_as_lists(scores) if all_classes else _best(scores))
+        return pa.concat_arrays(found) if found else pa.array([], _SCORES if all_classes else _BEST)
+
+    group = F.col(GROUP) if GROUP in docs.columns else F.lit(0)
+    returned = "array<array<double>>" if all_classes else "array<struct<label:int,score:double>>"
+    scored = docs.withColumn("_found", F.arrow_udf(score, returned)(group, F.col("terms.indices"), F.col("terms.values")))
+    if all_classes:
+        return scored.withColumnRenamed("_found", "_scores").drop("terms")
+    names = F.array(*[F.lit(name).cast("string") for name in model.label_names()])
+    named = F.transform("_found", lambda p: F.struct(p["label"].alias("label"), F.get(names, p["label"]).alias("cuisine"), p["score"].alias("score")))
+    return scored.withColumn("_predictions", named).drop("terms", "_found")
+
+
+_SCORES = pa.list_(pa.list_(pa.float64()))
+_BEST = pa.list_(pa.struct([("label", pa.int32()), ("score", pa.float64())]))
+
+
+def _offsets(count: int, size: int) -> pa.Array:
+    return pa.array(np.arange(count + 1, dtype="int32") * size)
+
+
+def _as_lists(scores: np.ndarray) -> pa.Array:
+    docs, smoothings, labels = scores.shape
+    inner = pa.ListArray.from_arrays(_offsets(docs * smoothings, labels), pa.array(scores.ravel(), from_pandas=True))
+    return pa.ListArray.from_arrays(_offsets(docs, smoothings), inner)
+
+
+def _best(scores: np.ndarray) -> pa.Array:
+    """Per document and smoothing the first label of the highest comparable score."""
+    docs, smoothings, _ = scores.shape
+    label = np.where(np.isnan(scores), -np.inf, np.rint(scores * 10.0**SCORE_DECIMALS)).argmax(axis=2)
+    score = np.take_along_axis(scores, label[:, :, None], axis=2)
+    best = pa.StructArray.from_arrays([pa.array(label.ravel().astype(np.int32)), pa.array(score.ravel())], fields=list(_BEST.value_type))
+    return pa.ListArray.from_arrays(_offsets(docs, smoothings), best)
+
+
+def _predict_terms_by_join(
+    model: NaiveBayesModel, idf: DataFrame, unseen_idf: dict[int, float], docs: DataFrame, smoothings: list[float], all_classes: bool
+) -> DataFrame:
+    """``predict_terms`` for models of any size."""
+    had_group = GROUP in docs.columns
+    rows = materialize(_with_group(docs).withColumn("_row", F.monotonically_increasing_id()), "rows_to_score")
+    unseen = docs.sparkSession.createDataFrame(sorted(unseen_idf.items()), "group int, _unseen double")
+    terms = rows.select(GROUP, "_row", F.inline(F.arrays_zip("terms.indices", "terms.values")).alias("bucket", "tf"))
+    terms = join_checked(join_checked(terms, _with_group(idf).select(GROUP, "bucket", "idf"), [GROUP, "bucket"], "left"), unseen, GROUP, "left")
+    values = terms.select(GROUP, "_row", "bucket", (F.col("tf") * F.coalesce("idf", "_unseen")).alias("value"))
+    score = class_scores if all_classes else predict_many
+    scored = score(model, rows.drop("terms"), values, smoothings, "_row").drop("_row")
+    return scored if had_group else scored.drop(GROUP)

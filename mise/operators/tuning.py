@@ -21,6 +21,8 @@ pipeline reports for the same folds.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,12 +67,11 @@ def cross_validate(
     )
     train_docs = class_sizes.groupBy(GROUP).agg(F.sum("weight").alias("_n"))
 
-    tf = features.term_frequencies_by_width(docs, widths, ["_c0", "fold", "label"]).withColumnRenamed("width_index", "_wi")
-    tf = materialize(tf, "fold_term_frequencies")
-    per_fold = tf.groupBy("_wi", "fold", "label", "bucket").agg(
+    tf = features.term_frequencies_by_width(docs, widths, ["_c0", "fold", "label"])
+    per_fold = tf.groupBy(F.col("width_index").alias("_wi"), "fold", "label", "bucket").agg(
         F.sum("tf").alias("tf_sum"), F.count(F.lit(1)).alias("df")
     )
-    trained_on = per_fold.select("_wi", held_out, "label", "bucket", "tf_sum", "df").select(
+    trained_on = materialize(per_fold, "fold_statistics").select("_wi", held_out, "label", "bucket", "tf_sum", "df").select(
         group_of(F.col("_wi"), F.col("_g")).alias(GROUP), "label", "bucket", "tf_sum", "df"
     )
     tf_sums = trained_on.groupBy(GROUP, "label", "bucket").agg(F.sum("tf_sum").alias("tf_sum"))
@@ -90,16 +91,12 @@ def cross_validate(
     classes = spark.createDataFrame(classes.collect(), classes.schema)
     model = naive_bayes.NaiveBayesModel(classes, sums, max(widths), smoothings[0], group_widths)
 
-    held = tf.select(group_of(F.col("_wi"), F.col("fold")).alias(GROUP), "_c0", "bucket", "tf")
-    with_n = join_checked(held, train_docs, GROUP, "inner")
-    values = with_n.join(idf, [GROUP, "bucket"], "left").select(
-        GROUP, "_c0", "bucket",
-        (F.col("tf") * F.coalesce(F.col("idf"), F.log(F.col("_n") + 1.0))).alias("value"),
-    )
-    held_docs = docs.select("_c0", "cuisine", "fold", F.posexplode(F.array(*[F.lit(w) for w in widths])).alias("_wi", "_width"))
-    held_docs = held_docs.select(group_of(F.col("_wi"), F.col("fold")).alias(GROUP), "_c0", "cuisine")
-    scored = naive_bayes.predict_many(model, held_docs, values, smoothings)
-    pairs = scored.select(GROUP, "cuisine", F.posexplode("_predictions").alias("i", "p"))
+    held = features.term_vectors_by_width(docs, widths, ["cuisine", "fold"])
+    held = held.select(group_of(F.col("width_index"), F.col("fold")).alias(GROUP), "cuisine", "terms")
+    unseen_idf = {int(r[GROUP]): math.log(r["_n"] + 1.0) for r in train_docs.collect()}
+    scored = naive_bayes.predict_terms(model, idf, unseen_idf, held, smoothings)
+    # An inner explode would filter on the predictions first, and so score every row twice.
+    pairs = scored.select(GROUP, "cuisine", F.posexplode_outer("_predictions").alias("i", "p"))
     counts = pairs.groupBy(GROUP, "i", F.col("cuisine").alias("actual"), F.col("p.cuisine").alias("predicted")).agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -66,23 +66,26 @@ class TrainedModel:
     unseen_idf: float  # ln(N + 1)
     labels: DataFrame  # cuisine, rows, label
 
-    def featurize(self, docs: DataFrame, doc_col: str = "_c0") -> DataFrame:
-        tf = features.term_frequencies(docs, self.model.num_features, doc_col)
-        return features.tf_idf(tf, self.idf, doc_col, F.lit(self.unseen_idf))
+    def predict_many(self, docs: DataFrame, smoothings: list[float]) -> DataFrame:
+        """``docs`` plus ``_predictions``: the best class at each smoothing value, from ``tokens``."""
+        return naive_bayes.predict_terms(self.model, self.idf, {0: self.unseen_idf}, self._with_terms(docs), smoothings)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``docs`` plus ``label, predicted_cuisine, score`` from its ``tokens``; rows may repeat or lack a key."""
-        return naive_bayes.predict(self.model, *self._numbered(docs), "_row").drop("_row")
+        best = F.get("_predictions", F.lit(0))
+        scored = self.predict_many(docs, [self.model.smoothing])
+        return scored.withColumns(
+            {"label": best["label"], "predicted_cuisine": best["cuisine"], "score": best["score"]}
+        ).drop("_predictions")
 
     def class_scores(self, docs: DataFrame) -> DataFrame:
         """``docs`` plus ``label_scores``: the score of every class, by label."""
-        scored = naive_bayes.class_scores(self.model, *self._numbered(docs), [self.model.smoothing], "_row")
-        return scored.withColumn("label_scores", F.get("_scores", F.lit(0))).drop("_row", "_scores")
+        terms = self._with_terms(docs)
+        scored = naive_bayes.predict_terms(self.model, self.idf, {0: self.unseen_idf}, terms, [self.model.smoothing], all_classes=True)
+        return scored.withColumn("label_scores", F.get("_scores", F.lit(0))).drop("_scores")
 
-    def _numbered(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``docs`` stored with a number for each row, and the features of each number."""
-        rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows_to_score")
-        return rows, self.featurize(rows, "_row")
+    def _with_terms(self, docs: DataFrame) -> DataFrame:
+        return features.term_vectors_by_width(docs, [self.model.num_features], docs.columns).drop("width_index")
 
     def save(self, path: str) -> None:
         self.model.save(os.path.join(path, "naive_bayes"))
@@ -395,11 +398,9 @@ def smoothing_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = prepared.train.select("_c0", "cuisine", "tokens", F.lit("train").alias("side")).unionByName(
         prepared.test.select("_c0", "cuisine", "tokens", F.lit("test").alias("side"))
     )
-    scored = naive_bayes.predict_many(
-        trained.model, docs.select("_c0", "cuisine", "side"), trained.featurize(docs), values
-    )
-    pairs = scored.select(
-        "side", F.col("cuisine").alias("actual"), F.posexplode("_predictions").alias("i", "p")
+    # An inner explode would filter on the predictions first, and so score every row twice.
+    pairs = trained.predict_many(docs, values).select(
+        "side", F.col("cuisine").alias("actual"), F.posexplode_outer("_predictions").alias("i", "p")
     ).select("side", "i", "actual", F.col("p.cuisine").alias("predicted"))
     # The confusion counts are tiny and read twice by the F1 computation;
     # storing them keeps the scoring from running twice.

@@ -131,3 +131,89 @@ def test_scores_of_any_size_rank_and_ties_go_to_the_lower_label(spark):
     tf = features.term_frequencies(even, 8).withColumnRenamed("tf", "value")
     tied = naive_bayes.predict(naive_bayes.fit(even, tf, label_dictionary(even), 8, 1.0), even, tf)
     assert {(r.label, r.predicted_cuisine) for r in tied.collect()} == {(0, "a")}
+
+
+def _made_up_recipes(spark, seed=3):
+    """Made-up recipes of three cuisines that share some ingredients, dealt to three folds."""
+    import random
+
+    rng = random.Random(seed)
+    kinds = {"north": "basil pasta salt oil", "east": "miso rice salt soy", "west": "beans corn oil lime"}
+    rows = []
+    for i in range(150):
+        cuisine = rng.choice(["north", "north", "east", "west"])
+        words = kinds[cuisine].split() + ["salt", "sugar", "oil", "rice"]
+        rows.append((i, cuisine, [rng.choice(words) for _ in range(rng.randint(1, 6))], i % 3))
+    return spark.createDataFrame(rows, "_c0 long, cuisine string, tokens array<string>, fold int")
+
+
+def test_cross_validation_agrees_with_mllib(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    from mise.operators import tuning
+
+    rows = _made_up_recipes(spark)
+    labels = label_dictionary(rows)
+    mine = {(r.num_features, r.smoothing): r.mean_weighted_f1 for r in tuning.cross_validate(spark, rows, labels, [5, 40], [1.0, 4.0], 3).collect()}
+    tf, model = HashingTF(inputCol="tokens", outputCol="tf"), NaiveBayes()
+    grid = ParamGridBuilder().addGrid(tf.numFeatures, [5, 40]).addGrid(model.smoothing, [1.0, 4.0]).build()
+    search = CrossValidator(
+        estimator=Pipeline(stages=[tf, IDF(inputCol="tf", outputCol="features"), model]),
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(metricName="weightedFMeasure"),
+        numFolds=3,
+        foldCol="fold",
+    )
+    indexed = rows.join(labels.select("cuisine", F.col("label").cast("double")), "cuisine")
+    theirs = {(p[tf.numFeatures], p[model.smoothing]): score for p, score in zip(grid, search.fit(indexed).avgMetrics)}
+    assert mine.keys() == theirs.keys() and len(set(mine.values())) > 1
+    assert all(abs(mine[k] - theirs[k]) < 1e-9 for k in mine)
+
+
+def test_weighted_model_agrees_with_mllib(spark):
+    from mise.operators.profile import class_weights
+    from mise.plans import classifier
+
+    rows = class_weights(_made_up_recipes(spark))
+    trained = classifier.train(spark, rows, 40, 2.0, weight_col="weight")
+    mine = {(r.cuisine, r.bucket): (r.prior, r.log_likelihood) for r in trained.model.likelihoods().collect()}
+    fitted = Pipeline(stages=[
+        StringIndexer(inputCol="cuisine", outputCol="label"),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=40),
+        IDF(inputCol="tf", outputCol="features"),
+        NaiveBayes(smoothing=2.0, weightCol="weight"),
+    ]).fit(rows)
+    theta, pi = fitted.stages[3].theta.toArray(), fitted.stages[3].pi.toArray()
+    for i, cuisine in enumerate(fitted.stages[0].labels):
+        for bucket in range(40):
+            prior, likelihood = mine[cuisine, bucket]
+            assert abs(prior - pi[i]) < 1e-9 and abs(likelihood - theta[i, bucket]) < 1e-9
+
+
+def test_models_too_large_to_send_score_alike(spark, monkeypatch):
+    from mise.plans import classifier
+
+    trained = classifier.train(spark, _made_up_recipes(spark).where("cuisine != 'west' or fold > 0"), 20)
+    odd = spark.createDataFrame([(200, "x", [], 0), (201, "x", None, 0), (201, None, ["unheard of", "miso"], 0), (None, "x", ["basil"] * 900, 0)], "_c0 long, cuisine string, tokens array<string>, fold int")
+    docs = _made_up_recipes(spark, 4).unionByName(odd)
+
+    def found():
+        every = trained.class_scores(docs).collect()
+        best = trained.predict_many(docs, [1.0, 5.0]).collect()
+        rounded = [[round(x, 6) for x in r.label_scores] for r in every], [[(p.label, p.cuisine, round(p.score, 6)) for p in r._predictions] for r in best]
+        return [sorted(zip([(r._c0 or -1, r.cuisine or "") for r in rows], values)) for rows, values in zip((every, best), rounded)]
+
+    in_place = found()
+    monkeypatch.setattr(naive_bayes, "MAX_TABLE_BYTES", 0)
+    assert found() == in_place and len(in_place[0]) == 154
+
+
+def test_each_row_is_scored_once(spark, capsys):
+    from mise.plans import classifier
+
+    trained = classifier.train(spark, _made_up_recipes(spark), 20)
+    scored = trained.predict_many(_made_up_recipes(spark), [1.0, 2.0]).select("cuisine", F.posexplode_outer("_predictions").alias("i", "p"))
+    scored.groupBy("cuisine", "i", "p.cuisine").count().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("Exchange") == 1
