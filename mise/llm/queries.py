@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.llm import decontaminate, html_text, language, mixing, secret_scan, simhash, token_files, toxicity
+from mise.llm import decontaminate, html_text, language, mixing, packing, search, secret_scan, simhash, token_files, toxicity
 from mise.session import new_run_dir
 from mise.sources.recipes import spread, table_path
 
@@ -101,3 +101,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, benchmark = read(spark, tables_dir, "documents"), spark.read.parquet(table_path(tables_dir, "benchmark"))
     found = decontaminate.benchmark_matches(docs, "doc_id", "text", benchmark, "item_id", "text")
     return found.select(F.col("doc").alias("doc_id"), "item_id", "start_word", "n_words", "bits", "similarity").distinct()
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best, by BM25."""
+    docs, benchmark = read(spark, tables_dir, "documents"), spark.read.parquet(table_path(tables_dir, "benchmark"))
+    found = search.search(docs, "doc_id", "text", benchmark, "item_id", "text")
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1024 tokens."""
+    packed = packing.pack(read(spark, tables_dir, "documents"), "doc_id", "text", tokenizer_file())
+    return packed.select(F.col("doc").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
