@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -37,10 +37,11 @@ SKIPPED = frozenset(
     "canvas dialog menu".split()
 )
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
-# Classes that clearly mark adverts, notices and reader comments, inside an article too.
+# Whole classes and ids that clearly mark adverts, notices, sidebars and reader comments, inside an article too.
 INSERTS = frozenset(
     "ad ads advert advertisement advertising ad-slot ad-banner ad-container sponsored newsletter newsletter-signup subscribe "
-    "comments comment-list comments-area disqus cookie-notice cookie-banner share-buttons social-share breadcrumb breadcrumbs pagination".split()
+    "comment comments comment-list comments-area disqus sidebar side-bar related related-posts related-articles recommended "
+    "cookie-notice cookie-banner share-buttons social-share breadcrumb breadcrumbs pagination".split()
 )
 # Whole classes and ids that mark the page around an article.  Each part of the name has to be a word
 # for that, so names made from a section's heading, such as related-work, do not match.
@@ -68,19 +69,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _named_as_skipped(tag: str, names: str, ident: str, in_article: bool) -> bool:
-    """Whether an element's class, or outside an article its id, says that it is not content."""
+    """Whether an element's class or id says that it is not content."""
     if in_article:
-        return not INSERTS.isdisjoint(names.lower().split())
+        return not INSERTS.isdisjoint(names.lower().split()) or (tag not in HEADINGS and ident.strip().lower() in INSERTS)
     return tag not in HEADINGS and any(map(SKIPPED_NAMES.fullmatch, [*names.split(), ident.strip()]))
 
 
 @dataclass
 class Line:
-    """A block of text, the tags that stand in it, the numbers of the elements around it, and whether it is a heading or paragraph."""
+    """A block of text, the tags that stand in it, the number of the element around it, and whether it is a heading or paragraph."""
 
     text: str
     tags: int
-    holders: tuple[int, ...]
+    holder: int
     prose: bool
 
 
@@ -90,12 +91,15 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        # Elements that can hold the content, numbered in page order, each with the one around it.
         self.kinds: list[str] = ["html"]
-        self.open: list[tuple[str, int, bool]] = []
+        self.parents: list[int] = [0]
+        self.open: list[tuple[str, bool, bool]] = []
+        self.names: Counter[str] = Counter()
         self.skipped = 0
         self.prose = 0
         self.articles = 0
-        self.holders: tuple[int, ...] = (0,)
+        self.holder = 0
         self.pieces: list[str] = []
         self.tags = 0
 
@@ -106,14 +110,15 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.lines.append(Line(text, self.tags, self.holders, self.prose > 0))
+            self.lines.append(Line(text, self.tags, self.holder, self.prose > 0))
             self.tags = 0
         self.pieces = []
 
     def _pop(self) -> str:
-        tag, holder, skipped = self.open.pop()
-        if holder:
-            self.holders = self.holders[:-1]
+        tag, holds, skipped = self.open.pop()
+        self.names[tag] -= 1
+        if holds:
+            self.holder = self.parents[self.holder]
         self.skipped -= skipped
         self.prose -= tag in PROSE
         self.articles -= tag in ARTICLES
@@ -131,17 +136,18 @@ class _Blocks(HTMLParser):
         ends = _SELF_CLOSING.get(tag, {"p"} if tag in BLOCKS else ())
         while self.open and self.open[-1][0] in ends:
             self._pop()
-        skip = tag in SKIPPED
+        # An article's own header has its title and lead.
+        skip = tag in SKIPPED and not (tag == "header" and self.articles)
         if attrs and not skip and tag not in ("html", "body", "article", "main"):
             named = dict(attrs)
             skip = (named.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in named
             skip = skip or _named_as_skipped(tag, named.get("class") or "", named.get("id") or "", self.articles > 0)
-        holder = 0
         if tag in HOLDERS:
-            holder = len(self.kinds)
+            self.parents.append(self.holder)
+            self.holder = len(self.kinds)
             self.kinds.append(tag)
-            self.holders = (*self.holders, holder)
-        self.open.append((tag, holder, skip))
+        self.open.append((tag, tag in HOLDERS, skip))
+        self.names[tag] += 1
         self.skipped += skip
         self.prose += tag in PROSE
         self.articles += tag in ARTICLES
@@ -151,7 +157,7 @@ class _Blocks(HTMLParser):
             self.tags += 1
             if tag in BLOCKS:
                 self.end_block()
-        if any(tag == name for name, _, _ in reversed(self.open)):
+        if self.names[tag]:
             while self._pop() != tag:
                 pass
 
@@ -203,22 +209,26 @@ def main_text(html: str | None) -> str:
     own = [len(x.text) / max(1, x.tags) for x in lines]
     ratio = smooth(own)
     threshold = min(two_clusters(ratio), max(ratio))
-    held: dict[int, int] = defaultdict(int)
-    for line, value in zip(lines, ratio):
-        if value >= threshold:
-            for holder in line.holders:
-                held[holder] += len(line.text)
-    total = held[0]
-    content = [x.holders for x, value in zip(lines, own) if x.prose or value >= min(threshold, _DENSE)]
+    # For each element the selected text and the lines of content in it, and the last element inside it.
+    held, inside, last = [0] * len(parser.kinds), [0] * len(parser.kinds), list(range(len(parser.kinds)))
+    for line, value, alone in zip(lines, ratio, own):
+        held[line.holder] += len(line.text) * (value >= threshold)
+        inside[line.holder] += line.prose or alone >= min(threshold, _DENSE)
+    for element in range(len(held) - 1, 0, -1):
+        around = parser.parents[element]
+        held[around] += held[element]
+        inside[around] += inside[element]
+        last[around] = max(last[around], last[element])
     # From the outermost element inwards: an article is taken whole, others only if they leave no content of the last one outside.
     best = 0
-    for holder in sorted(h for h, size in held.items() if size >= _MOST * total):
-        if parser.kinds[holder] in ARTICLES:
-            best = holder
-            break
-        if all(holder in around for around in content if best in around):
-            best = holder
-    return "\n".join(x.text for x in lines if best in x.holders)
+    for element, size in enumerate(held):
+        if size >= _MOST * held[0]:
+            if parser.kinds[element] in ARTICLES:
+                best = element
+                break
+            if inside[element] == inside[best]:
+                best = element
+    return "\n".join(x.text for x in lines if best <= x.holder <= last[best])
 
 
 def extract_text(pages: DataFrame, html_col: str, keep: list[str]) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mise.llm.sampling import in_sample
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
@@ -134,32 +136,32 @@ def train(texts: list[str], languages: list[str], seed: int = 0) -> ByteNetwork:
     return model
 
 
-def learn_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> ByteNetwork:
+def learn_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> ByteNetwork | None:
     """Train on a sample of ``labelled``: about ``TEXTS_PER_LANGUAGE`` texts of each language.
 
     The sample is drawn by a hash of id and text, so it is the same in every run.
     The driver gets ``WINDOWS_PER_TEXT`` windows from evenly spread places of
     each sampled text and no more, however large the table is.  Rows without
-    text or language are left out.
+    text or language are left out.  Without any others, as in an empty table,
+    there is nothing to learn and the result is None.
     """
     text, lang = F.col(f"`{text_col}`"), F.col(f"`{lang_col}`")
     rows = labelled.where(lang.isNotNull() & text.rlike(r"\p{L}"))
     counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
-    draw = F.pmod(F.xxhash64(F.col(f"`{id_col}`"), text), F.lit(1_000_000))
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1_000_000, 1_000_000 * TEXTS_PER_LANGUAGE // n))])
+        return None
+    drawn = in_sample(lang, counts, TEXTS_PER_LANGUAGE, F.col(f"`{id_col}`"), text)
     starts = [F.length(text) * k / WINDOWS_PER_TEXT + 1 for k in range(WINDOWS_PER_TEXT)]
     pieces = F.explode(F.array(*[F.substring(text, s.cast("int"), F.lit(WINDOW)) for s in starts]))
-    sample = rows.where(draw < F.element_at(share, lang)).select(lang.alias("lang"), pieces.alias("text"))
+    sample = rows.where(drawn).select(lang.alias("lang"), pieces.alias("text"))
     found = sorted((r["lang"], r["text"]) for r in sample.where("text != ''").collect())
     return train([t for _, t in found], [k for k, _ in found])
 
 
-def identify(docs: DataFrame, id_col: str, text_col: str, model: ByteNetwork) -> DataFrame:
+def identify(docs: DataFrame, id_col: str, text_col: str, model: ByteNetwork | None) -> DataFrame:
     """The language of every whole text: ``(id, lang_pred, score)``, one row for each input row.
 
-    A text that is null or has no letter gets ``und`` with score 0.  Ids may
+    A text that is null or has no letter gets ``und`` with score 0, as every text does without a model.  Ids may
     repeat or be null; other columns are ignored.
     """
     schema = docs.select(F.col(f"`{id_col}`"), F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
@@ -169,7 +171,7 @@ def identify(docs: DataFrame, id_col: str, text_col: str, model: ByteNetwork) ->
             pred, score, known, raw = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), [], []
             for i, cell in enumerate(batch.column(1)):
                 text = cell.as_py()
-                if text and any(map(str.isalpha, text)):
+                if model and text and any(map(str.isalpha, text)):
                     known.append(i)
                     raw.append(text.lower().encode("utf-8", "replace"))
             if known:

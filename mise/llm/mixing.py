@@ -91,16 +91,18 @@ def mix(
     budget_share: float,
     max_epochs: int = 4,
     seed: int = 42,
+    tokens: Column | None = None,
 ) -> DataFrame:
     """Documents chosen so that the tokens of each branch follow its weight.
 
     ``levels`` names the tree's levels from the root down, with the column that
     places a document; a null place is a branch like any other.  The budget is
-    ``budget_share`` of all tokens, here words between white space.  A leaf is used
-    at most ``max_epochs`` times.
+    ``budget_share`` of all tokens, which ``tokens`` counts in each document; by default
+    they are words between white space.  A leaf is used at most ``max_epochs`` times.
 
     Returns ``docs`` with ``mix_epoch`` (from 0), ``mix_tokens`` and ``mix_leaf`` (the path
-    as an array) added, a row for each time a document is taken.  A leaf
+    as an array) added, a row for each time a document is taken; columns of ``docs`` with
+    these names are replaced.  A leaf
     exceeds its budget by less than one document; repeated rows have the same
     place in the order and are taken together.  Null and empty texts have no
     tokens and are left out.  An empty table gives an empty result.
@@ -109,9 +111,14 @@ def mix(
     """
     spark = docs.sparkSession
     path = F.array(*[c.cast("string") for c in levels.values()])
-    words = F.regexp_count(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), F.lit(r"\S+")).cast("bigint")
+    if tokens is None:
+        tokens = F.regexp_count(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), F.lit(r"\S+"))
     key = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
-    sized = materialize(docs.select(path.alias("path"), words.alias("tokens"), key.alias("key")).where("tokens > 0"), "mix-sizes")
+    names = [c for c in docs.columns if c not in ("mix_epoch", "mix_tokens", "mix_leaf")]
+    # Documents are kept whole in one column, apart from what is worked out here, and tokens are counted once.
+    whole = F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc")
+    docs = materialize(docs.select(whole, path.alias("path"), tokens.cast("bigint").alias("tokens"), key.alias("key")).where("tokens > 0"), "mix-sizes")
+    sized = docs.drop("doc")
     held = {tuple(r["path"]): r["n"] for r in sized.groupBy("path").agg(F.sum("tokens").alias("n")).collect()}
     budgets = leaf_budgets(held, weights, budget_share * sum(held.values()), max_epochs)
     leaves = []
@@ -121,20 +128,18 @@ def mix(
     # One row for each leaf, which the driver holds already.
     tree = spark.createDataFrame(leaves, "leaf int, leaf_path array<string>, epochs int, rest bigint")
 
-    def placed(rows: DataFrame, at: Column, key: Column) -> DataFrame:
-        same = F.to_json(F.struct(at.alias("p"))) == F.to_json(F.struct(F.col("leaf_path").alias("p")))
-        place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("epochs"), key), 1)
+    def placed(rows: DataFrame) -> DataFrame:
+        same = F.to_json(F.struct(F.col("path").alias("p"))) == F.to_json(F.struct(F.col("leaf_path").alias("p")))
+        place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("epochs"), F.col("key")), 1)
         return rows.join(F.broadcast(tree), same).withColumn("place", place)
 
-    cuts = _cuts(placed(sized, F.col("path"), F.col("key"))).withColumnRenamed("leaf", "cut_leaf")
-    names = docs.columns
-    rows = placed(docs.withColumn("mix_tokens", words).where("mix_tokens > 0"), path, key)
-    rows = rows.join(F.broadcast(cuts), F.col("leaf") == F.col("cut_leaf"), "left")
+    cuts = _cuts(placed(sized)).withColumnRenamed("leaf", "cut_leaf")
+    rows = placed(docs).join(F.broadcast(cuts), F.col("leaf") == F.col("cut_leaf"), "left")
     times = F.col("epochs") + F.when(F.col("place") <= F.col("cut"), 1).otherwise(0)
     taken = rows.withColumn("times", times).where("times > 0")
     return taken.select(
-        *[F.col(f"`{c}`") for c in names],
+        "doc.*",
         F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("mix_epoch"),
-        "mix_tokens",
+        F.col("tokens").alias("mix_tokens"),
         F.col("leaf_path").alias("mix_leaf"),
     )

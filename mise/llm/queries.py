@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.llm import decontaminate, html_text, language, mixing, packing, search, secret_scan, simhash, token_files, toxicity
+from mise.llm.token_counts import count_tokens
 from mise.session import new_run_dir
 from mise.sources.recipes import spread, table_path
 
@@ -33,6 +34,11 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
+def token_counts(spark: SparkSession) -> Column:
+    """Tokens in a document's text, by the vocabulary that ``tokenizer_file`` has too."""
+    return count_tokens(spark, F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -60,7 +66,7 @@ def mix_levels() -> dict[str, Column]:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents a training mix takes, how often, and from which branch."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
-    mixed = mixing.mix(docs, "doc_id", "text", mix_levels(), MIX_WEIGHTS, MIX_SHARE)
+    mixed = mixing.mix(docs, "doc_id", "text", mix_levels(), MIX_WEIGHTS, MIX_SHARE, tokens=token_counts(spark))
     return mixed.select("doc_id", "mix_epoch", "mix_tokens", *[F.get("mix_leaf", i).alias(f"mix_{k}") for i, k in enumerate(mix_levels())])
 
 

@@ -93,7 +93,10 @@ def blob_id(text: Column) -> Column:
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
     """The ledger table ``(blob, rules_version, spans)``; None before the first run."""
-    return spark.read.parquet(os.path.join(ledger_dir, "*")) if path_exists(spark, ledger_dir) else None
+    if not path_exists(spark, ledger_dir):
+        return None
+    # The schema is declared, since a run that failed may have left a folder without a file.
+    return spark.read.schema(f"blob string, rules_version string, spans {_SPANS}").option("recursiveFileLookup", "true").parquet(ledger_dir)
 
 
 def scan_new_blobs(versions: DataFrame, text_col: str, ledger_dir: str) -> DataFrame:

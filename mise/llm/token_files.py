@@ -43,7 +43,8 @@ class Encoder:
     Where white space never comes twice in a row, such a tokenizer splits a text
     before every space, on both sides of a line break, and between a word and
     the punctuation after it.  The ids are then those of the pieces, most of
-    which recur.  Texts with longer white space go to the tokenizer whole.
+    which recur.  Texts with longer white space or a special token's string go to
+    the tokenizer whole, which gives such a string the special token's id.
     """
 
     _LONG_SPACE = re.compile(r"\s\s")
@@ -55,8 +56,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        # The strings of special tokens are ordinary text when a document contains them.
-        self.tokenizer.encode_special_tokens = True
+        # The tokenizer looks for these in a text before it parts it.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         # The vocabulary writes printable bytes as themselves and the others from U+0100 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -88,7 +89,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as the bytes of little-endian numbers of ``dtype``."""
-        if self._LONG_SPACE.search(text):
+        if self._LONG_SPACE.search(text) or any(s in text for s in self.special):
             return self._whole(text)
         first, *pieces = text.replace("\n", " \n").split(" ")
         known = self.known

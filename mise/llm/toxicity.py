@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mise.llm.sampling import in_sample
+
 # Labelled documents to learn from, at most about this many of each grade.
 TEXTS_PER_LABEL = 4000
 # Beginnings of words that count as features beside the words.
@@ -72,6 +74,10 @@ class SeverityModel:
         return _logistic(positions[:, None] - self.thresholds)
 
 
+# Two thresholds that no text reaches.
+ALL_CLEAN = SeverityModel({}, np.array([np.inf, np.inf]))
+
+
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
@@ -136,14 +142,14 @@ def learn_severity(docs: DataFrame, id_col: str, text_col: str, labels: DataFram
 
     The sample is drawn by a hash of the id, so it is the same in every run and
     bounded however large the tables are.  Rows without id, text or label are left out.
+    Unless documents of both labels are left, as in an empty table, nothing can be told
+    apart and the model finds every text clean.
     """
     known = labels.select(F.col(f"`{label_id_col}`").alias("doc"), (F.col(f"`{toxic_col}`") > 0).cast("int").alias("toxic")).dropna().distinct()
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if set(counts) != {0, 1}:
-        raise ValueError("labels of both kinds are needed")
-    draw = F.pmod(F.xxhash64("doc"), F.lit(1_000_000))
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1_000_000, 1_000_000 * TEXTS_PER_LABEL // n))])
-    sample = known.where(draw < F.element_at(share, F.col("toxic")))
+        return ALL_CLEAN
+    sample = known.where(in_sample(F.col("toxic"), counts, TEXTS_PER_LABEL, F.col("doc")))
     texts = docs.select(F.col(f"`{id_col}`").alias("doc"), F.col(f"`{text_col}`").alias("text")).where("text is not null")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     # The sample is bounded, so it can be broadcast.  Equal words are kept once, to spare the driver's memory.
@@ -151,7 +157,7 @@ def learn_severity(docs: DataFrame, id_col: str, text_col: str, labels: DataFram
     for r in texts.join(F.broadcast(sample), "doc").select("toxic", words.alias("words")).toLocalIterator():
         documents.append(set(map(sys.intern, r["words"])))
         toxic.append(r["toxic"])
-    return fit_grades(documents, grade_by_wording(documents, np.array(toxic)))
+    return fit_grades(documents, grade_by_wording(documents, np.array(toxic))) if len(set(toxic)) == 2 else ALL_CLEAN
 
 
 def score_severity(docs: DataFrame, id_col: str, text_col: str, model: SeverityModel) -> DataFrame:

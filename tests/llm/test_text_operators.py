@@ -108,11 +108,16 @@ def test_mix_meets_each_leaf_budget(spark):
 
 
 def test_mixed_documents_have_as_many_tokens_as_the_table(spark, tmp_path):
+    from tokenizers import Tokenizer
+
     rows = [(i, prose(i, 20 + i % 30), "en" if i % 4 else "de", f"src{i % 10}") for i in range(600)]
     spark.createDataFrame(rows, "doc_id int, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.mixed_documents(spark, str(tmp_path)).collect()
+    encoder = Tokenizer.from_file(queries.tokenizer_file())
+    sizes = [len(encoder.encode(r[1]).ids) for r in rows]
     # Each of the 20 branches may exceed its budget by less than one document.
-    assert 0 <= sum(r.mix_tokens for r in found) - sum(len(r[1].split()) for r in rows) < 20 * 50
+    assert 0 <= sum(r.mix_tokens for r in found) - sum(sizes) < 20 * max(sizes)
+    assert all(r.mix_tokens == sizes[r.doc_id] for r in found)
 
 
 def test_token_files_read_back_as_encoded(spark, docs, tmp_path):
@@ -126,7 +131,6 @@ def test_token_files_read_back_as_encoded(spark, docs, tmp_path):
     out = str(tmp_path / "ids")
     token_files.write_token_files(rows, "doc_id", "text", file, out)
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     found = sorted(token_files.token_digests(spark, out).collect(), key=lambda r: r.start)
     ids = {(r.doc_id, r.text): [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2] for r in rows.collect()}
     crc = lambda x: zlib.crc32(np.array(x, "<u4").tobytes())
