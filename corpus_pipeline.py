@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     A document that the mix uses in several epochs comes back as often.
     """
-    return mixing.mix(docs, "doc_id", "text", queries.mix_levels(), queries.MIX_WEIGHTS, queries.MIX_SHARE).select(*COLUMNS)
+    return mixing.mix(docs, "doc_id", "text", queries.mix_levels(), queries.MIX_WEIGHTS, queries.MIX_SHARE, tokens=queries.token_counts(spark)).select(*COLUMNS)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
