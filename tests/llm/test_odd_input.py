@@ -67,7 +67,7 @@ def test_an_article_loses_sidebars_and_comments(named):
 
 def test_deeply_nested_pages_take_little_time():
     start = time.process_time()
-    text = html_text.main_text("".join(f"<div>word {i:05} </span>" for i in range(16000)))
+    text = html_text.main_text("<article>" + "".join(f"<div>word {i:05} </span>" for i in range(16000)))
     assert len(text.split("\n")) == 16000 and time.process_time() - start < 2
 
 

@@ -133,14 +133,10 @@ def test_pieces_fill_sequences_without_gaps(spark):
     packed = packing.pack(frame, "id", "text", TOKENIZER).collect()
     encoder = Tokenizer.from_file(TOKENIZER)
     wanted = Counter((i, tuple(encoder.encode(t or "", add_special_tokens=False).ids) + (2,)) for i, t, _ in rows)
-    if len({r.doc for r in packed}) == len(texts) + 1:
-        parts = {}
-        for r in sorted(packed, key=lambda r: r.piece):
-            parts.setdefault((r.doc, r.start), []).append(tuple(np.frombuffer(r.ids, "<u4").tolist()))
-        whole = {}
-        for (doc, _), same in sorted(parts.items(), key=lambda p: (p[0][0] is None, p[0])):
-            whole[doc] = whole.get(doc, ()) + same[0]
-        assert set(whole.items()) == set(wanted)
+    parts = {}
+    for r in packed:
+        parts.setdefault(r.doc, {})[r.start] = tuple(np.frombuffer(r.ids, "<u4").tolist())
+    assert {(doc, sum((ids for _, ids in sorted(found.items())), ())) for doc, found in parts.items()} == set(wanted)
     assert sum(r.length for r in packed) == sum(len(ids) * n for (_, ids), n in wanted.items())
     assert all(r.length == packing.SEQUENCE for r in packed if r.piece > 0)
     sequences = {}
