@@ -27,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.functions.days import utc_day
-from mise.operators import clean, features, metrics, naive_bayes, split
-from mise.operators.profile import label_dictionary
+from mise.operators import clean, features, metrics, models, naive_bayes, split
+from mise.operators.profile import array_to_columns, label_dictionary
 from mise.operators.records import with_tokens
 from mise.plans import feed
 from mise.session import materialize, new_run_dir
-from mise.sources.recipes import read_blocked, read_recipes, read_unlabelled, read_uploads
+from mise.sources.recipes import read_blocked, read_named_table, read_recipes, read_unlabelled, read_uploads
 
 SMOOTHING = 2.0
 GRID_WIDTHS = (100, 500, 1000, 3000)
@@ -229,6 +229,24 @@ def classify_unlabelled_recipes(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(os.path.join(run, "predictions"))
 
 
+def complete_labels(spark: SparkSession, table: str, model_dir: str, completed: str) -> DataFrame:
+    """Fill in missing cuisines of the catalog table ``table`` with a saved model; write the result as table ``completed``.
+
+    Gives ``id, ingredients, cuisine, label_source, score``.  A cuisine that is given
+    stays as it is, blank text included (``given``).  Others are predicted
+    (``model``), unless the ingredients are null or malformed (``none``).
+    """
+    stored = read_named_table(spark, table, {"id": "bigint", "cuisine": "string", "ingredients": "string"})
+    missing = F.col("cuisine").isNull()
+    # Only lists without a cuisine are parsed and scored.
+    parsed = with_tokens(stored.withColumn("_text", F.when(missing, F.col("ingredients"))), "_text")
+    scored = score_table(TrainedModel.load(spark, model_dir), parsed)
+    source = F.when(~missing, "given").when(F.col("predicted_cuisine").isNotNull(), "model").otherwise("none")
+    filled = scored.select("id", "ingredients", F.coalesce("cuisine", "predicted_cuisine").alias("cuisine"), source.alias("label_source"), "score")
+    filled.write.saveAsTable(completed)
+    return spark.table(completed)
+
+
 def score_upload_table(trained: TrainedModel, uploads: DataFrame) -> DataFrame:
     """Parsed ``uploads`` plus ``predicted_cuisine, score, agrees``."""
     return score_table(trained, uploads).withColumn("agrees", F.col("cuisine") == F.col("predicted_cuisine"))
@@ -478,6 +496,45 @@ def tune(spark: SparkSession, tables_dir: str, num_folds: int = split.NUM_FOLDS)
     return TuningResult(grid, width, smoothing, model, prepared)
 
 
+def select_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare Naive Bayes, logistic regression and one-vs-rest SVC on the same folds at every width.
+
+    The best candidate, refitted on all training rows, is saved and tested on the
+    held-out rows; its metrics are written beside it.
+    """
+    tuned = tune(spark, tables_dir)
+    prepared = tuned.prepared
+    folder = os.path.join(prepared.folder, "selected")
+    rows = split.assign_folds(prepared.train.select("_c0", "cuisine", "tokens")).select("cuisine", "tokens", F.col("fold").cast("int").alias("fold"))
+    return choose_classifier(tuned, models.sized_for_iteration(rows), prepared.test.select("_c0", "cuisine", "tokens"), folder)
+
+
+def choose_classifier(tuned: TuningResult, rows: DataFrame, test: DataFrame, folder: str) -> DataFrame:
+    """``select_classifier`` for a tuned Naive Bayes model and its training ``rows`` (``cuisine, tokens, fold``)."""
+    spark = rows.sparkSession
+    found = [("naive_bayes", r["num_features"], r["smoothing"], r["mean_weighted_f1"]) for r in tuned.grid.collect()]
+    widths, num_folds = sorted({width for _, width, _, _ in found}), rows.agg(F.max("fold") + 1).first()[0]
+    rows = rows.persist()
+    searches = {name: models.cross_validate(rows, models.classifier_pipeline(name, widths[0]), widths, num_folds) for name in ("logistic_regression", "one_vs_rest_svc")}
+    rows.unpersist()
+    for name, search in searches.items():
+        found += [(name, width, models.REG_PARAM, float(score)) for width, score in zip(widths, search.avgMetrics)]
+    best = max(found, key=lambda row: row[3])
+    if best[0] in searches:
+        model = searches[best[0]].bestModel
+        model.write().save(os.path.join(folder, "model"))
+        scored = models.predict_with_classes(model, test)
+    else:
+        tuned.model.save(os.path.join(folder, "model"))
+        scored = tuned.model.predict(test)
+    counts = materialize(metrics.confusion_counts(scored, "cuisine", "predicted_cuisine"), "confusion_counts")
+    metrics.summary_metrics(counts).write.parquet(os.path.join(folder, "metrics"))
+    return spark.createDataFrame(
+        [(*row, row is best) for row in found],
+        "classifier string, num_features int, parameter double, mean_weighted_f1 double, is_best boolean",
+    )
+
+
 def tune_cuisine_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 5-fold weighted F1 of every (width, smoothing) grid point, best one flagged."""
     return tune(spark, tables_dir).grid
@@ -555,5 +612,15 @@ def holdout_metrics(pairs: DataFrame) -> dict[str, DataFrame]:
         "macro_f1": summary.select("classes", "macro_f1"),
         "per_class_metrics": metrics.per_class_metrics(counts),
         "confusion_matrix": metrics.confusion_long(counts),
-        "confusion_matrix_wide": metrics.confusion_wide(counts),
     }
+
+
+def confusion_table(pairs: DataFrame, folder: str) -> DataFrame:
+    """The square confusion matrix of ``actual, predicted_cuisine`` pairs, one row per class as actual.
+
+    Also written to ``folder``, with the counts in columns ``_1`` to ``_K``.
+    """
+    counts = materialize(metrics.confusion_counts(pairs, "actual", "predicted_cuisine"), "confusion_counts")
+    matrix = materialize(metrics.confusion_wide(counts), "confusion_matrix")
+    array_to_columns(matrix, "cells", matrix.count()).write.parquet(folder)
+    return matrix

@@ -103,6 +103,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spread(spark.read.schema(schema).parquet(path))
 
 
+def read_named_table(spark: SparkSession, name: str, columns: dict[str, str]) -> DataFrame:
+    """Read ``columns`` (name to type) of a table of the catalog; fail when it lacks one or has it with another type."""
+    stored = spark.table(name)
+    found = dict(stored.dtypes)
+    wrong = [f"{column} {kind}" for column, kind in columns.items() if found.get(column) != kind]
+    if wrong:
+        raise SchemaMismatch(f"{name}: {stored.schema.simpleString()} lacks {', '.join(wrong)}")
+    return spread(stored.select(*columns))
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 

@@ -24,6 +24,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", os.path.join(checkpoints, "warehouse"))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
