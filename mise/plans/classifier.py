@@ -515,18 +515,19 @@ def choose_classifier(tuned: TuningResult, rows: DataFrame, test: DataFrame, fol
     found = [("naive_bayes", r["num_features"], r["smoothing"], r["mean_weighted_f1"]) for r in tuned.grid.collect()]
     widths, num_folds = sorted({width for _, width, _, _ in found}), rows.agg(F.max("fold") + 1).first()[0]
     rows = rows.persist()
-    searches = {name: models.cross_validate(rows, models.classifier_pipeline(name, widths[0]), widths, num_folds) for name in ("logistic_regression", "one_vs_rest_svc")}
-    rows.unpersist()
-    for name, search in searches.items():
-        found += [(name, width, models.REG_PARAM, float(score)) for width, score in zip(widths, search.avgMetrics)]
+    for name in ("logistic_regression", "one_vs_rest_svc"):
+        pipeline = models.classifier_pipeline(name, widths[0], models.SEARCH_ITER)
+        scores = models.cross_validate(rows, pipeline, widths, num_folds).avgMetrics
+        found += [(name, width, models.REG_PARAM, float(score)) for width, score in zip(widths, scores)]
     best = max(found, key=lambda row: row[3])
-    if best[0] in searches:
-        model = searches[best[0]].bestModel
+    if best[0] != "naive_bayes":
+        model = models.classifier_pipeline(best[0], best[1]).fit(rows)
         model.write().save(os.path.join(folder, "model"))
         scored = models.predict_with_classes(model, test)
     else:
         tuned.model.save(os.path.join(folder, "model"))
         scored = tuned.model.predict(test)
+    rows.unpersist()
     counts = materialize(metrics.confusion_counts(scored, "cuisine", "predicted_cuisine"), "confusion_counts")
     metrics.summary_metrics(counts).write.parquet(os.path.join(folder, "metrics"))
     return spark.createDataFrame(
