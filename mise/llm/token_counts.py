@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,13 +24,13 @@ def count_tokens(spark: SparkSession, text: Column, ranks_file: str) -> Column:
     """
     with open(ranks_file, "rb") as f:
         ranks = spark.sparkContext.broadcast({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)})
-    encodings: list = []
 
-    def count(texts: pa.Array) -> pa.Array:
-        if not encodings:
-            import tiktoken
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import tiktoken
 
-            encodings.append(tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={}))
-        return pa.array([len(encodings[0].encode_ordinary(x.as_py() or "")) for x in texts], pa.int64())
+        # Large, so it lives no longer than the task.
+        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        for texts in batches:
+            yield pa.array([len(encoding.encode_ordinary(x.as_py() or "")) for x in texts], pa.int64())
 
     return F.arrow_udf(count, "bigint")(text)

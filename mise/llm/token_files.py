@@ -29,7 +29,7 @@ SEQUENCE = 2048
 END_ID = 2
 # Sequences in a record batch.
 BATCH = 64
-_CACHED_PIECES = 600_000
+_CACHED_PIECES = 300_000
 # Characters in a file, about, where there is enough text to keep all cores busy.
 FILE_CHARS = 1 << 26
 _INDEX = "doc bigint, file string, shard int, file_start bigint, n_tokens bigint"
