@@ -31,6 +31,8 @@ WINDOWS_PER_TEXT = 2
 EPOCHS = 4
 # Windows scored together; bounds the memory for a very long text.
 _WINDOWS_AT_ONCE = 256
+# Texts copied out of a batch at a time.
+_TEXTS_AT_ONCE = 1000
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -167,7 +169,7 @@ def identify(docs: DataFrame, id_col: str, text_col: str, model: ByteNetwork | N
     schema = docs.select(F.col(f"`{id_col}`"), F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, _TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, _TEXTS_AT_ONCE)):
             pred, score, known, raw = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), [], []
             for i, cell in enumerate(batch.column(1)):
                 text = cell.as_py()
