@@ -70,6 +70,54 @@ def merge_uploads(table: DataFrame, uploads: DataFrame) -> DataFrame:
     return best.select("id", *[F.col(f"_c.{c}").alias(c) for c in MERGED_COLUMNS if c != "id"])
 
 
+def recipe_history(recipes: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Every version of each recipe with the time it was valid.
+
+    The versions of an id are its export row with the highest ``_c0``, valid from the
+    beginning (``valid_from`` null), then its distinct uploads by event time and upload
+    id.  A version ends when the next begins; the last has no end.
+
+    One recipe may hold a large share of all uploads, so no task orders the versions of a
+    whole id.  Versions are spread over ranges of (id, time), numbered within their
+    range, and the few ids that reach over several ranges get what the others add.
+    """
+    versions = export_table(recipes).unionByName(
+        dedupe_redeliveries(uploads).select("id", "cuisine", "ingredients", F.lit("upload").alias("source"), "upload_id", "event_time")
+    ).withColumnRenamed("event_time", "valid_from")
+    n = int(recipes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = versions.repartitionByRange(n, "id", "valid_from", "upload_id").withColumn("_part", F.spark_partition_id())
+    ranged = materialize(ranged, "versions")
+
+    # An id in several ranges is the first or last of each: at most two rows per range from here on.
+    ends = ranged.groupBy("_part").agg(F.array(F.min("id"), F.max("id")).alias("_ends"))
+    ends = ends.select("_part", F.explode(F.array_distinct("_ends")).alias("id"))
+    shared = ends.groupBy("id").agg(F.count(F.lit(1)).alias("_parts")).where("_parts > 1").select("id")
+    pieces = ranged.join(F.broadcast(shared), "id").groupBy("id", "_part").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("valid_from").alias("_first")
+    )
+    by_part = Window.partitionBy("id").orderBy("_part")
+    pieces = pieces.select(
+        "id", "_part", (F.sum("_rows").over(by_part) - F.col("_rows")).alias("_before"), F.lead("_first").over(by_part).alias("_next")
+    )
+
+    inside = Window.partitionBy("_part", "id").orderBy("valid_from", "upload_id")
+    numbered = ranged.withColumns({"_row": F.row_number().over(inside), "_until": F.lead("valid_from").over(inside)})
+    joined = numbered.join(F.broadcast(pieces), ["id", "_part"], "left")
+    return joined.select(
+        "id",
+        (F.col("_row") + F.coalesce("_before", F.lit(0))).cast("bigint").alias("version"),
+        "source", "upload_id", "cuisine", "ingredients", "valid_from",
+        F.coalesce("_until", "_next").alias("valid_to"),
+    )
+
+
+def recipes_as_of(history: DataFrame, moment: Column) -> DataFrame:
+    """The recipe table as it was at ``moment``, in the columns of a merged table."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
+    valid = history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+    return valid.withColumnRenamed("valid_from", "event_time").select(*MERGED_COLUMNS)
+
+
 def late_upload_report(uploads: DataFrame) -> DataFrame:
     """Per arrival day: uploads, late ones, the largest delay and out-of-order arrivals.
 

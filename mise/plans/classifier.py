@@ -23,11 +23,12 @@ import os
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.functions.days import utc_day
-from mise.operators import clean, features, metrics, models, naive_bayes, split
+from mise.operators import clean, features, metrics, models, naive_bayes, review, split
+from mise.operators.joins import join_checked
 from mise.operators.profile import array_to_columns, label_dictionary
 from mise.operators.records import with_tokens
 from mise.plans import feed
@@ -84,6 +85,22 @@ class TrainedModel:
         scored = naive_bayes.predict_terms(self.model, self.idf, {0: self.unseen_idf}, terms, [self.model.smoothing], all_classes=True)
         return scored.withColumn("label_scores", F.get("_scores", F.lit(0))).drop("_scores")
 
+    def two_best(self, docs: DataFrame) -> DataFrame:
+        """``docs`` plus ``label, runner_up_label`` of the two best classes and ``lead``, how far their scores are apart.
+
+        Ties go to the lower label.  With a single class there is no runner-up and no lead.
+        """
+        place = lambda scores: F.array_position(scores, F.array_max(scores)).cast("int") - 1
+        scored = self.class_scores(docs).withColumn("_rounded", F.transform("label_scores", naive_bayes.comparable))
+        scored = scored.withColumn("label", place(F.col("_rounded")))
+        scored = scored.withColumn("_others", F.transform("_rounded", lambda x, i: F.when(i != F.col("label"), x)))
+        scored = scored.withColumn("runner_up_label", place(F.col("_others")))
+        lead = F.get("label_scores", "label") - F.get("label_scores", "runner_up_label")
+        return scored.withColumn("lead", lead).drop("_rounded", "_others", "label_scores")
+
+    def class_name(self, label: Column) -> Column:
+        return F.get(F.array(*[F.lit(name).cast("string") for name in self.model.label_names()]), label)
+
     def _with_terms(self, docs: DataFrame) -> DataFrame:
         return features.term_vectors_by_width(docs, [self.model.num_features], docs.columns).drop("width_index")
 
@@ -229,6 +246,64 @@ def classify_unlabelled_recipes(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(os.path.join(run, "predictions"))
 
 
+def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every ingredient of an unlabelled recipe spoke for its suggested cuisine against the runner-up."""
+    return explain(train_on_export(spark, tables_dir), with_tokens(read_unlabelled(spark, tables_dir)))
+
+
+def explain(trained: TrainedModel, docs: DataFrame) -> DataFrame:
+    """``_c0, ingredient, predicted_cuisine, runner_up, contribution`` for every distinct token of ``docs`` (``_c0, tokens``).
+
+    A contribution is the token's part of the difference between the two classes' scores,
+    so with the difference of the priors they add up to it.  Documents without tokens have no rows.
+    """
+    model, keys = trained.model, ["_c0", "ingredient", "label", "runner_up_label"]
+    best = trained.two_best(docs.where(F.size("tokens") > 0).select("_c0", "tokens"))
+    used = best.select("_c0", "label", "runner_up_label", F.explode("tokens").alias("ingredient"))
+    used = used.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    used = features.term_vectors_by_width(used.withColumn("tokens", F.array("ingredient")), [model.num_features], [*keys, "n"])
+    used = used.select(*keys, "n", F.get("terms.indices", F.lit(0)).alias("bucket"))
+    used = join_checked(used, trained.idf.select("bucket", "idf"), "bucket", "left")
+
+    denominators = {r["label"]: r["log_denominator"] for r in model.class_table().collect()}
+    denominator = F.array(*[F.lit(denominators.get(i)).cast("double") for i in range(len(model.label_names()))])
+    for label in ("label", "runner_up_label"):
+        sums = model.sums.select("bucket", F.col("label").alias(label), F.col("sum").alias("_sum"))
+        seen = F.log(F.coalesce("_sum", F.lit(0.0)) + F.lit(model.smoothing))
+        used = join_checked(used, sums, ["bucket", label], "left").withColumn(f"_{label}", seen - F.get(denominator, label)).drop("_sum")
+    weight = F.col("n") * F.coalesce("idf", F.lit(trained.unseen_idf))
+    return used.select(
+        "_c0", "ingredient",
+        trained.class_name(F.col("label")).alias("predicted_cuisine"),
+        trained.class_name(F.col("runner_up_label")).alias("runner_up"),
+        (weight * (F.col("_label") - F.col("_runner_up_label"))).alias("contribution"),
+    )
+
+
+def triage(trained: TrainedModel, test: DataFrame, docs: DataFrame, folder: str, precision: float = 0.95) -> DataFrame:
+    """Decide which suggestions for ``docs`` (parsed, with ``_c0, id``) can be accepted without a review.
+
+    A suggestion's ``lead`` is the best class's score minus the second best's, to 6 decimals.  The
+    threshold is the smallest lead from which on at least ``precision`` of the predictions for
+    ``test`` (``cuisine, tokens``) are right.  Lists that are null or malformed get no suggestion
+    and are reviewed, as is everything where no threshold exists.  Writes ``accepted`` and
+    ``to_review`` under ``folder``.
+    """
+    def suggest(rows: DataFrame) -> DataFrame:
+        # Adding zero turns a negative zero into zero.
+        return trained.two_best(rows).withColumns({"predicted_cuisine": trained.class_name(F.col("label")), "lead": F.round("lead", 6) + 0.0})
+
+    tested = suggest(test.select("cuisine", "tokens")).select("lead", (F.col("cuisine") == F.col("predicted_cuisine")).alias("right"))
+    threshold = F.lit(review.lead_threshold(tested, precision)).cast("double")
+    readable = F.col("status").isin("ok", "empty")
+    suggested = suggest(docs).withColumns({c: F.when(readable, F.col(c)) for c in ("predicted_cuisine", "lead")})
+    decision = F.when(F.col("lead") >= threshold, "accept").otherwise("review")
+    decided = materialize(suggested.select("_c0", "id", "predicted_cuisine", "lead", threshold.alias("threshold"), decision.alias("decision")), "triage")
+    for name, kept in (("accepted", "accept"), ("to_review", "review")):
+        decided.where(F.col("decision") == kept).write.parquet(os.path.join(folder, name))
+    return decided
+
+
 def complete_labels(spark: SparkSession, table: str, model_dir: str, completed: str) -> DataFrame:
     """Fill in missing cuisines of the catalog table ``table`` with a saved model; write the result as table ``completed``.
 

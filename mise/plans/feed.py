@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mise.functions.days import utc_day
-from mise.operators import approx, uploads
+from mise.operators import approx, standardise, uploads
 from mise.operators.joins import join_checked
 from mise.operators.records import labelled_records, with_tokens
 from mise.plans.profiling import PARSED_RECIPES
 from mise.session import new_run_dir
-from mise.sources.recipes import read_recipes, read_uploads
+from mise.sources.recipes import read_recipes, read_unlabelled, read_uploads
 
 
 def dedupe_upload_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,6 +31,43 @@ def upsert_recipes_from_uploads(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def recipe_history(spark: SparkSession, tables_dir: str, days_back: int = 30) -> DataFrame:
+    """Every version of each recipe with the time it was valid.
+
+    Writes the history and, rebuilt from it, the recipe table as it was ``days_back`` days
+    before the newest event.
+    """
+    folder = new_run_dir(spark, "recipe_history")
+    path = os.path.join(folder, "history")
+    uploads.recipe_history(read_recipes(spark, tables_dir), read_uploads(spark, tables_dir)).write.parquet(path)
+    history = spark.read.parquet(path)
+    newest = history.agg(F.unix_micros(F.max("valid_from"))).first()[0] or 0
+    moment = F.timestamp_micros(F.lit(newest - days_back * 86_400_000_000))
+    uploads.recipes_as_of(history, moment).write.parquet(os.path.join(folder, "recipes_as_of"))
+    return history
+
+
+def standardise_recipe_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recipes of all three tables with one spelling for every cuisine and ingredient.
+
+    Writes the standardised recipes, with cuisine and items also as they were, and the
+    list of spellings that were merged.
+    """
+    labelled = read_recipes(spark, tables_dir).select(F.lit("recipes").alias("source"), F.col("_c0").alias("row_key"), "id", "cuisine", "ingredients")
+    unlabelled = read_unlabelled(spark, tables_dir).select(
+        F.lit("unlabelled_recipes").alias("source"), F.col("_c0").alias("row_key"), "id", F.lit(None).cast("string").alias("cuisine"), "ingredients"
+    )
+    submitted = uploads.dedupe_redeliveries(read_uploads(spark, tables_dir)).select(
+        F.lit("recipe_uploads").alias("source"), F.col("upload_id").alias("row_key"), "id", "cuisine", "ingredients"
+    )
+    folder = new_run_dir(spark, "standardise_recipe_text")
+    path = os.path.join(folder, "recipes")
+    standardise.standardise_recipes(labelled.unionByName(unlabelled).unionByName(submitted)).write.parquet(path)
+    stored = spark.read.parquet(path)
+    standardise.merged_spellings(stored).write.parquet(os.path.join(folder, "merged_spellings"))
+    return stored.select("source", "row_key", "id", "cuisine", "tokens")
+
+
 def late_upload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival day: uploads, late uploads, largest delay, out-of-order arrivals."""
     return uploads.late_upload_report(read_uploads(spark, tables_dir))
@@ -128,6 +165,17 @@ SELECT coalesce(l.id, e.id) AS id,
 FROM export e FULL OUTER JOIN latest l ON e.id = l.id
 """
 
+RECIPE_HISTORY_SQL = """
+WITH versions AS (
+  SELECT id, 'export' AS source, NULL::BIGINT AS upload_id, cuisine, ingredients, NULL::TIMESTAMPTZ AS valid_from
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _c0 DESC) AS rn FROM recipes) WHERE rn = 1
+  UNION ALL
+  SELECT id, 'upload', upload_id, cuisine, ingredients, event_time FROM (SELECT DISTINCT * FROM recipe_uploads)
+)
+SELECT id, row_number() OVER w AS version, source, upload_id, cuisine, ingredients, valid_from, lead(valid_from) OVER w AS valid_to
+FROM versions WINDOW w AS (PARTITION BY id ORDER BY valid_from NULLS FIRST, upload_id NULLS FIRST)
+"""
+
 LATE_UPLOAD_REPORT_SQL = """
 WITH d AS (SELECT DISTINCT upload_id, event_time, arrival_time FROM recipe_uploads),
 w AS (
