@@ -166,21 +166,25 @@ def identify(docs: DataFrame, id_col: str, text_col: str, model: ByteNetwork | N
     A text that is null or has no letter gets ``und`` with score 0, as every text does without a model.  Ids may
     repeat or be null; other columns are ignored.
     """
-    schema = docs.select(F.col(f"`{id_col}`"), F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, _TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, _TEXTS_AT_ONCE)):
-            pred, score, known, raw = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), [], []
-            for i, cell in enumerate(batch.column(1)):
-                text = cell.as_py()
-                if model and text and any(map(str.isalpha, text)):
-                    known.append(i)
-                    raw.append(text.lower().encode("utf-8", "replace"))
-            if known:
-                found = model.predict(raw)
-                score[known] = found.max(axis=1)
-                for i, k in zip(known, found.argmax(axis=1)):
-                    pred[i] = model.languages[k]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pred, pa.string()), pa.array(score)], schema.names)
-
-    return docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).mapInArrow(of_batches, schema)
+    def of_texts(texts: pa.Array) -> pa.Array:
+        pred, score, known, raw = [UNKNOWN] * len(texts), np.zeros(len(texts)), [], []
+        for i, cell in enumerate(texts):
+            text = cell.as_py()
+            if model and text and any(map(str.isalpha, text)):
+                known.append(i)
+                raw.append(text.lower().encode("utf-8", "replace"))
+        if known:
+            found = model.predict(raw)
+            score[known] = found.max(axis=1)
+            for i, k in zip(known, found.argmax(axis=1)):
+                pred[i] = model.languages[k]
+        return pa.StructArray.from_arrays([pa.array(pred, pa.string()), pa.array(score)], ["lang_pred", "score"])
+
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.chunked_array([of_texts(texts.slice(at, _TEXTS_AT_ONCE)) for at in range(0, max(len(texts), 1), _TEXTS_AT_ONCE)]).combine_chunks()
+
+    # Only the texts go to Python.  Not deterministic for the optimizer, or a filter on the language would run the network twice.
+    predict = F.arrow_udf(of_batches, "lang_pred string, score double").asNondeterministic()
+    found = docs.select(F.col(f"`{id_col}`"), predict(F.col(f"`{text_col}`")).alias("_found"))
+    return found.select(F.col(f"`{id_col}`"), "_found.lang_pred", "_found.score")
