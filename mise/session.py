@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Folders that ``materialize`` wrote in the innermost ``scratch_tables`` block, if there is one.
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "mise") -> SparkSession:
     """A session with the settings these jobs are written for.
@@ -73,10 +79,31 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
+    written = _scratch.get()
+    if written is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` wrote inside the block when it ends.
+
+    For jobs that store their result themselves: DataFrames made inside the
+    block can't be read after it.  Only this block's own tables are deleted.
+    """
+    written: list[str] = []
+    outer = _scratch.set(written)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for path in written:
+            fs, hadoop_path = _filesystem(spark, path)
+            fs.delete(hadoop_path, True)
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

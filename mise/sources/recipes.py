@@ -137,12 +137,14 @@ def read_blocked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "blocked_lists"), BLOCKED_SCHEMA)
 
 
+CSV_ROWS_PER_FILE = 500_000
+
 # What the CSV reader yields for a quoted empty field before it is turned back
 # into an empty string; no real value contains these control characters.
 _QUOTED_EMPTY = "\u0000\u0001empty\u0001\u0000"
 
 
-def read_recipe_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_recipe_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Load a labelled CSV export whose first header is empty.
 
     The file is UTF-8 with a header line ``,id,cuisine,ingredients``; fields that
@@ -150,13 +152,17 @@ def read_recipe_csv(spark: SparkSession, path: str) -> DataFrame:
     quotes doubled; an empty unquoted field is null.  The unnamed first column
     becomes ``_c0``.  Values are kept exactly: no trimming, and backslashes are
     ordinary characters.
+
+    Fields may hold ``line_breaks``, so one task reads each file.  A single large file
+    known to have none is read by many tasks with ``line_breaks=False``; a row
+    broken over lines then fails the read.
     """
     raw = (
         spark.read.schema(RECIPES_SCHEMA)
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("mode", "FAILFAST")
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
@@ -176,8 +182,8 @@ def read_recipe_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.withColumns(strings)
 
 
-def write_recipe_csv(df: DataFrame, path: str) -> None:
-    """Write recipes in the export's CSV dialect (see ``read_recipe_csv``)."""
+def write_recipe_csv(df: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER_FILE) -> None:
+    """Write recipes in the export's CSV dialect (see ``read_recipe_csv``), in files that one task each can read back."""
     (
         df.withColumnRenamed("_c0", "")
         .write.option("header", "true")
@@ -190,6 +196,7 @@ def write_recipe_csv(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
+        .option("maxRecordsPerFile", rows_per_file)
         .mode("errorifexists")
         .csv(path)
     )

@@ -6,13 +6,17 @@ either Spark's file sink (exactly-once through its commit log) or a
 ``foreachBatch`` writer that writes each micro-batch to a folder named by the
 batch id with overwrite.  A batch replayed after a restart rewrites the same
 folder instead of adding rows twice.  Tables whose batches replace one
-another (running counts, the merged recipe table) keep one folder per batch,
-and the newest complete one is the current table.
+another (running counts) keep one folder per batch, and the newest complete
+one is the current table.  The merged recipe table is divided into buckets of
+ids: a batch writes only the buckets it changes, and the newest complete copy
+of each bucket belongs to the current table.
 
 Redelivered uploads repeat the whole row, arrival time included, so
 de-duplication keeps one row per ``upload_id`` with state bounded by a
 watermark: a copy arriving after the watermark has passed its time is late
-and dropped, and one arriving before it is caught by the state.
+and dropped, and one arriving before it is caught by the state.  A first
+delivery that is late is dropped as well; ``start_late_log`` records such rows
+and ``missed_uploads`` finds those that no other delivery made up for.
 """
 
 from __future__ import annotations
@@ -27,12 +31,14 @@ from pyspark.sql.streaming import StreamingQuery
 from mise.functions.days import utc_day
 from mise.operators import uploads as upload_ops
 from mise.operators.records import explode_tokens, with_tokens
-from mise.session import list_dir, path_exists
+from mise.session import list_dir, materialize, path_exists, scratch_tables
 from mise.sources.recipes import UPLOADS_SCHEMA
 
 ARRIVAL_WATERMARK = "1 day"
+ARRIVAL_WATERMARK_MICROS = 24 * 3600 * 1_000_000
 LATENESS_ALLOWANCE = "10 days"
 LATE_SECONDS = 3600
+ID_BUCKETS = 64
 
 
 def read_upload_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,11 +54,15 @@ def dedupe_stream(stream: DataFrame) -> DataFrame:
     return stream.withWatermark("arrival_time", ARRIVAL_WATERMARK).dropDuplicatesWithinWatermark(["upload_id"])
 
 
+def _epoch(batch_id: int) -> str:
+    return f"epoch={batch_id:012d}"
+
+
 def epoch_writer(table_dir: str, write: Callable[[DataFrame, str], None] | None = None):
     """A ``foreachBatch`` function writing batch N to ``table_dir/epoch=N`` with overwrite."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(table_dir, f"epoch={batch_id:012d}")
+        target = os.path.join(table_dir, _epoch(batch_id))
         if write is None:
             batch.write.mode("overwrite").parquet(target)
         else:
@@ -100,6 +110,37 @@ def start_dedupe(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> Str
     )
 
 
+def start_late_log(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Record every arrival that ``dedupe_stream`` may drop as late.
+
+    ``table_dir/rows`` gets the arrivals a day or more behind the newest one up to
+    and including their own batch, redeliveries among them.
+    ``table_dir/newest`` keeps the newest arrival time in microseconds.
+    """
+    newest_dir = os.path.join(table_dir, "newest")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = F.unix_micros("arrival_time")
+        seen = batch.select(arrived.alias("newest"))
+        previous = _epoch_before(spark, newest_dir, batch_id)
+        if previous:
+            seen = seen.unionByName(spark.read.parquet(previous))
+        newest = seen.agg(F.max("newest").alias("newest")).first()["newest"]
+        late = batch.where(arrived <= F.lit(newest).cast("bigint") - ARRIVAL_WATERMARK_MICROS)
+        late.write.mode("overwrite").parquet(os.path.join(table_dir, "rows", _epoch(batch_id)))
+        known = spark.range(1).select(F.lit(newest).cast("bigint").alias("newest"))
+        known.write.mode("overwrite").parquet(os.path.join(newest_dir, _epoch(batch_id)))
+
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir).start()
+
+
+def missed_uploads(late: DataFrame, stored: DataFrame) -> DataFrame:
+    """The uploads among the ``late`` arrivals that are not in ``stored``, each once."""
+    kept = stored.select(F.col("upload_id").alias("_kept"))
+    return upload_ops.dedupe_redeliveries(late).join(kept, F.col("upload_id").eqNullSafe(F.col("_kept")), "left_anti")
+
+
 def parsed_uploads(stream: DataFrame) -> DataFrame:
     """Deduplicated uploads with ``tokens`` and ``status``."""
     return with_tokens(dedupe_stream(stream)).select(
@@ -113,7 +154,7 @@ def start_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> Stre
     quarantine_dir = os.path.join(table_dir, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        name = f"epoch={batch_id:012d}"
+        name = _epoch(batch_id)
         batch = batch.persist()
         batch.drop("ingredients").write.mode("overwrite").parquet(os.path.join(records_dir, name))
         batch.where(F.col("status") != "ok").write.mode("overwrite").parquet(os.path.join(quarantine_dir, name))
@@ -163,14 +204,16 @@ def start_cuisine_counts_by_day(stream: DataFrame, table_dir: str, checkpoint_di
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _epoch_before(spark, table_dir, batch_id)
-        merged = batch
-        if previous is not None:
-            old = spark.read.parquet(previous)
-            keys = batch.select(F.col("day").alias("_day"), F.col("cuisine").alias("_cuisine"))
-            same = old["day"].eqNullSafe(keys["_day"]) & old["cuisine"].eqNullSafe(keys["_cuisine"])
-            merged = old.join(keys, same, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"epoch={batch_id:012d}"))
+        with scratch_tables(spark):
+            updated = materialize(batch, "updated_counts")
+            merged = updated
+            previous = _epoch_before(spark, table_dir, batch_id)
+            if previous is not None:
+                old = spark.read.parquet(previous)
+                keys = updated.select(F.col("day").alias("_day"), F.col("cuisine").alias("_cuisine"))
+                same = old["day"].eqNullSafe(keys["_day"]) & old["cuisine"].eqNullSafe(keys["_cuisine"])
+                merged = old.join(keys, same, "left_anti").unionByName(updated)
+            merged.write.mode("overwrite").parquet(os.path.join(table_dir, _epoch(batch_id)))
 
     return (
         cuisine_counts_by_day_stream(stream)
@@ -182,25 +225,55 @@ def start_cuisine_counts_by_day(stream: DataFrame, table_dir: str, checkpoint_di
 
 
 def _epoch_before(spark: SparkSession, table_dir: str, batch_id: int) -> str | None:
-    name = f"epoch={batch_id:012d}"
-    done = [d for d in _complete_epochs(spark, table_dir) if d < name]
+    done = [d for d in _complete_epochs(spark, table_dir) if d < _epoch(batch_id)]
     return os.path.join(table_dir, done[-1]) if done else None
 
 
-def start_upsert(stream: DataFrame, base: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def _newest_buckets(spark: SparkSession, table_dir: str, before: str | None = None) -> dict[str, str]:
+    """Each bucket's newest complete folder, of batches earlier than ``before`` if given."""
+    newest: dict[str, str] = {}
+    for epoch in _complete_epochs(spark, table_dir):
+        if before is None or epoch < before:
+            folder = os.path.join(table_dir, epoch)
+            newest |= {b: os.path.join(folder, b) for b in list_dir(spark, folder) if b.startswith("bucket=")}
+    return newest
+
+
+def read_merged_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current recipe table that ``start_upsert`` keeps; none before its first rows."""
+    folders = _newest_buckets(spark, table_dir).values()
+    return spark.read.parquet(*folders) if folders else None
+
+
+def start_upsert(
+    stream: DataFrame, base: DataFrame, table_dir: str, checkpoint_dir: str, buckets: int = ID_BUCKETS
+) -> StreamingQuery:
     """Merge each batch of distinct uploads into the recipe table (latest event per id wins).
 
-    ``base`` is the table before the first batch.  Batch N reads the table of
-    the newest earlier batch, so replaying batch N after a restart produces
-    the same table again.
+    ``base`` is the table before the first batch, which writes all of it.  Later
+    batches read and write only the buckets of ids that they hold uploads of, so
+    choose more ``buckets`` for a large table with small batches, and keep
+    their number for as long as the table lives.  Batch N starts from what the
+    batches before it wrote, so replaying it after a restart produces the same table again.
     """
+    bucket = F.pmod(F.hash("id"), F.lit(buckets))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _epoch_before(spark, table_dir, batch_id)
-        current = spark.read.parquet(previous) if previous else base
-        merged = upload_ops.merge_uploads(current, batch)
-        merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"epoch={batch_id:012d}"))
+        with scratch_tables(spark):
+            uploads = materialize(batch, "new_uploads")
+            stored = _newest_buckets(spark, table_dir, before=_epoch(batch_id))
+            current = base
+            if stored:
+                touched = [f"bucket={r.bucket}" for r in uploads.select(bucket.alias("bucket")).distinct().collect()]
+                if not touched:
+                    return
+                folders = [stored[b] for b in touched if b in stored]
+                current = spark.read.parquet(*folders) if folders else base.where(F.lit(False))
+            merged = upload_ops.merge_uploads(current, uploads).withColumn("bucket", bucket)
+            # Small buckets share a task and large ones are split.
+            even = merged.hint("rebalance", F.col("bucket"))
+            even.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(table_dir, _epoch(batch_id)))
 
     return (
         dedupe_stream(stream)
@@ -222,7 +295,8 @@ def start_scoring(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        score(batch).write.mode("overwrite").parquet(os.path.join(output_dir, f"epoch={batch_id:012d}"))
+        with scratch_tables(batch.sparkSession):
+            score(batch).write.mode("overwrite").parquet(os.path.join(output_dir, _epoch(batch_id)))
 
     return (
         parsed_uploads(stream)
