@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.llm import decontaminate, language, mixing, queries, simhash, token_files
-from mise.session import materialize, new_run_dir
+from mise.session import materialize, new_run_dir, scratch_tables
 from mise.sources.recipes import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -78,8 +78,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each one's result stored before the next reads it."""
+    """Apply all stages to ``documents``, each one's result stored before the next reads it.
+
+    Tables that a stage needs only on its way are deleted when its result is stored.
+    """
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), name)
+        result = new_run_dir(spark, name)
+        with scratch_tables(spark):
+            stage(spark, docs, tables_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
