@@ -1,5 +1,7 @@
 """Classifiers that MLlib trains, and the choice between them."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -7,6 +9,7 @@ from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.sql import functions as F
 
 from mise.operators import models
+from mise.operators.one_vs_rest import JointOneVsRest
 from test_naive_bayes import _made_up_recipes
 
 
@@ -27,6 +30,14 @@ def test_classes_trained_together_agree_with_single_fits(spark, tmp_path):
     assert np.allclose([r.margins for r in again], margins)
 
 
+def test_training_all_classes_writes_no_copies_of_the_rows(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    prepared = PipelineModel(models.fit_one_vs_rest(_made_up_recipes(spark).coalesce(1), 5).stages[:3]).transform(_made_up_recipes(spark))
+    before = set(shared.iterdir())
+    JointOneVsRest(max_iter=2).fit(prepared.coalesce(1))
+    assert set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize("name", ["logistic_regression", "one_vs_rest_svc"])
 def test_widths_are_searched_on_the_given_folds(spark, name):
     # A class that only fold 0 has is unknown to the model that this fold tests.
