@@ -95,3 +95,12 @@ def test_blocked_and_counts(spark):
     assert counts == {
         "input": 9, "records": 9, "parsed": 9, "no_conflicts": 4, "not_blocked": 2, "deduplicated": 2,
     }
+
+
+def test_digests_tell_lists_apart_as_their_items_do(spark):
+    from mise.operators.clean import key_digest
+
+    lists = [["a", "bc"], ["ab", "c"], ["abc"], ["a", "b", "c"], ["a1:b"], ["a", "b"], [], [""], ["é"], ["a", "bc"]]
+    rows = spark.createDataFrame([(x,) for x in lists], "key array<string>").select(key_digest(F.col("key"))).collect()
+    digests = [bytes(r[0]) for r in rows]
+    assert digests[0] == digests[-1] and len(set(digests)) == len(lists) - 1 and {len(d) for d in digests} == {16}
