@@ -217,3 +217,13 @@ def test_each_row_is_scored_once(spark, capsys):
     scored.groupBy("cuisine", "i", "p.cuisine").count().explain()
     plan = capsys.readouterr().out
     assert plan.count("ArrowEvalPython") == 1 and plan.count("Exchange") == 1
+
+
+def test_features_that_carry_their_class_need_no_documents(spark):
+    docs = spark.createDataFrame([(1, "north", 2.0), (2, "east", 1.0), (3, "north", 0.5)], "_c0 bigint, cuisine string, weight double")
+    values = spark.createDataFrame([(1, 0, 1.0), (1, 1, 2.0), (2, 1, 3.0), (3, 0, 4.0)], "_c0 bigint, bucket int, value double")
+    labels = spark.createDataFrame([("north", 0), ("east", 1)], "cuisine string, label int")
+    carried = values.join(docs, "_c0").drop("_c0")
+    found = [naive_bayes.fit(docs, x, labels, 2, 1.0, weight_col="weight") for x in (values, carried)]
+    sums = [sorted((r.label, r.bucket, r["sum"]) for r in model.sums.collect()) for model in found]
+    assert sums[0] == sums[1] == [(0, 0, 4.0), (0, 1, 4.0), (1, 1, 3.0)]
