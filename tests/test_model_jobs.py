@@ -28,3 +28,9 @@ def test_retraining_chooses_the_better_model(spark, small_tables):
     current, retrained = classifier.retrain_on_uploads(spark, small_tables).collect()
     assert current.test_rows == retrained.test_rows > 0
     assert (retrained.weighted_f1 > current.weighted_f1) == retrained.chosen != current.chosen
+
+
+def test_prepared_tables_hold_each_list_once(spark, small_tables):
+    prepared = classifier.prepare(spark, small_tables)
+    for table in (prepared.annotated, prepared.train, prepared.test):
+        assert table.columns == ["_c0", "id", "cuisine", "tokens", "split", "dropped"]
