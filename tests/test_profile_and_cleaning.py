@@ -104,3 +104,15 @@ def test_digests_tell_lists_apart_as_their_items_do(spark):
     rows = spark.createDataFrame([(x,) for x in lists], "key array<string>").select(key_digest(F.col("key"))).collect()
     digests = [bytes(r[0]) for r in rows]
     assert digests[0] == digests[-1] and len(set(digests)) == len(lists) - 1 and {len(d) for d in digests} == {16}
+
+
+def test_rows_of_models_without_a_fold_equal_cleaning_the_other_folds(spark):
+    # Made-up lists: few enough that many repeat or conflict, in one fold or across folds.
+    rows = [(i, f"c{i * 7 % 11 % 3}", [f"t{i * 5 % 17}", f"t{i % 4}"], i * 3 % 5) for i in range(90)] + [(90, "c1", [], 0)]
+    records = spark.createDataFrame(rows, "_c0 long, cuisine string, tokens array<string>, fold int")
+    records = records.withColumn("content_key", F.sort_array("tokens"))
+    blocked = spark.createDataFrame([(sorted(rows[0][2]),)], "ingredients array<string>")
+    together = clean.training_rows_without_each_fold(records, blocked, 5).select("_c0", "models").collect()
+    for g in range(5):
+        alone = clean.cleaned_training_rows(records.where(F.col("fold") != g), blocked)
+        assert sorted(r._c0 for r in together if r.models >> g & 1) == sorted(r._c0 for r in alone.select("_c0").collect())
