@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, OneVsRest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from mise.operators import models
@@ -47,6 +48,28 @@ def test_widths_are_searched_on_the_given_folds(spark, name):
     assert found.bestModel.stages[1].getNumFeatures() == 30
 
 
+@pytest.mark.parametrize("name", ["logistic_regression", "one_vs_rest_svc"])
+def test_folds_trained_together_score_like_single_fits(spark, name):
+    rows = _made_up_recipes(spark).coalesce(1).persist()
+    pipeline, scores = models.classifier_pipeline(name, 30), []
+    for fold in range(3):
+        scored = pipeline.fit(rows.where(F.col("fold") != fold)).transform(rows.where(F.col("fold") == fold))
+        scores.append(MulticlassClassificationEvaluator(metricName="weightedFMeasure").evaluate(scored))
+    assert abs(models.cross_validate(rows, pipeline, [30], 3).avgMetrics[0] - np.mean(scores)) < 0.02
+
+
+def test_more_folds_take_no_more_jobs(spark):
+    rows = _made_up_recipes(spark).coalesce(1).persist()
+    jobs = []
+    for folds in (2, 6):
+        spark.sparkContext.setJobGroup(f"{folds} folds", "search")
+        dealt = rows.withColumn("fold", (F.col("_c0") % folds).cast("int"))
+        models.cross_validate(dealt, models.classifier_pipeline("one_vs_rest_svc", 30, 3), [30], folds)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{folds} folds")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0]
+
+
 def _tuned(spark, rows, widths):
     """Naive Bayes tuned on ``rows``, as the tuning job returns it."""
     from mise.operators import tuning
