@@ -99,3 +99,14 @@ def test_escapes_for_no_character_and_bare_letters(spark):
     expected = [["a\U0001f600"], ["a\ufffd", "b\ufffdc"], ["\ufffd"], [], [], ["x"]]
     assert [r.p.tokens for r in found] == expected
     assert [r.p.malformed for r in found] == [False, False, False, True, True, False]
+
+
+def test_plain_lists_are_split_without_looking_at_each_item(spark):
+    # Made-up lists, written plainly; the last is far longer than any recipe's.
+    texts = ["['a']", "['Sea Salt', 'a, b', 'ΑΣ', '😀']", "[' ', '  ']", "[" + ", ".join(["'x y'"] * 50_000) + "]"]
+    assert _parse(spark, texts) == [literal_eval_parse(t) for t in texts]
+    # Nearly plain ones, which take the longer way.
+    texts = ["['a']\n", "['a' , 'b']", "['', 'a']", "['a', \"b', 'c\"]", "['a', 'b'", "['a''b', 'c']x"]
+    assert _parse(spark, texts) == [literal_eval_parse(t) for t in texts]
+    plan = spark.createDataFrame([("",)], "t string").select(parse_item_list(F.col("t")))._jdf.queryExecution().analyzed().toString()
+    assert "split(" in plan
