@@ -116,3 +116,11 @@ def test_rows_of_models_without_a_fold_equal_cleaning_the_other_folds(spark):
     for g in range(5):
         alone = clean.cleaned_training_rows(records.where(F.col("fold") != g), blocked)
         assert sorted(r._c0 for r in together if r.models >> g & 1) == sorted(r._c0 for r in alone.select("_c0").collect())
+
+
+def test_pairs_are_told_apart_when_tokens_share_a_number(spark, monkeypatch):
+    number = profile.token_number
+    monkeypatch.setattr(profile, "token_number", lambda token, seed: F.length(token).cast("bigint") if seed == 0 else number(token, seed))
+    lists = [["salt", "miso", "salt"], ["miso", "salt", "egg"], ["rice"], []]
+    found = profile.pairs_in_lists(spark.createDataFrame([(x,) for x in lists], "tokens array<string>"), 1)
+    assert sorted(map(tuple, found.collect())) == [("egg", "miso", 1), ("egg", "salt", 1), ("miso", "salt", 2)]
