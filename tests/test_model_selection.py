@@ -126,3 +126,9 @@ def test_confusion_matrix_is_also_written_in_numbered_columns(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "matrix"))
     assert written.columns == ["actual_index", "actual", "_1", "_2", "_3"]
     assert sorted(map(tuple, written.collect())) == [(0, "a", 2, 1, 0), (1, "b", 1, 0, 1), (2, "c", 0, 0, 0)]
+
+
+def test_rows_sized_for_iteration_are_not_shuffled_by_each_pass(spark):
+    rows = models.sized_for_iteration(spark.range(100).repartition(3))
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in rows.collect()) == list(range(100))
